@@ -61,7 +61,7 @@ class LiveModel:
     def reply(self, questions: DataFrame, messages: Column, call_kind: str, attempt: int) -> DataFrame:
         """See :meth:`ChatModel.reply`."""
 
-        @F.arrow_udf("string", F.ArrowUDFType.SCALAR_ITER)
+        @F.arrow_udf("string")
         def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             complete = self.connect()
             with ThreadPoolExecutor(self.concurrency) as pool:

@@ -29,10 +29,11 @@ class Encoder(Protocol):
 
 @dataclass(frozen=True)
 class HashingEncoder:
-    """Hashed word counts, scaled to length 1 (Weinberger et al., 2009). It needs no model or Python.
+    """Hashed counts of four-letter word pieces, at length 1. It needs no model and no Python.
 
-    Stop words count only in a text that has nothing else. Common English endings are dropped, so
-    that "cancelled" finds "cancel". It knows no synonyms; for those, use a pretrained encoder.
+    Pieces (Bojanowski et al., 2017) let "cancellation" find "cancel", and a hash collision between
+    two of them does not make their words look alike. Stop words count only in a text that has
+    nothing else. It knows no synonyms; for those, use a pretrained encoder.
     """
 
     dims: int = DEFAULT_DIMS
@@ -44,9 +45,10 @@ class HashingEncoder:
         rows = remover.transform(rows.withColumn("_words", words))
 
         kept = F.when(F.size("_content") > 0, F.col("_content")).otherwise(F.col("_words"))
-        stems = F.regexp_replace(F.array_join(kept, " "), r"(?<=[a-z]{3})(?:(?<=l)l)?(?:ing|ed|s)(?= |\z)", "")
+        bracketed = F.concat(F.lit("<"), F.array_join(kept, "> <"), F.lit(">"))
+        pieces = F.regexp_extract_all(bracketed, F.lit("(?=([^ ]{4}|<[^ ]>))"), 1)
         counter = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=self.dims)
-        rows = counter.transform(rows.withColumn("_terms", F.array_remove(F.split(stems, " "), "")))
+        rows = counter.transform(rows.withColumn("_terms", pieces))
         rows = Normalizer(inputCol="_counts", outputCol="_unit").transform(rows)
 
         embedding = F.when(text.isNotNull(), vector_to_array("_unit", "float32"))
@@ -63,7 +65,7 @@ class BatchEncoder:
     def encode(self, rows: DataFrame, text: Column) -> DataFrame:
         """See :meth:`Encoder.encode`. A text that repeats within a batch is encoded once."""
 
-        @F.arrow_udf("array<float>", F.ArrowUDFType.SCALAR_ITER)
+        @F.arrow_udf("array<float>")
         def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode = self.load()
             for batch in batches:

@@ -13,6 +13,8 @@ RESPONSE_FIELDS = ("answer", "sources", "confidence")
 MAX_ATTEMPTS = 3
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRING_MARK = "_"
 
 
 def no_sources() -> Column:
@@ -35,30 +37,32 @@ def check_replies(rows: DataFrame, reply: Column, sources_optional: bool = False
     """Add the decoded ``response`` struct of each valid reply, and the ``reason`` of each invalid one.
 
     The reason is the first failed check: ``syntax``, ``keys``, ``answer``, ``sources`` or
-    ``confidence``. Extra keys are ignored, and of a repeated key the last counts. Values are read
-    as variants, since reading them straight into their types would take ``5`` for ``"5"``.
+    ``confidence``. Extra keys are ignored, and of a repeated key the last counts.
     """
-    as_variants = ", ".join(f"{name} variant" for name in RESPONSE_FIELDS)
-    rows = rows.withColumn("_json", F.from_json(reply, as_variants, _STANDARD_JSON))
+    # Spark reads both 5 and "5" as the text 5. A mark at the start of every string, keys included,
+    # keeps the two apart.
+    marked = F.regexp_replace(reply, _JSON_STRING, f'"{_STRING_MARK}$1')
+    as_texts = ", ".join(f"{_STRING_MARK}{name} string" for name in RESPONSE_FIELDS)
+    parsed = rows.withColumns({"_texts": F.from_json(marked, as_texts), "_keys": F.json_object_keys(reply)})
 
-    def typed(name: str, json_type: str, data_type: str) -> Column:
-        value = F.col("_json")[name]
-        return F.when(F.schema_of_variant(value).rlike(json_type), F.try_variant_get(value, "$", data_type))
+    def as_string(text: Column) -> Column:
+        return F.when(text.startswith(_STRING_MARK), F.substr(text, F.lit(2)))
 
-    sources = typed("sources", "^ARRAY<(STRING|VOID)>", "array<string>")
+    answer, sources, confidence = (F.col("_texts")[_STRING_MARK + name] for name in RESPONSE_FIELDS)
+    listed = F.transform(F.from_json(sources, "array<string>"), as_string)
     decoded = F.struct(
-        typed("answer", "^STRING", "string").alias("answer"),
-        F.when(F.col("_json.sources").isNull(), no_sources()).otherwise(sources).alias("sources"),
-        typed("confidence", "^(BIGINT|DECIMAL|DOUBLE)", "double").alias("confidence"),
+        as_string(answer).alias("answer"),
+        F.when(F.array_contains("_keys", "sources"), listed).otherwise(no_sources()).alias("sources"),
+        confidence.try_cast("double").alias("confidence"),
     )
     required = [name for name in RESPONSE_FIELDS if not (sources_optional and name == "sources")]
     reason = (
         F.when(~is_one_json_value(reply), "syntax")
-        .when(~all_of(F.col("_json")[name].isNotNull() for name in required), "keys")
-        .otherwise(response_fault(F.col("response")))
+        .when(all_of(F.array_contains("_keys", name) for name in required), response_fault(F.col("response")))
+        .otherwise("keys")
     )
-    checked = rows.withColumn("response", decoded).withColumn("reason", reason)
-    return checked.withColumn("response", F.when(F.col("reason").isNull(), F.col("response"))).drop("_json")
+    checked = parsed.withColumn("response", decoded).withColumn("reason", reason).drop("_texts", "_keys")
+    return checked.withColumn("response", F.when(F.col("reason").isNull(), F.col("response")))
 
 
 def response_fault(response: Column) -> Column:

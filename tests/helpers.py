@@ -7,9 +7,11 @@ import os
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from siftwell.queries.modelling import encode_features
 from siftwell.sources.tables import SCHEMAS
 
 NAN = float("nan")
@@ -27,6 +29,15 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def encoded_passengers(spark: SparkSession, data_dir: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every passenger's id, feature vector and label; the label is NaN where it is unknown."""
+    label_of = {passenger["row_id"]: passenger["survived"] for passenger in table_rows(data_dir, "passengers")}
+    rows = encode_features(spark, data_dir).collect()
+    features = [[*row[1:6], *row.sex_flags, *row.embarked_flags] for row in rows]
+    ids = [row.row_id for row in rows]
+    return np.array(ids), np.array(features), np.array([label_of[row_id] for row_id in ids], dtype=float)
+
+
 def _sort_key(value):
     if isinstance(value, list | tuple):
         return (1, [_sort_key(item) for item in value])
