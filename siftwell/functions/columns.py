@@ -18,7 +18,7 @@ def named(name: str) -> Column:
 
 def nan_to_null(number: Column) -> Column:
     """Null in place of NaN, which Spark would otherwise rank above every number."""
-    return F.when(~F.isnan(number), number)
+    return F.nanvl(number, F.lit(None))
 
 
 def known(rows: DataFrame, name: str) -> Column:

@@ -32,8 +32,12 @@ def draw_below(key: Column, limit: Column | int, seed: int, purpose: str) -> Col
     return F.pmod(draw_bits(key, seed, purpose), F.lit(limit))
 
 
-def draw_bootstrap_count(key: Column, seed: int, purpose: str) -> Column:
-    """How often a row occurs in a bootstrap sample: Poisson with mean 1 (Oza and Russell, 2001)."""
-    fraction = draw_fraction(key, seed, purpose)
-    steps = F.expr(f"array({', '.join(f'{share}D' for share in _POISSON_CDF)})")
-    return F.array_position(F.sort_array(F.array_append(steps, fraction)), fraction) - 1
+def bootstrap_count(fraction: Column) -> Column:
+    """How often a row with this uniform draw is in a bootstrap sample: Poisson (Oza and Russell, 2001)."""
+    counts = (F.when(fraction < share, count) for count, share in enumerate(_POISSON_CDF))
+    return F.coalesce(*counts, F.lit(len(_POISSON_CDF)))
+
+
+def in_bootstrap(fraction: Column) -> Column:
+    """Whether :func:`bootstrap_count` is at least 1."""
+    return fraction >= _POISSON_CDF[0]

@@ -71,17 +71,16 @@ class _Page:
     def __init__(self, markup: str, url: str):
         parts = _MARKUP.split(markup)
         self.url, self.attribute_text, self.text_after = url, parts[3::4], parts[4::4]
-        self.ends: dict[int, int] = {}
-        self.by_tag: dict[str, list[int]] = defaultdict(list)
-        open_elements, open_count = [], defaultdict(int)
-        for position, tag in enumerate(parts[2::4]):
+        ends, by_tag, open_elements, open_count = {}, defaultdict(list), [], defaultdict(int)
+        for position, (tag, attributes) in enumerate(zip(parts[2::4], self.attribute_text)):
             if tag is None:
                 continue
             tag = tag.lower()
             if tag[0] != "/":
-                self.by_tag[tag].append(position)
-                if tag in _VOID_TAGS or self._closes_itself(position):
-                    self.ends[position] = position
+                by_tag[tag].append(position)
+                # The slash in <a href=shelf/> belongs to the address, and does not close the tag.
+                if tag in _VOID_TAGS or (attributes.endswith("/") and attributes[-2:-1] in " \t\r\n\"'"):
+                    ends[position] = position
                 else:
                     open_elements.append((tag, position))
                     open_count[tag] += 1
@@ -89,33 +88,32 @@ class _Page:
                 while tag != closing:
                     tag, element = open_elements.pop()
                     open_count[tag] -= 1
-                    self.ends[element] = position
-
-    def _closes_itself(self, element: int) -> bool:
-        text = self.attribute_text[element]
-        # The slash in <a href=shelf/> belongs to the address.
-        return text[-1:] == "/" and text[-2:-1] in " \t\r\n\"'"
+                    ends[element] = position
+        self.ends, self.by_tag, self.by_step = ends, by_tag, {}
 
     def _end(self, element: int) -> int:
         return self.ends.get(element, len(self.text_after))
 
-    def attribute(self, element: int, name: str) -> str | None:
-        for key, double, single, bare in reversed(_ATTRIBUTE.findall(self.attribute_text[element])):
-            if key.lower() == name:
-                return unescape(double or single or bare)
-        return None
+    def _matching(self, step: str) -> list[int]:
+        """All elements with the tag and classes of one step of a selector, such as ``li.next``."""
+        if step not in self.by_step:
+            tag, *classes = step.split(".")
+            elements, texts = self.by_tag[tag.lower()], self.attribute_text
+            if wanted := set(classes):
+                spellings = {texts[element] for element in elements}
+                fitting = {text for text in spellings if wanted.issubset((_attribute(text, "class") or "").split())}
+                elements = [element for element in elements if texts[element] in fitting]
+            self.by_step[step] = elements
+        return self.by_step[step]
 
     def select(self, selector: str, inside: int = -1) -> list[int]:
         matches = [inside]
         for step in selector.split():
-            tag, *classes = step.split(".")
-            tagged, found, searched_to = self.by_tag[tag.lower()], [], -1
+            candidates, found, searched_to = self._matching(step), [], -1
             for scope in matches:
                 if scope >= searched_to:
                     searched_to = self._end(scope)
-                    found += tagged[bisect_right(tagged, scope) : bisect_left(tagged, searched_to)]
-            if wanted := set(classes):
-                found = [e for e in found if wanted.issubset((self.attribute(e, "class") or "").split())]
+                    found += candidates[bisect_right(candidates, scope) : bisect_left(candidates, searched_to)]
             matches = found
         return matches
 
@@ -128,7 +126,7 @@ class _Page:
         if field.attribute is None:
             pieces = self.text_after[element : self._end(element)]
             return "".join([unescape(piece).strip(WHITE_SPACE) for piece in pieces])
-        value = self.attribute(element, field.attribute)
+        value = _attribute(self.attribute_text[element], field.attribute)
         if value is None:
             return None
         if field.token is not None:
@@ -142,6 +140,14 @@ class _Page:
         ]
 
 
+def _attribute(attribute_text: str, name: str) -> str | None:
+    """The decoded value of one of a start tag's attributes. Of a repeated one, the last counts."""
+    for key, double, single, bare in reversed(_ATTRIBUTE.findall(attribute_text)):
+        if key.lower() == name:
+            return unescape(double or single or bare)
+    return None
+
+
 def _resolve(page_url: str, href: str) -> str:
     """The address without its fragment. One too malformed to resolve stays as it is written."""
     try:

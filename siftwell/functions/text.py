@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -36,18 +37,21 @@ def contains_any(text: Column, phrases: Iterable[str]) -> Column:
     return any_of(lowered.contains(phrase.lower()) for phrase in phrases)
 
 
-def cast_matching(text: Column, pattern: str, data_type: str) -> Column:
-    """Convert text that matches ``pattern`` in full; give null for any other.
+def cast_matching(text: Column, pattern: str, data_type: str, padding: str = "") -> Column:
+    """Convert text that is ``pattern`` in full, with ``padding`` either side; give null for any other.
 
     ``try_cast`` alone is too forgiving: it takes ``6d``, ``NaN`` and padded text for numbers.
     """
-    return F.nullif(F.regexp_extract(text, rf"\A(?:{pattern})\z", 0), F.lit("")).try_cast(data_type)
+    matches = F.regexp_extract_all(text, F.lit(rf"\A{padding}({pattern}){padding}\z"))
+    return F.get(matches, 0).try_cast(data_type)
 
 
 def parse_amount(text: Column, symbols: str) -> Column:
     """The finite number left once ``symbols`` and outer white space are gone, else null."""
-    amount = cast_matching(strip(F.translate(text, symbols, "")), SCIENTIFIC, "double")
-    return F.when(F.abs(amount) < float("inf"), amount)
+    for symbol in symbols:
+        text = F.replace(text, F.lit(symbol))
+    amount = cast_matching(text, SCIENTIFIC, "double", padding=r"\p{IsWhite_Space}*+")
+    return F.nullif(F.nullif(amount, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def map_values(text: Column, mapping: Mapping[str, object]) -> Column:

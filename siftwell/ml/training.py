@@ -22,6 +22,8 @@ SMALL_PARTITION_ROWS = 25_000
 FULL_PARTITION_ROWS = 1_000_000
 BUSY_PARTITIONS = 64
 
+_NO_ROWS = "There are no rows to learn from"
+
 Learner = Callable[[DataFrame], Transformer]
 
 
@@ -54,12 +56,22 @@ class Task:
 def training_set(examples: DataFrame) -> Iterator[DataFrame]:
     """The examples cached for the length of the block, in a layout that makes fits repeatable."""
     size = examples.count()
+    if not size:
+        raise ValueError(_NO_ROWS)
     partitions = max(min(size / SMALL_PARTITION_ROWS, BUSY_PARTITIONS), size / FULL_PARTITION_ROWS)
     with cached(steady_partitions(examples, "key", math.ceil(partitions))) as ready:
         ready.count()
         yield ready
 
 
+def feature_count(examples: DataFrame) -> int:
+    """The length of the examples' feature vectors."""
+    example = examples.select("features").first()
+    if example is None:
+        raise ValueError(_NO_ROWS)
+    return len(example.features)
+
+
 def predicted_label(probability: Column) -> Column:
     """1 where class 1 is more likely than not, else 0."""
     return (probability > 0.5).cast("long")

@@ -36,9 +36,13 @@ def drop_missing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(has_values(rows, columns))
 
 
-def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Each column's exact median, or None if it has no values. All columns share their scans."""
-    found = OrderStatistics(known_values(rows, columns), "value", ["column_name"]).quantiles([0.5])
+def medians(rows: DataFrame, columns: Sequence[str], copies: str | None = None) -> dict[str, float | None]:
+    """Each column's exact median, or None if it has no values. All columns share their scans.
+
+    A row counts as often as its ``copies`` column says, or else once.
+    """
+    values = known_values(rows, columns, keep=[copies] if copies else [])
+    found = OrderStatistics(values, "value", ["column_name"], copies).quantiles([0.5])
     return {name: found.get((name,), [None])[0] for name in columns}
 
 

@@ -7,5 +7,7 @@
 ``euclidean``
     Exact neighbours within one table of low-dimensional points.
 ``tiles``
-    The bounded unit of work that all three share.
+    The join that all three share, which cuts crowded cells into bounded units of work.
+``matrices``
+    The arithmetic inside one such unit.
 """

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from siftwell.operators.neighbours.tiles import TILE_ROWS, nearest_rows, search_cells, to_matrix, without_surplus_copies
+from siftwell.operators.neighbours.matrices import nearest_by_cosine, to_matrix
+from siftwell.operators.neighbours.tiles import TILE_ROWS, search_cells, without_surplus_copies
 from siftwell.operators.ordering import top_n_per_group
 from siftwell.runtime import materialize
 
@@ -60,7 +61,7 @@ class CosineSearch:
             ids, corpus = shared.value
             positions, distances = np.empty(0, dtype=np.int64), np.empty(0)
             if len(present := vectors.drop_null()):
-                positions, distances = nearest_rows(to_matrix(present), corpus, k, "cosine")
+                positions, distances = nearest_by_cosine(to_matrix(present), corpus, k)
             fields = [ids.take(positions.ravel()), pa.array(distances.ravel())]
             offsets = np.append(0, np.cumsum(np.asarray(vectors.is_valid()) * min(k, len(ids))))
             return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["point_id", "distance"]))
@@ -71,7 +72,7 @@ class CosineSearch:
     def _search_tiles(self, probes: DataFrame, k: int) -> DataFrame:
         points = materialize(without_surplus_copies(self._points, k))
         probes, points = (side.withColumn("cell", F.lit(0)) for side in (probes, points))
-        found = search_cells(probes, points, k, "cosine", self._tile_rows)
+        found = search_cells(probes, points, k, nearest_by_cosine, self._tile_rows)
         best = top_n_per_group(found, ["query_id"], ["distance", "point_id"], k)
         ranked = F.array_sort(F.collect_list(F.struct("rnk", F.struct("point_id", "distance").alias("hit"))))
         return best.groupBy("query_id").agg(ranked["hit"].alias("hits"))

@@ -20,15 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.draws import DEFAULT_SEED, draw_bits, draw_fraction
-from siftwell.operators.neighbours.tiles import (
-    MAX_CELLS,
-    TILE_ROWS,
-    nearest_rows,
-    search_cells,
-    to_matrix,
-    unit_rows,
-    without_surplus_copies,
-)
+from siftwell.operators.neighbours.matrices import nearest_by_cosine, to_matrix, unit_rows
+from siftwell.operators.neighbours.tiles import MAX_CELLS, TILE_ROWS, search_cells, without_surplus_copies
 from siftwell.operators.ordering import top_n_per_group
 from siftwell.runtime import materialize, steady_partitions
 
@@ -75,7 +68,7 @@ class InvertedIndex:
         log.info("Probing %d of %d cells for a recall of %.2f", probes, len(self.cells), recall)
         cells = _nearest_cells(queries.sparkSession, self.cells, self.centres, probes)
         routed = materialize(queries.withColumn("cells", cells)).withColumn("cell", F.explode("cells"))
-        found = search_cells(routed, self.points, self.k, "cosine", tile_rows)
+        found = search_cells(routed, self.points, self.k, nearest_by_cosine, tile_rows)
         best = top_n_per_group(found, ["query_id"], ["distance", "point_id"], self.k)
         return best.select("query_id", "rnk", "point_id", "distance")
 
@@ -94,7 +87,7 @@ class InvertedIndex:
         def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 batch = batch.sort_by("cell")
-                positions, distances = nearest_rows(sample, to_matrix(batch["vector"]), k, "cosine")
+                positions, distances = nearest_by_cosine(sample, to_matrix(batch["vector"]), k)
                 query = np.arange(len(sample)).repeat(positions.shape[1])
                 yield pa.record_batch(
                     {"query": query, "cell": batch["cell"].take(positions.ravel()), "distance": distances.ravel()}
@@ -129,7 +122,7 @@ def _nearest_cells(spark: SparkSession, cells: np.ndarray, centres: np.ndarray,
     @F.arrow_udf("array<long>")
     def route(vectors: pa.Array) -> pa.Array:
         names, directions = shared.value
-        positions, _ = nearest_rows(to_matrix(vectors), directions, count, "cosine")
+        positions, _ = nearest_by_cosine(to_matrix(vectors), directions, count)
         return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * positions.shape[1], names[positions.ravel()])
 
     return route("vector")

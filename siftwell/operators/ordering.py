@@ -81,14 +81,14 @@ class SortedSlices:
         sizes = self._summaries(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
         if self.by:
             shift = F.sum("_size").over(self._across()) - F.col("_size") - F.col("_first")
-            shifts = sizes.select(*self._keys, shift.alias("_shift"))
+            shifts = broadcast_if_small(sizes.select(*self._keys, shift.alias("_shift")))
         else:
             slices = sorted(sizes.collect())
             starts = accumulate((size for _, size, _ in slices), initial=0)
             one_per_slice = [(number, start - first) for (number, _, first), start in zip(slices, starts)]
-            shifts = literal_table(sizes.sparkSession, one_per_slice, "_slice int, _shift long")
+            shifts = F.broadcast(literal_table(sizes.sparkSession, one_per_slice, "_slice int, _shift long"))
         position = F.col("_serial") + F.col("_shift") + 1
-        return replace(self, rows=self._join(shifts).withColumn(name, position).drop("_shift"))
+        return replace(self, rows=join_groups(self.rows, shifts, self._keys).withColumn(name, position).drop("_shift"))
 
     def with_running_totals(self, amounts: Mapping[str, Column]) -> SortedSlices:
         """Add each amount's sum up to and including the row, and as ``<name>_total`` the group's."""

@@ -50,13 +50,15 @@ class _Range(NamedTuple):
 class OrderStatistics:
     """Finds the values at given ranks of a numeric column, in each of a modest number of groups.
 
-    Null and NaN are ignored. A group is the tuple of its values in the ``by`` columns.
+    Null and NaN are ignored. A group is the tuple of its values in the ``by`` columns. Where equal
+    rows have been counted already, ``copies`` names the column of those counts.
     """
 
-    def __init__(self, rows: DataFrame, value: str, by: Sequence[str] = ()):
-        self._by = list(by)
-        self._values = rows.select(*by, known(rows, value).alias("_value")).dropna(subset="_value")
-        magnitude = F.rint(F.log2(F.abs(F.col("_value").cast("double"))) * RANGES_PER_DOUBLING)
+    def __init__(self, rows: DataFrame, value: str, by: Sequence[str] = (), copies: str | None = None):
+        self._by, weight = list(by), F.col(copies) if copies else F.lit(1)
+        values = rows.select(*by, known(rows, value).alias("_value"), weight.alias("_copies"))
+        self._values = values.where("_value IS NOT NULL")
+        magnitude = F.expr(f"rint(log2(abs(double(_value))) * {RANGES_PER_DOUBLING})")
         self._ranges = self._count_ranges(self._values, F.signum("_value"), magnitude)
         self.counts = {group: sum(r.size for r in ranges) for group, ranges in self._ranges.items()}
 
@@ -91,7 +93,7 @@ class OrderStatistics:
         }
 
     def _divide(self, wanted: set[tuple[Group, _Range]]) -> None:
-        *keys, value_field = self._values.schema.fields
+        *keys, value_field, _ = self._values.schema.fields
         bounds = [StructField(name, value_field.dataType) for name in ("_low", "_high")]
         schema = StructType([*keys, *bounds, StructField("_size", LongType())])
         listed = literal_table(self._values.sparkSession, [(*group, *r) for group, r in wanted], schema)
@@ -113,7 +115,7 @@ class OrderStatistics:
     def _count_ranges(self, values: DataFrame, *range_key: Column) -> dict[Group, list[_Range]]:
         counted = (
             values.groupBy(*self._by, *range_key)
-            .agg(F.min("_value").alias("_min"), F.max("_value").alias("_max"), F.count("*").alias("_n"))
+            .agg(F.min("_value").alias("_min"), F.max("_value").alias("_max"), F.sum("_copies").alias("_n"))
             .select(*self._by, "_min", "_max", "_n")
             .take(MAX_COLLECTED_RANGES + 1)
         )

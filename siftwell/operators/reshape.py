@@ -16,9 +16,10 @@ def known_values(
     rows: DataFrame, columns: Sequence[str], data_type: str = "double", keep: Sequence[str] = ()
 ) -> DataFrame:
     """``(*keep, column_name, value)`` for each cell of ``columns`` that is neither null nor NaN."""
-    cells = [F.struct(F.lit(name), known(rows, name).cast(data_type)) for name in columns]
-    typed = F.array(*cells).cast(f"array<struct<column_name: string, value: {data_type}>>")
-    return rows.select(*map(named, keep), F.inline(typed)).where(F.col("value").isNotNull())
+    # Spark cannot unpivot no columns, so an empty one stands in.
+    cells = {name: known(rows, name) for name in columns} or {"_nothing": F.lit(None)}
+    wide = rows.select(*map(named, keep), *(cell.cast(data_type).alias(name) for name, cell in cells.items()))
+    return wide.unpivot([*map(named, keep)], None, "column_name", "value").where("value IS NOT NULL")
 
 
 def for_every_column(columns: Sequence[str], statistics: DataFrame, counts: Sequence[str]) -> DataFrame:

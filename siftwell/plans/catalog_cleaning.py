@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.numbers import convert_currency
@@ -27,15 +27,16 @@ TYPED_COLUMNS = {
 }
 
 
+def _numbers() -> dict[str, Column]:
+    return {
+        "price_gbp": parse_amount(F.col("price"), PRICE_SYMBOLS),
+        "rating": map_values(F.col("star_rating"), RATING_WORDS).cast("long"),
+    }
+
+
 def parse_fields(records: DataFrame) -> DataFrame:
     """Add ``price_gbp`` and ``rating``, null where the text is unusable, and ``in_stock``."""
-    return records.withColumns(
-        {
-            "price_gbp": parse_amount(F.col("price"), PRICE_SYMBOLS),
-            "rating": map_values(F.col("star_rating"), RATING_WORDS).cast("long"),
-            "in_stock": contains_any(F.col("availability"), [IN_STOCK]),
-        }
-    )
+    return records.withColumns({**_numbers(), "in_stock": contains_any(F.col("availability"), [IN_STOCK])})
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,9 @@ class Cleaning:
     @classmethod
     def of(cls, records: DataFrame) -> Cleaning:
         """Parse scraped records and find the median price and rating."""
-        parsed = parse_fields(records)
-        return cls(parsed, medians(parsed, ["price_gbp", "rating"]))
+        # Records far outnumber their spellings, so the medians parse each spelling only once.
+        spellings = records.groupBy("price", "star_rating").count().withColumns(_numbers())
+        return cls(parse_fields(records), medians(spellings, ["price_gbp", "rating"], copies="count"))
 
     def records(self, rate: float = GBP_TO_INR) -> DataFrame:
         """Every record, its scraped text kept, with gaps filled and the price also in rupees."""

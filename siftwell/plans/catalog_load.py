@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwell.functions.columns import all_of
 from siftwell.operators.constraints import TableRules, enforce
 from siftwell.operators.dimensions import build_dimension, replace_with_key
-from siftwell.operators.missing import has_values
 from siftwell.operators.ordering import Order, with_position
 from siftwell.runtime import map_concurrently
 from siftwell.sources.tables import write_table
@@ -46,7 +46,7 @@ def load_catalog(cleaned: DataFrame, order: Order, folder: str) -> StoredCatalog
     Books are numbered in ``order`` and categories by name, so a rerun gives the same keys. Records
     that lack a required field go to the quarantine. Nothing is written unless all rules hold.
     """
-    complete = has_values(cleaned, REQUIRED_FIELDS)
+    complete = all_of(map(F.isnotnull, REQUIRED_FIELDS))
     lacking = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in REQUIRED_FIELDS)))
 
     numbered = with_position(cleaned.where(complete).select(*order, *BOOK_VALUES, "category"), order, "book_id")

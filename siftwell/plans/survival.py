@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.ml import metrics
-from siftwell.ml.forests import ForestSettings, OutOfBag, fit_forest, score_out_of_bag
+from siftwell.ml.forests import ForestSettings, fit_forest
 from siftwell.ml.imbalance import oversample, with_class_weights
 from siftwell.ml.linear import fit_least_squares, fit_logistic
+from siftwell.ml.out_of_bag import OutOfBag, score_out_of_bag
 from siftwell.ml.persistence import save_and_verify
 from siftwell.ml.preprocessing import PreprocessorModel
 from siftwell.ml.splits import FOLDS, split_rows, train_and_test
@@ -56,8 +57,7 @@ def survival_rules(tree: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def out_of_bag(rows: DataFrame, settings: ForestSettings) -> OutOfBag:
     """The out-of-bag scores of a survival forest grown on ``rows``."""
-    with training_set(SURVIVAL.examples(rows, SURVIVAL.fit_preprocessor(rows))) as examples:
-        return score_out_of_bag(examples, settings)
+    return score_out_of_bag(SURVIVAL.examples(rows, SURVIVAL.fit_preprocessor(rows)), settings)
 
 
 def accuracy_on(rows: DataFrame, classifier: Transformer) -> float | None:

@@ -123,7 +123,7 @@ def oob_score(spark: SparkSession, data_dir: str) -> DataFrame:
     bagged = survival.out_of_bag(_labelled(spark, data_dir), SHALLOW_FOREST)
     return bagged.scores.select(
         F.col("key").alias("row_id"),
-        F.col("label").cast("long").alias("survived"),
+        F.col("label").alias("survived"),
         "oob_trees",
         "oob_probability",
         "oob_predicted",

@@ -14,7 +14,7 @@ from siftwell.retrieval import corpus, intent, replies
 from siftwell.retrieval.chat import RecordedModel
 from siftwell.retrieval.encoders import HashingEncoder
 from siftwell.retrieval.prompts import DIRECT_TEMPLATE
-from siftwell.runtime import scratch_path
+from siftwell.runtime import scratch_path, spread
 from siftwell.sources.tables import read_table
 
 
@@ -43,7 +43,7 @@ def _answer_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for every help article revision that has text."""
     text = F.col("article_text")
-    encoded = HashingEncoder().encode(read_table(spark, data_dir, "help_articles").where(has_text(text)), text)
+    encoded = HashingEncoder().encode(spread(read_table(spark, data_dir, "help_articles").where(has_text(text))), text)
     return encoded.select("revision_id", F.size("embedding").cast("long").alias("dims"), "embedding")
 
 

@@ -39,6 +39,7 @@ def check_replies(rows: DataFrame, reply: Column, sources_optional: bool = False
     The reason is the first failed check: ``syntax``, ``keys``, ``answer``, ``sources`` or
     ``confidence``. Extra keys are ignored, and of a repeated key the last counts.
     """
+    rows, reply = rows.withColumn("_json", F.when(is_one_json_value(reply), reply)), F.col("_json")
     # Spark reads both 5 and "5" as the text 5. A mark at the start of every string, keys included,
     # keeps the two apart.
     marked = F.regexp_replace(reply, _JSON_STRING, f'"{_STRING_MARK}$1')
@@ -57,11 +58,11 @@ def check_replies(rows: DataFrame, reply: Column, sources_optional: bool = False
     )
     required = [name for name in RESPONSE_FIELDS if not (sources_optional and name == "sources")]
     reason = (
-        F.when(~is_one_json_value(reply), "syntax")
+        F.when(reply.isNull(), "syntax")
         .when(all_of(F.array_contains("_keys", name) for name in required), response_fault(F.col("response")))
         .otherwise("keys")
     )
-    checked = parsed.withColumn("response", decoded).withColumn("reason", reason).drop("_texts", "_keys")
+    checked = parsed.withColumn("response", decoded).withColumn("reason", reason).drop("_json", "_texts", "_keys")
     return checked.withColumn("response", F.when(F.col("reason").isNull(), F.col("response")))
 
 
@@ -86,7 +87,7 @@ def generate_validated(
     rows = questions.withColumns({"_chat": F.array(message("user", F.col("prompt"))), "_settled": F.lit(None)})
     rows = rows.drop("prompt")
     for attempt in range(1, max_attempts + 1):
-        checked = check_replies(model.reply(rows, chat, "answer", attempt), reply)
+        checked = check_replies(model.reply(rows, chat, "answer", attempt), F.when(settled.isNull(), reply))
         success = F.when(F.col("reason").isNull(), F.struct(F.lit(attempt).alias("attempt"), "response"))
         follow_up = F.array(message("assistant", F.coalesce(reply, F.lit(""))), message("user", wording.correction))
         rows = (

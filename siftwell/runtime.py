@@ -77,10 +77,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(scan: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on a scan that has only a few splits.
 
-    A scan that already has a split per core, as any large one does, is not shuffled.
+    Spark cuts a small file into a split per core, but those without a row group stay empty. A scan
+    with more splits than that, as any large one has, is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def steady_partitions(rows: DataFrame, key: str, partitions: int) -> DataFrame:

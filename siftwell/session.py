@@ -13,6 +13,17 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep their state on disk rather than in memory, and store only each batch's changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # MLlib shuffles one object per tree node.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # The larger jobs have more stages than the default 100, and would compile each again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,12 +31,19 @@ class AnswerStream:
         """Start, or resume, answering Parquet files of requests.
 
         A question may be delivered again at any time, so there is no watermark and the stream's
-        state keeps every id. For long-lived streams, choose Spark's RocksDB state store.
+        state keeps every id: on disk, in the RocksDB store that :mod:`siftwell.session` chooses.
         """
-        unseen = requests.parquet(self._spark, SCHEMAS["questions"]).dropDuplicates(["question_id"])
+        arrived = requests.parquet(self._spark, SCHEMAS["questions"])
+        unseen = arrived.mapInArrow(_first_copies, arrived.schema).dropDuplicates(["question_id"])
         return requests.start(unseen, self._take_batch, self._folder)
 
     def _take_batch(self, unseen: DataFrame, batch_id: int) -> None:
         with cached(unseen):
             self.rejected.write(rejected_requests(unseen), batch_id)
             self.responses.write(self._desk.answer(unseen.dropna(subset="query_text")), batch_id)
+
+
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out repeats where they are read. A stream would send every copy of an id to one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["question_id"], return_index=True)[1])

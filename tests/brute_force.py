@@ -216,6 +216,22 @@ def greedy_tree_impurity(features: np.ndarray, labels: np.ndarray, depth: int, m
     return sum(greedy_tree_impurity(features[side], labels[side], depth - 1, min_leaf) for side in (left, ~left))
 
 
+def one_feature_tree_votes(values: np.ndarray, labels: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
+    """Each row's leaf share of class 1 in the greedy Gini tree of the weighted rows. Higher cuts win ties."""
+    votes = np.full(len(values), np.average(labels, weights=weights))
+
+    def gain(cut: float) -> float:
+        left = values <= cut
+        shares = [np.average(labels[side], weights=weights[side]) for side in (left, ~left)]
+        return weights[left].sum() / weights.sum() * weights[~left].sum() * (shares[0] - shares[1]) ** 2
+
+    best, cut = max(((gain(cut), cut) for cut in np.unique(values[weights > 0])[:-1]), default=(0, None))
+    if depth and best > 0:
+        for side in (values <= cut, values > cut):
+            votes[side] = one_feature_tree_votes(values[side], labels[side], weights[side], depth - 1)
+    return votes
+
+
 def area_under_roc(labels, scores) -> float:
     labels, scores = np.array(labels), np.array(scores, dtype=float)
     return (np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from siftwell.functions.draws import draw_bootstrap_count
+from siftwell.functions.draws import bootstrap_count, draw_fraction
 from siftwell.ml.imbalance import oversample, synthesize
 from siftwell.ml.preprocessing import Preprocessor
 from siftwell.ml.splits import assign_folds, split_rows
@@ -59,7 +59,8 @@ def test_folds_are_consecutive_blocks_larger_first(spark):
 
 
 def test_bootstrap_counts_are_poisson(spark):
-    counts = dict(spark.range(200_000).groupBy(draw_bootstrap_count(F.col("id"), 1, "test")).count().collect())
+    times_drawn = bootstrap_count(draw_fraction(F.col("id"), 1, "test"))
+    counts = dict(spark.range(200_000).groupBy(times_drawn).count().collect())
     for times in range(5):
         assert counts[times] / 200_000 == pytest.approx(math.exp(-1) / math.factorial(times), abs=0.004)
 

@@ -4,16 +4,20 @@ from statistics import fmean
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from siftwell.ml import metrics
-from siftwell.ml.forests import ForestSettings, fit_forest, score_out_of_bag
+from siftwell.functions.draws import bootstrap_count, draw_fraction
+from siftwell.ml import forests, metrics
+from siftwell.ml.forests import ForestSettings, fit_forest
 from siftwell.ml.linear import coefficient_table, fit_logistic
+from siftwell.ml.out_of_bag import score_out_of_bag
 from siftwell.ml.persistence import load_pipeline, save_pipeline
 from siftwell.ml.training import Task, predict, training_set
 from siftwell.ml.tuning import forest_grid, tune_forest
 from siftwell.plans.survival import FARE, SURVIVAL, labelled, run_study
 from siftwell.queries import modelling as queries
+from siftwell.runtime import literal_table
 from siftwell.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import assert_rows, encoded_passengers, sample_dir
@@ -117,6 +121,31 @@ def test_out_of_bag_scores_come_from_about_a_third_of_the_trees(spark, passenger
     assert scored.oob_accuracy[0] >= (scored.female == scored.survived).mean() - 0.02
 
 
+def test_out_of_bag_votes_are_those_of_greedy_trees_on_the_samples(spark, many_tasks):
+    settings, chance = ForestSettings(n_trees=6, max_depth=6, max_bins=300), np.random.default_rng(8)
+    values = np.append(chance.integers(40, size=200), [7] * 100).astype(float)
+    labels = (chance.random(300) < values % 10 / 10).astype(float)
+    rows = literal_table(spark, zip(range(300), labels, values), "key long, label double, x double")
+    draws = [draw_fraction(F.xxhash64("key", F.lit(tree)), settings.seed, "bootstrap") for tree in range(1, 7)]
+    samples = np.array(rows.orderBy("key").select(*map(bootstrap_count, draws)).collect()).T
+    votes = np.ma.masked_where(samples, [brute_force.one_feature_tree_votes(values, labels, s, 6) for s in samples])
+
+    bagged = score_out_of_bag(rows.repartition(5).withColumn("features", array_to_vector(F.array("x"))), settings)
+
+    expected = zip(range(300), votes.count(axis=0), votes.mean(axis=0).tolist())
+    assert_rows(bagged.scores.select("key", "oob_trees", "oob_probability"), expected)
+
+
+@pytest.mark.parametrize(("rule", "tried"), [("sqrt", 2), ("log2", 3)])
+def test_out_of_bag_stumps_find_the_one_telling_feature_as_often_as_it_is_tried(spark, rule, tried):
+    label = F.col("id") % 2
+    features = array_to_vector(F.array(label, *[F.lit(0.0)] * 7))
+    examples = spark.range(60).select(F.col("id").alias("key"), label.alias("label"), features.alias("features"))
+    scores = score_out_of_bag(examples, ForestSettings(2000, 1, rule)).scores
+    by_label = dict(scores.groupBy("label").avg("oob_probability").collect())
+    assert by_label[1] - by_label[0] == pytest.approx(tried / 8, abs=0.04)
+
+
 def test_out_of_bag_scores_cannot_learn_noise(spark):
     rows = spark.range(400).select("id", F.pmod(F.hash("id"), 2).alias("y"), F.xxhash64("id").alias("x"))
     task, settings = Task("id", "y", ["x"], []), ForestSettings(n_trees=5, max_bins=400)
@@ -169,6 +198,27 @@ def test_tuning_finds_the_depth_that_the_pattern_needs(spark):
     assert predict(tuning.pipeline, rows).where("predicted <> y").isEmpty()
 
 
+def test_tuning_puts_forests_together_from_groves_of_bounded_size(spark, monkeypatch):
+    rows = spark.range(400).select("id", F.pmod(F.hash("id"), 4).alias("x")).withColumn("y", F.col("x") % 2)
+    grown, grove = [], ForestSettings.grove
+
+    def noting_size(settings, number, trees, features):
+        grown.append(trees)
+        return grove(settings, number, trees, features)
+
+    monkeypatch.setattr(ForestSettings, "grove", noting_size)
+    monkeypatch.setattr(forests, "MAX_GROVE_LEAVES", 16)
+    tuning = tune_forest(rows, Task("id", "y", ["x"], []), forest_grid([3], ["sqrt"], [3, 7]), folds=2)
+    assert list(tuning.fold_accuracies.values()) == [[1, 1], [1, 1]]
+    assert (max(grown), sum(grown)) == (2, 2 * 7 + 3)
+
+
+@pytest.mark.parametrize("learner", [fit_logistic, fit_forest])
+def test_learning_from_no_rows_is_refused(passengers, learner):
+    with pytest.raises(ValueError, match="no rows to learn from"):
+        SURVIVAL.fit(passengers.limit(0), learner)
+
+
 def test_a_reloaded_forest_predicts_the_same(spark, passengers):
     scored = queries.model_roundtrip(spark, sample_dir()).join(passengers, "row_id").toPandas()
     assert len(scored) == passengers.count() and scored.matches.all()

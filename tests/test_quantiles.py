@@ -21,6 +21,12 @@ def test_quantiles_equal_numpy(spark, values):
     assert found == pytest.approx(np.quantile(values, PROBABILITIES), rel=1e-12)
 
 
+def test_counted_rows_give_the_quantiles_of_their_copies(spark):
+    values, copies = 1 + np.arange(50) / 1e4, np.arange(50) % 7 + 1
+    found = OrderStatistics(literal_table(spark, zip(values, copies), "x double, n long"), "x", copies="n")
+    assert found.quantiles(PROBABILITIES)[()] == pytest.approx(np.quantile(values.repeat(copies), PROBABILITIES))
+
+
 def test_values_that_differ_in_the_last_bits_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "PARTS_PER_RANGE", 16)
     values = [1 + n * 2.0**-52 for n in range(500)] + [1.0000001, 1.001] + [1.0] * 100

@@ -1,11 +1,14 @@
 import os
 import random
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from siftwell.ml.forests import ForestSettings, fit_forest
 from siftwell.ml.linear import fit_logistic
 from siftwell.ml.persistence import save_pipeline
 from siftwell.ml.training import predict
@@ -94,8 +97,20 @@ def test_streamed_answers_equal_the_batch_job(spark, tmp_path):
     assert_rows(job.rejected.read().select("question_id"), textless)
 
 
-def test_streamed_predictions_equal_the_batch_job(spark, tmp_path):
-    model, path = SURVIVAL.fit(labelled(read_table(spark, sample_dir(), "passengers")), fit_logistic), tmp_path / "model"
+def test_a_flood_of_one_question_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    asked = read_table(spark, sample_dir(), "questions").dropna().limit(1)
+    asked.select("*", F.explode(F.sequence(F.lit(1), F.lit(30_000)))).drop("col").write.parquet(str(tmp_path / "in"))
+    desk = SupportDesk(Corpus.of_embedded_files(read_table(spark, sample_dir(), "policy_files")))
+    job = AnswerStream(spark, desk, str(tmp_path / "out"))
+    query = job.follow(Arrivals(str(tmp_path / "in")))
+    query.awaitTermination()
+    assert job.responses.read().count() == 1
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
+@pytest.mark.parametrize("learner", [fit_logistic, partial(fit_forest, settings=ForestSettings(4, 3))])
+def test_streamed_predictions_equal_the_batch_job(spark, tmp_path, learner):
+    model, path = SURVIVAL.fit(labelled(read_table(spark, sample_dir(), "passengers")), learner), tmp_path / "model"
     save_pipeline(model, str(path))
     files = [(row["file_name"], row["csv_text"].encode()) for row in table_rows(sample_dir(), "manifest_files")]
     job = run_with_a_crash(lambda: PredictionStream(spark, str(path), str(tmp_path / "out")), files, tmp_path)
