@@ -31,6 +31,7 @@ TARGET_RECALL = 0.97
 CALIBRATION_QUERIES = 512
 TRAINING_POINTS_PER_CELL = 48
 TRAINING_DISTANCES_PER_TASK = 5_000_000
+MIN_TRAINING_POINTS_PER_TASK = 2_000
 KMEANS_ITERATIONS = 6
 
 
@@ -105,7 +106,8 @@ def _learn_centres(points: DataFrame, size: int, seed: int) -> np.ndarray:
     cells = min(MAX_CELLS, size, math.ceil(2 * math.sqrt(size)))
     wanted = min(size, cells * TRAINING_POINTS_PER_CELL)
     sample = points.where(draw_fraction(F.col("point_id"), seed, "centres") < wanted / size)
-    sample = steady_partitions(sample, "point_id", math.ceil(wanted * cells / TRAINING_DISTANCES_PER_TASK))
+    points_per_task = max(MIN_TRAINING_POINTS_PER_TASK, TRAINING_DISTANCES_PER_TASK / cells)
+    sample = steady_partitions(sample, "point_id", math.ceil(wanted / points_per_task))
     directions = Normalizer(inputCol="raw", outputCol="features").transform(
         sample.select(array_to_vector("vector").alias("raw"))
     )

@@ -10,7 +10,7 @@ from siftwell.operators.summaries import counts_with_total
 from siftwell.plans.catalog_cleaning import GBP_TO_INR, Cleaning
 from siftwell.plans.catalog_load import StoredCatalog, load_catalog
 from siftwell.plans.catalog_reports import CatalogReports, run_reports
-from siftwell.plans.crawl import CATEGORIES_PER_SHOP, CRAWL_ORDER, Crawl
+from siftwell.plans.crawl import CATEGORIES_PER_SHOP, CRAWL_ORDER, Crawl, failed_pages
 from siftwell.runtime import materialize, run_concurrently
 from siftwell.sources.tables import write_reports
 
@@ -38,7 +38,7 @@ def run_catalog_etl(
     cleaning = Cleaning.of(records)
     audit_reports = {
         "chains": crawl.report,
-        "failed_pages": crawl.failed_pages,
+        "failed_pages": lambda: failed_pages(crawl.pages),
         "records_per_category": lambda: counts_with_total(records, "category", "records"),
         "cleaning": cleaning.report,
     }

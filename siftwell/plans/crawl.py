@@ -57,6 +57,12 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     return responses.withColumns({"error": fetch_error(), "charset": body_charset(body), "html": decode_body(body)})
 
 
+def failed_pages(responses: DataFrame) -> DataFrame:
+    """The urls whose current response has an ``error``, and so are worth fetching again."""
+    outcomes = responses.select("url", "fetch_id", "fetched_at", "http_status", "error")
+    return latest_per_key(outcomes, ["url"], RESPONSE_VERSION).dropna(subset="error")
+
+
 def parse_responses(responses: DataFrame, *parts: str) -> DataFrame:
     """Replace each body by its ``error`` and an array per wanted part of :data:`PAGE_RULES`."""
     rules = {part: PAGE_RULES[part] for part in parts}
@@ -125,7 +131,7 @@ class Crawl:
 
     def records(self) -> DataFrame:
         """The raw records under each link, named after it and keyed by :data:`CRAWL_ORDER`."""
-        listings = self.chains.join(self.pages.select("url", "cards"), "url").join(self.links, "target_url")
+        listings = self.links.join(self.chains, "target_url").join(self.pages.select("url", "cards"), "url")
         cards = unnest(listings, "cards", "card_pos", "start_url", "link_pos", "page_no", "category")
         return cards.select(*CRAWL_ORDER, "category", *CARD_FIELDS)
 
@@ -158,7 +164,3 @@ class Crawl:
         return ends.fillna(0, ["pages", "records"]).select(
             "start_url", "link_pos", "category", "pages", "records", ending.alias("ending"), "stop_url"
         )
-
-    def failed_pages(self) -> DataFrame:
-        """The urls whose current response is unreadable, and so are worth fetching again."""
-        return self.pages.dropna(subset="error").select("url", "fetch_id", "fetched_at", "http_status", "error")

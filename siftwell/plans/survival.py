@@ -172,11 +172,15 @@ def _held_out_fares(fitted: DataFrame) -> DataFrame:
     return test.select(F.lit("fare").alias(metrics.MODEL), F.col("fare").alias("actual"), "estimate")
 
 
+def score_fares(fitted: DataFrame) -> DataFrame:
+    """The regression metrics of :func:`fit_fares` on its test rows."""
+    return metrics.regression_metrics(_held_out_fares(fitted), inputs=len(FARE.numeric) + len(FARE.categorical))
+
+
 def run_fare_regression(passengers: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Fit the fares, replacing ``fare_residuals`` and the test rows' ``fare_scores`` in ``folder``."""
     residuals = write_table(fit_fares(passengers), f"{folder}/fare_residuals")
-    scores = metrics.regression_metrics(_held_out_fares(residuals), inputs=len(FARE.numeric) + len(FARE.categorical))
-    return {"fare_residuals": residuals, "fare_scores": write_table(scores, f"{folder}/fare_scores")}
+    return {"fare_residuals": residuals, "fare_scores": write_table(score_fares(residuals), f"{folder}/fare_scores")}
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,11 @@ def decode_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.decode_responses(_responses(spark, data_dir)).select("fetch_id", "url", "error", "charset", "html")
 
 
+def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The urls whose current response is unreadable, and why."""
+    return crawl.failed_pages(crawl.decode_responses(_responses(spark, data_dir))).drop("fetched_at")
+
+
 def extract_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category menu of each shop's front page, in page order, with absolute targets."""
     return crawl.category_links(_responses(spark, data_dir))

@@ -20,7 +20,7 @@ from siftwell.operators.neighbours.euclidean import nearest_neighbours
 from siftwell.operators.summaries import label_shares
 from siftwell.plans import survival
 from siftwell.plans.survival import SURVIVAL
-from siftwell.runtime import scratch_path
+from siftwell.runtime import scratch_path, spread
 from siftwell.sources.tables import read_table
 
 SHALLOW_FOREST = ForestSettings(max_depth=4)
@@ -114,7 +114,7 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled passenger scored by a 200-tree forest of the training rows."""
     split = survival.split_labelled(_passengers(spark, data_dir))
     train, _ = train_and_test(split)
-    scored = predict(SURVIVAL.fit(train, fit_forest), split)
+    scored = predict(SURVIVAL.fit(train, fit_forest), spread(split))
     return scored.select("row_id", "survived", "split", "probability", "predicted")
 
 
@@ -155,6 +155,11 @@ def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.run_fare_regression(_passengers(spark, data_dir), scratch_path(spark, "fares"))["fare_residuals"]
 
 
+def fare_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE, R-squared and adjusted R-squared of the fare regression on its test rows."""
+    return survival.score_fares(survival.fit_fares(_passengers(spark, data_dir))).drop("model_name")
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger scored by a forest before it is saved and after it is loaded again."""
     forest = SURVIVAL.fit(_labelled(spark, data_dir), partial(fit_forest, settings=SHALLOW_FOREST))

@@ -12,7 +12,7 @@ from siftwell.operators.neighbours.inverted import InvertedIndex
 from siftwell.plans.support_desk import SupportDesk, answer_requests
 from siftwell.retrieval import corpus, intent, replies
 from siftwell.retrieval.chat import RecordedModel
-from siftwell.retrieval.encoders import HashingEncoder
+from siftwell.retrieval.encoders import Encoder, HashingEncoder
 from siftwell.retrieval.prompts import DIRECT_TEMPLATE
 from siftwell.runtime import scratch_path, spread
 from siftwell.sources.tables import read_table
@@ -31,6 +31,11 @@ def _policies(spark: SparkSession, data_dir: str) -> corpus.Corpus:
     return corpus.Corpus.of_embedded_files(read_table(spark, data_dir, "policy_files"))
 
 
+def _encoded_policies(spark: SparkSession, data_dir: str, encoder: Encoder) -> corpus.Corpus:
+    documents = corpus.documents_in(read_table(spark, data_dir, "policy_files"))
+    return corpus.Corpus(encoder.encode(documents, F.col("doc_text")), encoder.dims)
+
+
 def _model(spark: SparkSession, data_dir: str) -> RecordedModel:
     return RecordedModel(read_table(spark, data_dir, "model_replies"))
 
@@ -65,10 +70,14 @@ def ann_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three policy documents nearest to each policy question, both encoded from their text."""
     encoder = HashingEncoder()
-    documents = encoder.encode(corpus.documents_in(read_table(spark, data_dir, "policy_files")), F.col("doc_text"))
     about_policy = _questions(spark, data_dir).where(contains_any(F.col("query_text"), intent.POLICY_KEYWORDS))
     questions = encoder.encode(about_policy, F.col("query_text"))
-    return corpus.ranked_hits(corpus.Corpus(documents, encoder.dims).with_hits(questions, F.col("embedding")))
+    return corpus.ranked_hits(_encoded_policies(spark, data_dir, encoder).with_hits(questions, F.col("embedding")))
+
+
+def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that get no response, and why."""
+    return intent.rejected_requests(read_table(spark, data_dir, "questions")).drop("asked_at")
 
 
 def classify_intent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +137,13 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_requests(desk, read_table(spark, data_dir, "questions"), scratch_path(spark, "answers")).responses
 
 
+def answer_questions_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One response per question, in template mode, for questions and documents that bring no vectors."""
+    encoder = HashingEncoder()
+    desk = SupportDesk(_encoded_policies(spark, data_dir, encoder), encoder=encoder)
+    return desk.answer(_questions(spark, data_dir))
+
+
 def answer_questions_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One response per question, in model mode."""
     desk = SupportDesk(_policies(spark, data_dir), _model(spark, data_dir))

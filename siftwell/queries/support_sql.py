@@ -59,3 +59,5 @@ SELECT question_id, intent,
        coalesce(ids, []) AS sources, 1::DOUBLE AS confidence
 FROM ({KEYWORD_INTENTS}) LEFT JOIN grounded USING (question_id, intent)
 """
+
+REJECTED_REQUESTS = "SELECT DISTINCT question_id, 'no_query_text' AS reason FROM questions WHERE query_text IS NULL"

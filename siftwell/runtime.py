@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ CONCURRENT_ACTIONS = 8
 MAX_BROADCAST_ROWS = 200_000
 
 _RUN_FOLDER = f"siftwell-{uuid.uuid4().hex}"
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -42,16 +44,33 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _run_folder(spark: SparkSession) -> str:
+    files, folder = hadoop_path(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return files.makeQualified(folder).toString()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path in shared storage, under ``spark.checkpoint.dir``.
 
     The paths of one run lie in a folder that the run makes for itself, and that is removed when
     the application exits.
     """
-    files, folder = hadoop_path(spark, f"{_shared_folder(spark)}/{_RUN_FOLDER}")
-    files.mkdirs(folder)
-    files.deleteOnExit(folder)
-    return f"{files.makeQualified(folder).toString()}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block makes as soon as it ends. A stream never exits."""
+    folder = scratch_path(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        files, own_folder = hadoop_path(spark, folder)
+        files.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

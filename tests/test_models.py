@@ -68,6 +68,11 @@ def test_fare_estimates_are_the_least_squares_solution(spark, data_dir):
     assert table.estimate.to_numpy() == pytest.approx(design @ solution)
     assert table.residual.to_numpy() == pytest.approx(table.fare - table.estimate)
 
+    n, errors = (~train).sum(), table.residual[~train]
+    r2 = 1 - (errors**2).mean() / table.fare[~train].var(ddof=0)
+    scores = (n, errors.abs().mean(), (errors**2).mean() ** 0.5, r2, 1 - (1 - r2) * (n - 1) / (n - 8))
+    assert_rows(queries.fare_scores(spark, data_dir), [scores])
+
 
 def test_tree_rules_count_their_rows_and_split_nearly_as_well_as_possible(spark, data_dir):
     _, features, labels = encoded_passengers(spark, data_dir)

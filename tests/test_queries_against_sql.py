@@ -5,6 +5,8 @@ import pytest
 from siftwell.queries import (
     catalog,
     catalog_sql,
+    crawl,
+    crawl_sql,
     evaluation,
     evaluation_sql,
     modelling,
@@ -17,6 +19,7 @@ from siftwell.queries import (
 from tests.helpers import assert_matches_sql
 
 STATED_IN_SQL = {
+    crawl.failed_pages: crawl_sql.FAILED_PAGES,
     catalog.csv_snapshot: catalog_sql.SNAPSHOT_ROWS,
     catalog.parse_fields: catalog_sql.PARSED_FIELDS,
     catalog.clean_catalog: catalog_sql.CLEAN_RECORDS,
@@ -70,6 +73,7 @@ STATED_IN_SQL = {
     evaluation.regression_metrics: evaluation_sql.REGRESSION_METRICS,
     evaluation.residual_profile: evaluation_sql.RESIDUAL_PROFILE,
     support.cosine_topk: support_sql.NEAREST_DOCUMENTS,
+    support.rejected_requests: support_sql.REJECTED_REQUESTS,
     support.classify_intent: support_sql.KEYWORD_INTENTS,
     support.classify_with_model: support_sql.MODEL_INTENTS,
     support.intent_agreement: support_sql.INTENT_AGREEMENT,

@@ -1,7 +1,10 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
-from siftwell.runtime import broadcast_if_small, map_concurrently, materialize, scratch_path, spread
+from siftwell.runtime import broadcast_if_small, map_concurrently, materialize, scratch_path, scratch_scope, spread
 from tests.helpers import assert_rows, physical_plan
 
 
@@ -13,6 +16,15 @@ def test_intermediate_tables_go_to_the_folder_that_the_cluster_names(spark, monk
     assert_rows(stored, stored.collect(), tolerance=0)
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inside = materialize(spark.range(2))
+    after = materialize(spark.range(3))
+    kept = [Path(urlparse(table.inputFiles()[0]).path).exists() for table in (before, inside, after)]
+    assert kept == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {}.get)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

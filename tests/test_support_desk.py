@@ -126,6 +126,18 @@ def test_text_search_is_exact_and_finds_documents_on_the_topic(spark):
     assert len(on_topic) / len(set(asked.values())) > 0.8
 
 
+def test_answers_by_text_quote_what_the_text_search_finds(spark, data_dir):
+    text_of = {row["file_name"]: row["file_text"].strip() for row in table_rows(data_dir, "policy_files")}
+    intents = {row.question_id: row.intent for row in queries.classify_intent(spark, data_dir).collect()}
+    sources, answers = {question: [] for question in intents}, dict.fromkeys(intents, REFUSAL)
+    for hit in queries.search_by_text(spark, data_dir).orderBy("rnk").collect():
+        sources[hit.question_id].append(hit.doc_id)
+        if hit.rnk == 1:
+            answers[hit.question_id] = "Based on the retrieved context: " + text_of[hit.doc_id + ".txt"][:200]
+    expected = [(question, intent, answers[question], sources[question], 1.0) for question, intent in intents.items()]
+    assert_rows(queries.answer_questions_by_text(spark, data_dir), expected)
+
+
 def test_prompts_quote_whole_documents_and_end_with_the_question(spark, data_dir):
     asked = {row["question_id"]: row["query_text"] for row in table_rows(data_dir, "questions")}
     text_of = {row["file_name"]: row["file_text"].strip() for row in table_rows(data_dir, "policy_files")}
