@@ -33,7 +33,8 @@ Job = Callable[[SparkSession, Namespace], None]
 def catalog(spark: SparkSession, args: Namespace) -> None:
     """Turn stored shop pages into catalog tables and reports."""
     responses = read_table(spark, args.data, "catalog_pages")
-    run_catalog_etl(responses, args.out, args.categories_per_shop, args.rate).reports.reports["q5"].show()
+    run = run_catalog_etl(responses, args.out, args.categories_per_shop, args.rate)
+    run.reports.reports["q5"].orderBy("category_name", "rnk").show()
 
 
 def load(spark: SparkSession, args: Namespace) -> None:

@@ -150,6 +150,6 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         slots = [{"idx": position, "name": name} for position, name in enumerate(self.feature_names())]
-        metadata = {"ml_attr": {"attrs": {"numeric": slots}, "num_attrs": len(slots)}}
+        metadata = {"ml_attr": {"attrs": {"numeric": slots}, "num_attrs": len(slots)}} if slots else {}
         vector = array_to_vector(self.feature_array()).alias("features", metadata=metadata)
         return dataset.drop("features").select("*", vector)

@@ -48,28 +48,37 @@ class Task:
     def fit(self, rows: DataFrame, learner: Learner) -> PipelineModel:
         """Learn features and a model from raw rows; the pipeline of both applies to raw rows."""
         preprocessor = self.fit_preprocessor(rows)
-        with training_set(self.examples(rows, preprocessor)) as examples:
-            return PipelineModel([preprocessor, learner(examples)])
+        return PipelineModel([preprocessor, learner(self.examples(rows, preprocessor))])
 
 
 @contextmanager
 def training_set(examples: DataFrame) -> Iterator[DataFrame]:
-    """The examples cached for the length of the block, in a layout that makes fits repeatable."""
-    size = examples.count()
-    if not size:
-        raise ValueError(_NO_ROWS)
+    """The examples cached for the length of the block, in a layout that makes sampling repeatable.
+
+    Examples that are cached already stay as they are, so that several learners can share one set.
+    """
+    if examples.is_cached:
+        yield examples
+        return
+    size = example_count(examples)
     partitions = max(min(size / SMALL_PARTITION_ROWS, BUSY_PARTITIONS), size / FULL_PARTITION_ROWS)
     with cached(steady_partitions(examples, "key", math.ceil(partitions))) as ready:
         ready.count()
         yield ready
 
 
+def example_count(examples: DataFrame) -> int:
+    """The number of examples. It is an error if there are none."""
+    if size := examples.count():
+        return size
+    raise ValueError(_NO_ROWS)
+
+
 def feature_count(examples: DataFrame) -> int:
-    """The length of the examples' feature vectors."""
-    example = examples.select("features").first()
-    if example is None:
-        raise ValueError(_NO_ROWS)
-    return len(example.features)
+    """The length of the examples' feature vectors. It is an error if there are no examples."""
+    if example := examples.select("features").first():
+        return len(example.features)
+    raise ValueError(_NO_ROWS)
 
 
 def predicted_label(probability: Column) -> Column:

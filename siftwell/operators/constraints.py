@@ -53,7 +53,9 @@ def enforce(tables: Mapping[str, DataFrame], rules: Mapping[str, TableRules]) ->
         raise ConstraintError("; ".join(sorted(broken)))
 
 
-def _counts_by_check(rows: DataFrame, rules: TableRules, tables: Mapping[str, DataFrame]) -> Iterator[tuple[str, DataFrame]]:
+def _counts_by_check(
+    rows: DataFrame, rules: TableRules, tables: Mapping[str, DataFrame]
+) -> Iterator[tuple[str, DataFrame]]:
     def copies_per_value(column: str) -> DataFrame:
         return rows.where(named(column).isNotNull()).groupBy(named(column).alias("value")).count()
 

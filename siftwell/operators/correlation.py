@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import combinations, combinations_with_replacement
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,40 +13,32 @@ from siftwell.functions.numbers import varies
 from siftwell.operators.ordering import top_k
 
 
-def _correlate(rows: DataFrame, column_pairs: Iterable[tuple[str, str]]) -> DataFrame:
-    """``(pair_no, col_a, col_b, n, r)`` from one scan; ``r`` is null where a column is constant."""
-    pairs = list(column_pairs)
-    value = {name: known(rows, name).cast("double") for name in {name for pair in pairs for name in pair}}
-    numbers = rows.select(F.array(*value.values()).alias("numbers"))
+def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(col_a, col_b, n, r)`` for every ordered pair; ``r`` is null where a column is constant.
+
+    One scan computes half of the pairs, and the other half is mirrored.
+    """
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    numbers = rows.select(F.array(*(known(rows, name).cast("double") for name in columns)).alias("numbers"))
     # One row of nulls counts for no pair, yet gives every pair a result when the table is empty.
     numbers = numbers.union(rows.sparkSession.sql("SELECT NULL"))
-    slot = {name: position for position, name in enumerate(value)}
-    points = ", ".join(f"{no}, numbers[{slot[a]}], numbers[{slot[b]}]" for no, (a, b) in enumerate(pairs))
+    points = ", ".join(f"{a}, {b}, numbers[{a}], numbers[{b}]" for a, b in pairs)
 
     x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    col_a, col_b = (F.lit(list(names))[F.col("pair_no")] for names in zip(*pairs))
-    within_bounds = F.when((col_a == col_b) | (F.abs(r) > 1), F.signum(r)).otherwise(r)
-    return (
-        numbers.selectExpr(f"stack({len(pairs)}, {points}) AS (pair_no, x, y)")
-        .groupBy("pair_no")
-        .agg(
-            col_a.alias("col_a"),
-            col_b.alias("col_b"),
-            F.count(x).alias("n"),
-            F.when(varies(x) & varies(y), within_bounds).alias("r"),
-        )
+    within_bounds = F.when((F.col("a") == F.col("b")) | (F.abs(r) > 1), F.signum(r)).otherwise(r)
+    half = (
+        numbers.selectExpr(f"stack({len(pairs)}, {points}) AS (a, b, x, y)")
+        .groupBy("a", "b")
+        .agg(F.count(x).alias("n"), F.when(varies(x) & varies(y), within_bounds).alias("r"))
     )
+    names = F.lit(list(columns))
+    orders = (F.struct(F.get(names, a).alias("col_a"), F.get(names, b).alias("col_b")) for a, b in ("ab", "ba"))
+    return half.select(F.inline(F.array_distinct(F.array(*orders))), "n", "r")
 
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(col_a, col_b, n, r)`` for every ordered pair. Half is computed and half mirrored."""
-    half = _correlate(rows, combinations_with_replacement(columns, 2))
-    mirrored = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"))
-    return half.select(F.inline(F.array_distinct(F.array(F.struct("col_a", "col_b"), mirrored))), "n", "r")
-
-
-def strongest_correlations(rows: DataFrame, columns: Sequence[str], k: int = 5) -> DataFrame:
-    """The ``k`` pairs with the largest absolute ``r``, signs kept; ties follow the column order."""
-    defined = _correlate(rows, combinations(columns, 2)).dropna(subset="r")
-    return top_k(defined, [F.abs("r").desc(), "pair_no"], k).select("rnk", "col_a", "col_b", "r")
+def strongest_correlations(matrix: DataFrame, columns: Sequence[str], k: int = 5) -> DataFrame:
+    """A matrix's ``k`` pairs with the largest absolute ``r``, signs kept; ties follow ``columns``."""
+    first, second = (F.array_position(F.lit(list(columns)), F.col(name)) for name in ("col_a", "col_b"))
+    defined = matrix.where(first < second).dropna(subset="r")
+    return top_k(defined, [F.abs("r").desc(), first, second], k).select("rnk", "col_a", "col_b", "r")

@@ -9,12 +9,14 @@ and none takes more than six, however many rows there are.
 from __future__ import annotations
 
 import math
+import sys
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -172,3 +174,17 @@ def approximate_quartiles(value: Column) -> list[Column]:
     """Aggregates ``q1``, ``median`` and ``q3`` from one sketch, for when a single scan must do."""
     estimates = F.percentile_approx(value, list(QUARTILES.values()), SKETCH_ACCURACY)
     return [estimates[position].alias(name) for position, name in enumerate(QUARTILES)]
+
+
+def with_bands(rows: DataFrame, bands: Mapping[str, tuple[Column, Collection[float]]]) -> DataFrame:
+    """Add a column per ``(value, cuts)``: how many distinct cuts lie below the value.
+
+    Missing values get a band of their own, after the last.
+    """
+    inputs = {f"_value_{name}": F.coalesce(value, F.lit(math.nan)) for name, (value, _) in bands.items()}
+    # A bucket includes its lower edge, so each edge lies just above its cut. There must be one at least.
+    edges = [{math.nextafter(cut, math.inf) for cut in cuts} or {sys.float_info.max} for _, cuts in bands.values()]
+    splits = [sorted({-math.inf, *inner, math.inf}) for inner in edges]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(inputs), outputCols=list(bands), handleInvalid="keep")
+    banded = bucketizer.transform(rows.withColumns(inputs)).drop(*inputs)
+    return banded.withColumns({name: F.col(name).cast("int") for name in bands})

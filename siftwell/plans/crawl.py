@@ -141,7 +141,8 @@ class Crawl:
         The ``ending`` is ``last_page``, or else tells what is wrong with ``stop_url``: ``cycle``,
         ``not_stored`` or ``failed``.
         """
-        walked = (
+        # Stored, because Spark can split a hot target only in a join with a plain table.
+        walked = materialize(
             self.chains.join(self.pages.select("url", "next_url", F.size("cards").alias("cards")), "url")
             .groupBy("target_url")
             .agg(

@@ -71,6 +71,7 @@ class Exploration:
 def explore_passengers(passengers: DataFrame, folder: str) -> Exploration:
     """Run the whole exploration, replacing ``snapshot``, ``reports`` and ``findings`` in ``folder``."""
     write_csv(passengers, f"{folder}/snapshot")
+    # Not cached: cleaning is a filter and a fill, and each report reads only its own few columns.
     cleaned = clean_passengers(passengers)
     builders = {
         "description": partial(summaries.describe, passengers.drop("row_id")),
@@ -82,7 +83,6 @@ def explore_passengers(passengers: DataFrame, folder: str) -> Exploration:
         "pairs": partial(pairs_by_outcome, cleaned),
         "standardization": partial(distributions.standardization_report, cleaned, MEASURES),
         "correlations": partial(correlation.correlation_matrix, cleaned, CORRELATED),
-        "top_correlations": partial(correlation.strongest_correlations, cleaned, CORRELATED),
         "survival_rates": partial(survival_rates, cleaned),
         "first_rows": partial(first_rows, passengers),
         "raw_info": partial(summaries.table_info, passengers),
@@ -90,6 +90,8 @@ def explore_passengers(passengers: DataFrame, folder: str) -> Exploration:
         "clean_shape": partial(_shape, cleaned),
     }
     reports = write_reports(passengers.sparkSession, builders, f"{folder}/reports")
+    strongest = correlation.strongest_correlations(reports["correlations"], CORRELATED)
+    reports["top_correlations"] = write_table(strongest, f"{folder}/reports/top_correlations")
     return Exploration(reports, write_table(_findings(reports), f"{folder}/findings"))
 
 

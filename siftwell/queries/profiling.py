@@ -91,7 +91,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most strongly correlated pairs of passenger columns."""
-    return correlation.strongest_correlations(clean_passengers(spark, data_dir), exploration.CORRELATED)
+    return correlation.strongest_correlations(correlation_matrix(spark, data_dir), exploration.CORRELATED)
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:

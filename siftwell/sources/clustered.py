@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import named
+from siftwell.operators.quantiles import with_bands
 
 BITS_PER_COLUMN = 6
 ROW_GROUP_BYTES = 16 * 1024 * 1024
@@ -26,15 +27,10 @@ def write_clustered(
     follow a Z-order curve (Morton, 1966) through the numeric ``cluster_by`` columns, so that every
     row group covers a narrow range of each and Parquet's statistics rule most of them out.
     """
-    bands = 2**BITS_PER_COLUMN
-    cuts = rows.approxQuantile(list(cluster_by), [band / bands for band in range(1, bands)], 0.1 / bands)
-    curve = sum(
-        _curve_bits(named(name), edges, len(cluster_by)) * 2**lane
-        for lane, (name, edges) in enumerate(zip(cluster_by, cuts))
-    )
     (
         # The partition that a row came from lets the sort spread a hot value over several files.
-        rows.withColumns({"_curve": curve, "_origin": F.spark_partition_id()})
+        _with_curve(rows, cluster_by)
+        .withColumn("_origin", F.spark_partition_id())
         .orderBy(*partition_by, "_curve", *cluster_by, "_origin")
         .drop("_curve", "_origin")
         .write.mode("overwrite")
@@ -46,11 +42,19 @@ def write_clustered(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(named, rows.columns))
 
 
-def _curve_bits(value: Column, cuts: Sequence[float], spacing: int, bits: int = 0) -> Column:
-    """The value's band among ``cuts``, by binary search, with its bits ``spacing`` places apart."""
-    if not cuts:
-        return F.expr(f"{bits}L")
-    middle = len(cuts) // 2
-    below = _curve_bits(value, cuts[:middle], spacing, bits << spacing)
-    above = _curve_bits(value, cuts[middle + 1 :], spacing, bits << spacing | 1)
-    return F.when(value <= cuts[middle], below).otherwise(above)
+def _with_curve(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``_curve``: the numbers of the row's quantiles in all ``columns``, their bits interleaved."""
+    steps = 2**BITS_PER_COLUMN
+    quantiles = rows.approxQuantile(list(columns), [step / steps for step in range(1, steps)], 0.1 / steps)
+    bands = {f"_band_{lane}": (named(name), quantiles[lane]) for lane, name in enumerate(columns)}
+    curve = F.lit(0).cast("long")
+    for lane, (band, cuts) in enumerate(zip(bands, quantiles)):
+        # A hot value is several quantiles but one band, so the bands after it skip some numbers.
+        numbers = [*map(cuts.index, sorted(set(cuts))), len(cuts)]
+        bits = F.lit([_spaced_bits(number, len(columns)) << lane for number in numbers])
+        curve += F.coalesce(F.get(bits, band), F.lit(0))
+    return with_bands(rows, bands).withColumn("_curve", curve).drop(*bands)
+
+
+def _spaced_bits(number: int, spacing: int) -> int:
+    return sum((number >> bit & 1) << bit * spacing for bit in range(BITS_PER_COLUMN))

@@ -15,6 +15,8 @@ from siftwell.runtime import cached
 from siftwell.sources.tables import SCHEMAS
 from siftwell.streaming.batches import Arrivals, BatchTable
 
+MIN_QUESTIONS_PER_TASK = 5_000
+
 _RESPONSES = "question_id long, intent string, answer string, sources array<string>, confidence double"
 _REJECTED = "question_id long, asked_at timestamp_ntz, reason string"
 
@@ -39,8 +41,10 @@ class AnswerStream:
 
     def _take_batch(self, unseen: DataFrame, batch_id: int) -> None:
         with cached(unseen):
-            self.rejected.write(rejected_requests(unseen), batch_id)
-            self.responses.write(self._desk.answer(unseen.dropna(subset="query_text")), batch_id)
+            # The state's partitions are fixed, so a small batch would leave many tiny files.
+            batch = unseen.coalesce(unseen.count() // MIN_QUESTIONS_PER_TASK + 1)
+            self.rejected.write(rejected_requests(batch), batch_id)
+            self.responses.write(self._desk.answer(batch.dropna(subset="query_text")), batch_id)
 
 
 def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

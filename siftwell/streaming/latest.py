@@ -10,15 +10,18 @@ from siftwell.operators.ordering import latest_per_key
 from siftwell.streaming.batches import BatchTable
 
 BATCHES_PER_SNAPSHOT = 32
+MIN_CHANGED_SHARE = 0.25
 
 
 class LatestTable:
     """Upserts on plain Parquet, at a cost per batch that follows the batch rather than the table.
 
     A batch stores only its own latest rows, under ``changes``. Reading merges those with the
-    newest full snapshot, and every ``batches_per_snapshot`` batches the merge is stored as the next
-    snapshot. Versions decide, not arrival, so late and replayed rows change nothing. A key is
-    removed by a version that readers filter out: it has to stay, to outrank older ones.
+    newest full snapshot. Every ``batches_per_snapshot`` batches the merge is stored as the next
+    snapshot, unless the changes are still too small a share of the table to pay for rewriting it.
+
+    Versions decide, not arrival, so late and replayed rows change nothing. A key is removed by a
+    version that readers filter out: it has to stay, to outrank older ones.
     """
 
     def __init__(
@@ -37,8 +40,10 @@ class LatestTable:
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of versions."""
         self._changes.write(self._latest(rows), batch_id)
-        _, unmerged = self._live_batches()
-        if len(unmerged) >= self._batches_per_snapshot:
+        snapshot, unmerged = self._live_batches()
+        if not unmerged or len(unmerged) % self._batches_per_snapshot:
+            return
+        if self._changes.read(unmerged).count() >= MIN_CHANGED_SHARE * self._snapshots.read(snapshot).count():
             self._snapshots.write(self.read(), unmerged[-1])
 
     def read(self) -> DataFrame:

@@ -16,7 +16,7 @@ from tests.helpers import NAN, assert_rows, encoded_passengers, table_rows
 
 
 def labelled_rows(spark, zeros, ones):
-    return spark.range(zeros + ones).select((F.col("id") * 3).alias("id"), (F.col("id") >= zeros).cast("int").alias("y"))
+    return spark.range(zeros + ones).selectExpr("id * 3 AS id", f"int(id >= {zeros}) AS y")
 
 
 @pytest.mark.parametrize(

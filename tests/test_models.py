@@ -184,7 +184,8 @@ def test_rebalancing_touches_only_the_training_rows(spark):
     sizes = {(row.split, row.survived): row.n for row in queries.class_balance(spark, sample_dir()).collect()}
     compared = {row.strategy: row for row in queries.compare_imbalance(spark, sample_dir()).collect()}
     as_is, balanced = sizes["train", 0] + sizes["train", 1], 2 * sizes["train", 0]
-    assert {s: row.train_rows for s, row in compared.items()} == {"baseline": as_is, "balanced": as_is, "smote": balanced}
+    trained_on = {strategy: row.train_rows for strategy, row in compared.items()}
+    assert trained_on == {"baseline": as_is, "balanced": as_is, "smote": balanced}
     for row in compared.values():
         assert (row.test_rows, row.test_positives) == (sizes["test", 0] + sizes["test", 1], sizes["test", 1])
         assert_metrics_follow_from_counts(row)
@@ -261,7 +262,8 @@ def test_metrics_from_known_counts(spark):
     cases = [
         (name, *cell) for name in counts for cell, n in zip(metrics.OUTCOMES.values(), counts[name]) for _ in range(n)
     ]
-    table = spark.createDataFrame([*cases, ("good", None, 1), ("odd", 2, 1)], "model_name string, actual int, predicted int")
+    unusable = [("good", None, 1), ("odd", 2, 1)]
+    table = spark.createDataFrame(cases + unusable, "model_name string, actual int, predicted int")
     names = ["accuracy", "precision", "recall", "f1"]
     assert_rows(
         metrics.rounded(metrics.classification_metrics(table), names).select("model_name", *names),

@@ -52,7 +52,8 @@ def test_correlations_equal_pandas(spark, rows):
 
 
 def test_text_and_flags_are_described_by_their_commonest_value(spark):
-    table = spark.createDataFrame([("b", True, None), ("B", False, None), ("", True, None)], "t string, f boolean, e string")
+    rows = [("b", True, None), ("B", False, None), ("", True, None)]
+    table = spark.createDataFrame(rows, "t string, f boolean, e string")
     assert_rows(
         summaries.describe(table).select("column_name", "n", "n_unique", "top_value", "top_freq"),
         [("t", 3, 3, "", 1), ("f", 3, 2, "true", 2), ("e", 0, None, None, None)],

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from siftwell.operators import quantiles
-from siftwell.operators.quantiles import OrderStatistics, TooManyGroupsError, quantile_table
+from siftwell.operators.quantiles import OrderStatistics, TooManyGroupsError, quantile_table, with_bands
 from siftwell.runtime import literal_table
 from tests.helpers import NAN, assert_rows
 
@@ -42,6 +42,12 @@ def test_integers_beyond_double_precision_stay_exact(spark):
     assert found == {(0,): {0: -(2**63), 9_000: 2**63 - 2_001}, (1,): {1_234: 2**63 - 20_000 + 2 * 1_234}}
 
 
+def test_a_value_on_a_cut_belongs_to_the_band_below(spark):
+    table = literal_table(spark, zip([-1.0, 1.0, 1.5, 2.0, 9.0, NAN, None]), "x double")
+    banded = with_bands(table, {"band": (F.col("x"), [2.0, 1.0, 1.0]), "only": (F.col("x"), [])})
+    assert [row[1:] for row in banded.collect()] == [(0, 0), (0, 0), (1, 0), (1, 0), (2, 0), (3, 2), (3, 2)]
+
+
 def test_groups_too_many_to_collect_get_the_same_quartiles(spark, many_tasks, monkeypatch):
     chance = np.random.default_rng(0)
     groups = {None: chance.normal(size=501), "ties": chance.integers(0, 4, 1000) * 0.1, "one": np.array([2.5])}

@@ -136,3 +136,11 @@ def test_snapshots_replays_and_half_written_batches_change_nothing(spark, tmp_pa
     assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["batch_id=1", "batch_id=3"]
     (tmp_path / "snapshots/batch_id=4").mkdir()
     assert_rows(table.read(), latest.items())
+
+
+def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, tmp_path):
+    table = LatestTable(spark, str(tmp_path), "id long, version int", "id", ["version"], batches_per_snapshot=1)
+    for batch_id, size in enumerate([100, 10, 20]):
+        table.merge(spark.range(size).withColumn("version", F.lit(batch_id)), batch_id)
+    assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["batch_id=0", "batch_id=2"]
+    assert_rows(table.read().groupBy("version").count(), [(0, 80), (2, 20)])
