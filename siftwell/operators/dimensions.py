@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwell.operators.joins import lookup
 from siftwell.operators.ordering import with_position
 
 
@@ -18,9 +19,6 @@ def build_dimension(rows: DataFrame, column: str, key: str, name: str) -> DataFr
 
 
 def replace_with_key(rows: DataFrame, column: str, dimension: DataFrame, key: str, name: str) -> DataFrame:
-    """Swap ``column`` for the ``key`` of each dimension row with that ``name``; drop unmatched rows.
-
-    Spark broadcasts the dimension while it is small, and splits hot names when it is not.
-    """
-    lookup = dimension.select(F.col(name).alias(column), key)
-    return rows.join(lookup, column).drop(column)
+    """Swap ``column`` for the ``key`` of each dimension row with that ``name``; drop unmatched rows."""
+    keys = dimension.select(F.col(name).alias(column), key).dropna(subset=column)
+    return lookup(rows, keys, [column]).drop(column)

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.columns import known
 from siftwell.functions.numbers import DEFAULT_BINS, bin_edge, bin_number, bin_range, round_half_even, varies
-from siftwell.operators.joins import join_groups
+from siftwell.operators.joins import lookup
 from siftwell.operators.reshape import for_every_column, known_values
-from siftwell.runtime import broadcast_if_small
 
 DENSITY_POINTS = 200
 # In bandwidths: how far a curve runs past the data, and where a kernel underflows to exactly 0.
@@ -102,7 +101,7 @@ def kernel_density(rows: DataFrame, columns: Sequence[str], by: str, points: int
     kernel = F.exp(-0.5 * offset * offset) / (bandwidth * math.sqrt(2 * math.pi))
     density = F.sum(F.col("count") * kernel / F.col("all_groups"))
     return (
-        join_groups(values.groupBy(*group, "value").count(), broadcast_if_small(grids), group)
+        lookup(values.groupBy(*group, "value").count(), grids, group)
         .withColumn("point_no", F.explode(reached))
         .groupBy(*group, "point_no")
         .agg(F.first(x).alias("x"), F.when(density < NEGLIGIBLE_DENSITY, 0.0).otherwise(density).alias("density"))

@@ -1,20 +1,51 @@
-"""Attaching per-group values to rows."""
+"""Joins in which one key may hold a large share of the rows. As in ``groupBy``, null matches null."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siftwell.functions.columns import all_of, named
+from siftwell.runtime import broadcast_copy, materialize
 
+KEY_BUCKETS = 65_536
 
-def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` the way ``groupBy`` compares them: null matches null.
 
-    There is no broadcast hint. Spark broadcasts ``per_group`` if it measures small, and otherwise
-    splits the partitions of hot keys.
-    """
+def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A plain join, for where no key is hot or ``per_group`` is marked for broadcast already."""
     renamed = {key: f"_group_key_{position}" for position, key in enumerate(keys)}
     same_group = all_of(named(key).eqNullSafe(named(other)) for key, other in renamed.items())
     return rows.join(per_group.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join with a narrow ``table``, computed once: broadcast if small, else salted."""
+    small = broadcast_copy(table)
+    if small is None:
+        return join_salted(rows, materialize(table), keys, how)
+    return join_groups(rows, small, keys, how)
+
+
+def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads a key over as many tasks as its share of ``rows`` deserves.
+
+    A first scan counts the rows in a fixed number of buckets of keys. Only the rows of ``table``
+    in crowded buckets are copied, once per task.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Hashed as the same types, so that equal keys of both sides fall in one bucket.
+    bucket = F.pmod(F.xxhash64(*(named(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(KEY_BUCKETS))
+    sizes = rows.groupBy(bucket.alias("_bucket")).count()
+    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    salts = F.broadcast(materialize(sizes.select("_bucket", F.ceil(share * tasks).alias("_salts"))))
+
+    def bucketed(side: DataFrame) -> DataFrame:
+        return side.withColumn("_bucket", bucket).join(salts, "_bucket")
+
+    # Copies of a row differ only in where they come from.
+    left = bucketed(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
+    right = bucketed(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    joined = join_groups(left, right.drop("_bucket", "_salts"), [*keys, "_salt"], how)
+    return joined.drop("_bucket", "_salts", "_salt")

@@ -11,9 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 from siftwell.operators.neighbours.matrices import nearest_by_cosine, to_matrix
 from siftwell.operators.neighbours.tiles import TILE_ROWS, search_cells, without_surplus_copies
 from siftwell.operators.ordering import top_n_per_group
-from siftwell.runtime import materialize
-
-MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+from siftwell.runtime import MAX_BROADCAST_BYTES, materialize
 
 
 class CosineSearch:

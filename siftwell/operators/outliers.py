@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.operators.joins import join_groups
+from siftwell.operators.joins import lookup
 from siftwell.operators.missing import drop_missing
 from siftwell.operators.quantiles import QUARTILES, approximate_quartiles, quantile_table
 from siftwell.operators.reshape import for_every_column, known_values
-from siftwell.runtime import broadcast_if_small
 
 FENCE_WIDTH = 1.5
 FENCE_COLUMNS = ("n", "q1", "q3", "lower_fence", "upper_fence", "outliers")
@@ -31,14 +30,13 @@ def box_stats(
     if exact:
         quartiles = quantile_table(values, "_value", by)
     else:
-        # Sketches depend on the order they are merged in, so a retry must not compute them anew.
-        quartiles = broadcast_if_small(values.groupBy(*by).agg(*approximate_quartiles(number)))
+        quartiles = values.groupBy(*by).agg(*approximate_quartiles(number))
 
     reach = fence_width * (F.col("q3") - F.col("q1"))
     fences = quartiles.withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
     inside = number.between(F.col("lower_fence"), F.col("upper_fence"))
     return (
-        join_groups(values, fences, by)
+        lookup(values, fences, by)
         .groupBy(*by)
         .agg(
             F.count("*").alias("n"),

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import named
-from siftwell.operators.joins import join_groups
+from siftwell.operators.joins import join_groups, lookup
 from siftwell.operators.ordering import with_position
-from siftwell.runtime import broadcast_if_small, materialize
+from siftwell.runtime import materialize
 
 
 def _overlap(records: DataFrame, by: Sequence[str], only_left: str, only_right: str) -> DataFrame:
@@ -56,17 +56,16 @@ def compare_runs(rows: DataFrame, run: str, by: Sequence[str], fields: Sequence[
     which tells whether both runs give one sequence of records when read by ``order``.
     """
     records = rows.select(F.col(run).alias("run"), *by, F.struct(*fields).alias("record"), order)
-    roles = broadcast_if_small(_roles(records))
     pair = ["earlier_run", "later_run", *by]
 
-    members = records.join(roles, "run")
+    members = lookup(records, _roles(records), ["run"])
     overlap = materialize(_overlap(members, pair, "only_earlier", "only_later"))
     if overlap.where("same_rows").isEmpty():
         return overlap.withColumn("same_order", F.lit(False))
 
     # Only groups that hold the same records can agree in order, so only they are sorted.
     sides = overlap.where("same_rows").select(*pair, F.explode(F.array("earlier_run", "later_run")).alias("run"))
-    numbered = with_position(join_groups(records, sides, ["run", *by]), [order], "position", [*pair, "run"])
+    numbered = with_position(lookup(records, sides, ["run", *by]), [order], "position", [*pair, "run"])
     agreement = (
         numbered.groupBy(*pair, "position", "record")
         .count()

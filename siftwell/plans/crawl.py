@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.html import Field, RecordRule, extract_records
 from siftwell.functions.text import body_charset, decode_body
 from siftwell.operators.chains import walk_chains
+from siftwell.operators.joins import lookup
 from siftwell.operators.missing import has_values
 from siftwell.operators.ordering import latest_per_key
 from siftwell.runtime import materialize, spread
@@ -127,11 +128,11 @@ class Crawl:
 
     def visited_pages(self) -> DataFrame:
         """``(start_url, link_pos, page_no, url)`` for each page of each link's chain."""
-        return self.links.join(self.chains, "target_url").select("start_url", "link_pos", "page_no", "url")
+        return lookup(self.chains, self.links, ["target_url"]).select("start_url", "link_pos", "page_no", "url")
 
     def records(self) -> DataFrame:
         """The raw records under each link, named after it and keyed by :data:`CRAWL_ORDER`."""
-        listings = self.links.join(self.chains, "target_url").join(self.pages.select("url", "cards"), "url")
+        listings = lookup(self.chains, self.links, ["target_url"]).join(self.pages.select("url", "cards"), "url")
         cards = unnest(listings, "cards", "card_pos", "start_url", "link_pos", "page_no", "category")
         return cards.select(*CRAWL_ORDER, "category", *CARD_FIELDS)
 
@@ -141,8 +142,7 @@ class Crawl:
         The ``ending`` is ``last_page``, or else tells what is wrong with ``stop_url``: ``cycle``,
         ``not_stored`` or ``failed``.
         """
-        # Stored, because Spark can split a hot target only in a join with a plain table.
-        walked = materialize(
+        walked = (
             self.chains.join(self.pages.select("url", "next_url", F.size("cards").alias("cards")), "url")
             .groupBy("target_url")
             .agg(
@@ -152,7 +152,7 @@ class Crawl:
             )
         )
         stop_url = F.when(F.col("pages").isNull(), F.col("target_url")).otherwise(F.col("next_url"))
-        ends = self.links.join(walked, "target_url", "left").withColumn("stop_url", stop_url)
+        ends = lookup(self.links, walked, ["target_url"], "left").withColumn("stop_url", stop_url)
         # Complete chains look up their own first page, so that they do not all meet under null.
         stops = self.pages.select("url", "error")
         ends = ends.join(stops, F.coalesce("stop_url", "target_url") == F.col("url"), "left")

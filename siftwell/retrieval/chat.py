@@ -60,11 +60,12 @@ class LiveModel:
 
     def reply(self, questions: DataFrame, messages: Column, call_kind: str, attempt: int) -> DataFrame:
         """See :meth:`ChatModel.reply`."""
+        connect, concurrency = self.connect, self.concurrency
 
         @F.arrow_udf("string")
         def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            complete = self.connect()
-            with ThreadPoolExecutor(self.concurrency) as pool:
+            complete = connect()
+            with ThreadPoolExecutor(concurrency) as pool:
                 for chats in batches:
                     replies = pool.map(lambda chat: complete(chat) if chat else None, chats.to_pylist())
                     yield pa.array(list(replies), pa.string())

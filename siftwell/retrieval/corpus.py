@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from siftwell.functions.text import has_text, strip
 from siftwell.functions.vectors import is_finite_vector, is_usable_vector
 from siftwell.operators.constraints import ConstraintError, TableRules, enforce
-from siftwell.operators.neighbours.cosine import MAX_BROADCAST_BYTES, CosineSearch
+from siftwell.operators.joins import join_salted
+from siftwell.operators.neighbours.cosine import CosineSearch
 from siftwell.operators.ordering import latest_per_key
 from siftwell.retrieval.encoders import Encoder, HashingEncoder
-from siftwell.runtime import materialize
+from siftwell.runtime import MAX_BROADCAST_BYTES, materialize
 from siftwell.sources.tables import write_table
 from siftwell.sources.text_files import read_text_files
 
@@ -94,7 +96,7 @@ class Corpus:
     """Documents ``(doc_id, doc_text, embedding)``, prepared once for any number of searches."""
 
     def __init__(self, documents: DataFrame, dims: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self.documents, self.dims = documents, dims
+        self.documents, self.dims, self._max_broadcast_bytes = documents, dims, max_broadcast_bytes
         points = documents.select("doc_id", "embedding").toDF("point_id", "vector")
         self._search = CosineSearch(points, dims, max_broadcast_bytes)
 
@@ -116,9 +118,18 @@ class Corpus:
         """
         slots = [f"_passage_{rank}" for rank in range(count)]
         for rank, slot in enumerate(slots):
-            lookup = self.documents.select(F.col("doc_id").alias("_doc_id"), passage.alias(slot))
-            retrieved = retrieved.join(lookup, F.get("retrieved_ids", rank) == F.col("_doc_id"), "left").drop("_doc_id")
-        return retrieved.withColumn("passages", F.array_compact(F.array(*slots))).drop(*slots)
+            texts = self.documents.select(F.col("doc_id").alias("_doc_id"), passage.alias(slot))
+            retrieved = retrieved.withColumn("_doc_id", F.get("retrieved_ids", rank))
+            if self._texts_are_small:
+                retrieved = retrieved.join(F.broadcast(texts), "_doc_id", "left")
+            else:
+                retrieved = join_salted(materialize(retrieved), texts, ["_doc_id"], "left")
+        return retrieved.withColumn("passages", F.array_compact(F.array(*slots))).drop("_doc_id", *slots)
+
+    @cached_property
+    def _texts_are_small(self) -> bool:
+        (size,) = self.documents.agg(F.sum(F.octet_length(F.concat_ws(" ", "doc_id", "doc_text")))).first()
+        return (size or 0) <= self._max_broadcast_bytes
 
 
 def ranked_hits(retrieved: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 _RUN_FOLDER = f"siftwell-{uuid.uuid4().hex}"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -119,15 +120,21 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow summary ahead of a join: for broadcast if it is small, otherwise stored.
+def broadcast_copy(table: DataFrame) -> DataFrame | None:
+    """A narrow table computed and marked for broadcast, or None if it proves too large for that.
 
     Spark cannot tell an aggregate's size beforehand, and would shuffle the large side to find out.
     """
-    head = summary.limit(max_rows + 1).toArrow()
-    if len(head) > max_rows:
-        return materialize(summary)
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(head) > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a narrow table ahead of a join without hot keys: for broadcast, or else stored."""
+    small = broadcast_copy(table)
+    return materialize(table) if small is None else small
 
 
 def map_concurrently(

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
+from siftwell import runtime
 from siftwell.session import build_session
 from siftwell.sources.tables import SCHEMAS
 from tests.helpers import sample_dir
@@ -76,6 +77,12 @@ def many_tasks(configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 37)
 
 
+@pytest.fixture
+def no_broadcasts(many_tasks, monkeypatch):
+    """Treat every looked-up table as too large to broadcast."""
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+
+
 @pytest.fixture(scope="session")
 def rough_dir(tmp_path_factory):
     """The smallest sample tables with nulls wherever allowed, and one row making up a third of some."""

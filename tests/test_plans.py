@@ -1,13 +1,8 @@
 """The shapes of plan that keep the jobs fast on large, uneven data."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from siftwell.operators.dimensions import replace_with_key
-from siftwell.operators.joins import join_groups
 from siftwell.queries import catalog, crawl, evaluation, modelling, profiling, support
-from siftwell.retrieval.corpus import Corpus
-from siftwell.runtime import materialize
 from tests.helpers import physical_plan, sample_dir
 
 
@@ -64,27 +59,3 @@ def test_top_lists_are_cut_before_the_shuffle(spark):
 
 def test_a_page_is_parsed_once(spark):
     assert plan_of(spark, crawl.extract_records).count("read_pages(") == 1
-
-
-def quote_documents(rows, names):
-    documents = names.selectExpr("name AS doc_id", "string(key) AS doc_text", "array(1F) AS embedding")
-    retrieved = rows.withColumn("retrieved_ids", F.array_remove(F.array("name"), "0"))
-    return Corpus(documents, 1).with_passages(retrieved, F.col("doc_text"), 1)
-
-
-@pytest.mark.parametrize(
-    "join",
-    [
-        lambda rows, names: replace_with_key(rows, "name", names, "key", "name"),
-        lambda rows, names: join_groups(rows, names, ["name"]),
-        quote_documents,
-    ],
-    ids=["dimension", "groups", "documents"],
-)
-def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, many_tasks, configure, join):
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "string(if(id % 3 = 0, id % 500, 0)) AS name")
-    joined = join(rows, materialize(spark.range(500).selectExpr("id AS key", "string(id) AS name")))
-    assert len(joined.toArrow()) == 60_000
-    assert "skew=true" in physical_plan(joined)

@@ -84,3 +84,18 @@ STATED_IN_SQL = {
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATED_IN_SQL[query], data_dir)
+
+
+WITH_LOOKUPS = [
+    catalog.lookup_category_ids,
+    catalog.rank_books_in_category,
+    catalog.compare_scrape_runs,
+    profiling.box_stats,
+    modelling.class_weights,
+    evaluation.residual_profile,
+]
+
+
+@pytest.mark.parametrize("query", WITH_LOOKUPS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql_where_nothing_can_be_broadcast(spark, rough_dir, no_broadcasts, query):
+    assert_matches_sql(query(spark, rough_dir), STATED_IN_SQL[query], rough_dir)

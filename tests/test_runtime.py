@@ -34,8 +34,9 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
-def test_a_summary_is_broadcast_only_within_its_bound(spark, many_tasks, max_rows, is_broadcast):
-    joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")
+def test_a_summary_is_broadcast_only_within_its_bound(spark, many_tasks, monkeypatch, max_rows, is_broadcast):
+    monkeypatch.setattr("siftwell.runtime.MAX_BROADCAST_ROWS", max_rows)
+    joined = spark.range(100).join(broadcast_if_small(spark.range(10)), "id")
     assert ("BroadcastHashJoin" in physical_plan(joined), joined.count()) == (is_broadcast, 10)
 
 
