@@ -100,7 +100,7 @@ def _encoder(args: Namespace) -> Encoder:
 
 def _chat_model(spark: SparkSession, args: Namespace) -> ChatModel | None:
     if args.endpoint:
-        return LiveModel(ChatEndpoint(*args.endpoint).connect)
+        return LiveModel(ChatEndpoint(*args.endpoint).connect, args.calls_per_task)
     return RecordedModel(spark.read.parquet(args.replies)) if args.replies else None
 
 
@@ -119,6 +119,7 @@ def build_parser() -> ArgumentParser:
     mode = desk.add_mutually_exclusive_group()
     mode.add_argument("--replies", help="table of recorded model replies to answer from")
     mode.add_argument("--endpoint", nargs=3, metavar=("URL", "MODEL", "KEY_VARIABLE"), help="hosted model to ask")
+    desk.add_argument("--calls-per-task", type=int, default=1, help="calls to the hosted model in flight per task")
     stream.add_argument("--arrivals", required=True, help="folder that the files arrive in")
     stream.add_argument("--files-per-batch", type=int, default=Arrivals.files_per_batch)
     stream.add_argument("--interval", help='time between batches, such as "1 minute"; by default, catch up and stop')

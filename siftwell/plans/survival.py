@@ -202,7 +202,8 @@ def run_study(
     """Run the whole study, replacing ``snapshot``, ``reports``, ``model`` and ``summary`` in ``folder``.
 
     It starts from the raw snapshot, not from cleaned rows, so that no fill value has seen a test
-    row. The saved model is the tuned forest, whichever classifier has the best F1.
+    row. The saved model is the tuned forest, whichever classifier has the best F1. Its out-of-bag
+    accuracy is that of a second forest with the same settings, whose samples are known.
     """
     spark = passengers.sparkSession
     # The study scans its input many times, so the CSV is parsed only once.

@@ -117,6 +117,16 @@ def test_a_forest_is_the_mean_of_its_trees_whatever_the_layout(passengers):
     assert_rows(predict(reshuffled, passengers), predict(pipeline, passengers).collect())
 
 
+def test_the_top_of_a_deep_grove_votes_like_a_shallow_grove(spark, passengers):
+    rows, depths = labelled(passengers), [1, 4, forests.UNLIMITED_DEPTH]
+    with training_set(SURVIVAL.examples(rows, SURVIVAL.fit_preprocessor(rows))) as examples:
+        groves = [ForestSettings(max_depth=depth).grove(0, 5, 9).fit(examples) for depth in depths]
+        voted = examples.withColumn("votes", forests.votes_by_depth(spark, groves[-1], depths))
+        for slot, grove in enumerate(groves):
+            gap = F.abs(F.col("votes")[slot] / 5 - F.col(grove.getPredictionCol()))
+            assert grove.transform(voted).agg(F.max(gap)).first()[0] < 1e-12
+
+
 def test_out_of_bag_scores_come_from_about_a_third_of_the_trees(spark, passengers):
     scored = with_sex(queries.oob_score(spark, sample_dir()), passengers).toPandas()
     assert len(scored) == labelled(passengers).count()
