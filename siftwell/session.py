@@ -20,6 +20,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # MLlib shuffles one object per tree node.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
     # The larger jobs have more stages than the default 100, and would compile each again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line behind every column takes longer than planning the query.
