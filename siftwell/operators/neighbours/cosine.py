@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from siftwell.operators.neighbours.matrices import nearest_by_cosine, to_matrix
+from siftwell.operators.neighbours.matrices import earlier_copies, nearest_by_cosine, to_matrix
 from siftwell.operators.neighbours.tiles import TILE_ROWS, search_cells, without_surplus_copies
 from siftwell.operators.ordering import top_n_per_group
 from siftwell.runtime import MAX_BROADCAST_BYTES, materialize
@@ -33,7 +33,8 @@ class CosineSearch:
         self._is_empty = len(head) == 0
         self._shared = None
         if 0 < len(head) <= capacity:
-            corpus = head["point_id"].combine_chunks(), to_matrix(head["vector"])
+            vectors = to_matrix(head["vector"])
+            corpus = head["point_id"].combine_chunks(), vectors, earlier_copies(vectors)
             self._shared = points.sparkSession.sparkContext.broadcast(corpus)
 
     def with_hits(self, queries: DataFrame, key: str, vector: Column, k: int) -> DataFrame:
@@ -56,7 +57,9 @@ class CosineSearch:
 
         @F.arrow_udf(self._hits_type)
         def search(vectors: pa.Array) -> pa.Array:
-            ids, corpus = shared.value
+            ids, corpus, copies_before = shared.value
+            # Ties go to the lower id, so a vector's later copies are in no top k.
+            ids, corpus = ids.filter(copies_before < k), corpus[copies_before < k]
             positions, distances = np.empty(0, dtype=np.int64), np.empty(0)
             if len(present := vectors.drop_null()):
                 positions, distances = nearest_by_cosine(to_matrix(present), corpus, k)

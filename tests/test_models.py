@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.draws import bootstrap_count, draw_fraction
 from siftwell.ml import forests, metrics
 from siftwell.ml.forests import ForestSettings, fit_forest
-from siftwell.ml.linear import coefficient_table, fit_logistic
+from siftwell.ml.linear import coefficient_table, fit_least_squares, fit_logistic
 from siftwell.ml.out_of_bag import score_out_of_bag
 from siftwell.ml.persistence import load_pipeline, save_pipeline
 from siftwell.ml.training import Task, predict, training_set
@@ -229,7 +229,7 @@ def test_tuning_puts_forests_together_from_groves_of_bounded_size(spark, monkeyp
     assert (max(grown), sum(grown)) == (2, 2 * 7 + 3)
 
 
-@pytest.mark.parametrize("learner", [fit_logistic, fit_forest])
+@pytest.mark.parametrize("learner", [fit_logistic, fit_least_squares, fit_forest])
 def test_learning_from_no_rows_is_refused(passengers, learner):
     with pytest.raises(ValueError, match="no rows to learn from"):
         SURVIVAL.fit(passengers.limit(0), learner)
