@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import all_of, named
-from siftwell.runtime import broadcast_copy, materialize
+from siftwell.runtime import fits_broadcast, materialize
 
 KEY_BUCKETS = 65_536
 
@@ -22,10 +22,14 @@ def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how:
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join with a narrow ``table``, computed once: broadcast if small, else salted."""
-    small = broadcast_copy(table)
-    if small is None:
-        return join_salted(rows, materialize(table), keys, how)
-    return join_groups(rows, small, keys, how)
+    return lookup_stored(rows, materialize(table), keys, how)
+
+
+def lookup_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup` in a table that is stored already, and so is cheap to read twice."""
+    if fits_broadcast(stored):
+        return join_groups(rows, F.broadcast(stored), keys, how)
+    return join_salted(rows, stored, keys, how)
 
 
 def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,8 +48,9 @@ def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     def bucketed(side: DataFrame) -> DataFrame:
         return side.withColumn("_bucket", bucket).join(salts, "_bucket")
 
-    # Copies of a row differ only in where they come from.
-    left = bucketed(rows).withColumn("_salt", F.spark_partition_id() % F.col("_salts"))
+    # A key's rows may all come from one partition, and copies of a row differ in nothing but their partition.
+    hashable = [named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    left = bucketed(rows).withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_salts"))
     right = bucketed(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     joined = join_groups(left, right.drop("_bucket", "_salts"), [*keys, "_salt"], how)
     return joined.drop("_bucket", "_salts", "_salt")

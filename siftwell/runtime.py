@@ -12,17 +12,21 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+from siftwell.functions.columns import named
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+# A join's hash table takes several times the room of the values in it.
+MAX_BROADCAST_JOIN_BYTES = 48 * 1024 * 1024
 
 _RUN_FOLDER = f"siftwell-{uuid.uuid4().hex}"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -39,9 +43,11 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="siftwell-"))
+    files, own_folder = hadoop_path(spark, f"file:{tempfile.mkdtemp(prefix='siftwell-')}")
+    files.deleteOnExit(own_folder)
+    context.setCheckpointDir(own_folder.toString())
     return context.getCheckpointDir()
 
 
@@ -120,21 +126,35 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def broadcast_copy(table: DataFrame) -> DataFrame | None:
-    """A narrow table computed and marked for broadcast, or None if it proves too large for that.
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in a row: a slot of eight bytes, and whatever that points to."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(8), lambda total, item: total + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        content = F.octet_length(F.to_json(value)) + 16 * F.size(value)
+    else:
+        content = F.lit(0)
+    return 8 + F.coalesce(content, F.lit(0))
 
-    Spark cannot tell an aggregate's size beforehand, and would shuffle the large side to find out.
-    """
-    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if len(head) > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is small enough for a broadcast join. It is measured on the executors."""
+    row_bytes = sum((_value_bytes(named(field.name), field.dataType) for field in stored.schema), F.lit(8))
+    rows, size = stored.agg(F.count("*"), F.sum(row_bytes)).collect()[0]
+    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_JOIN_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a narrow table ahead of a join without hot keys: for broadcast, or else stored."""
-    small = broadcast_copy(table)
-    return materialize(table) if small is None else small
+    """Store a narrow table ahead of a join without hot keys, and mark it for broadcast if it fits.
+
+    Spark cannot tell an aggregate's size beforehand, and would shuffle the large side to find out.
+    """
+    stored = materialize(table)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def map_concurrently(

@@ -21,6 +21,8 @@ _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 def sample_dir(scale: str = "sf0.01") -> str:
     """The folder of one size of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -40,6 +40,13 @@ def test_a_summary_is_broadcast_only_within_its_bound(spark, many_tasks, monkeyp
     assert ("BroadcastHashJoin" in physical_plan(joined), joined.count()) == (is_broadcast, 10)
 
 
+@pytest.mark.parametrize("value", ["text", "array(text)", "array(struct(text))", "map(1, text)"])
+def test_few_but_wide_rows_are_not_broadcast(spark, many_tasks, monkeypatch, value):
+    monkeypatch.setattr("siftwell.runtime.MAX_BROADCAST_JOIN_BYTES", 5_000)
+    wide = spark.range(10).withColumn("text", F.lit("x" * 1_000)).selectExpr("id", f"{value} AS value")
+    assert "BroadcastHashJoin" not in physical_plan(spark.range(100).join(broadcast_if_small(wide), "id"))
+
+
 def test_only_a_scan_with_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == cores
