@@ -101,7 +101,9 @@ class MergeTables:
                 usable.add(token)
         self.endings[""] = ()
         for beginning in sorted({token[:end] for token in number for end in range(1, len(token) + 1)}, key=len):
-            shorter = next(beginning[start:] for start in range(1, len(beginning) + 1) if beginning[start:] in self.endings)
+            shorter = beginning[1:]
+            while shorter not in self.endings:
+                shorter = shorter[1:]
             itself = ((number[beginning], len(beginning)),) if number.get(beginning) in usable else ()
             self.endings[beginning] = itself + self.endings[shorter]
 

@@ -27,7 +27,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     ends = edges.select(F.posexplode(F.array("high", "low")).alias("side", "node"))
-    return ends.groupBy("node").agg((F.sum(1 - F.col("side")) + F.max("side")).alias("roles")).where("roles > 1").isEmpty()
+    roles = ends.groupBy("node").agg((F.sum(1 - F.col("side")) + F.max("side")).alias("roles"))
+    return roles.where("roles > 1").isEmpty()
 
 
 def component_roots(links: DataFrame) -> DataFrame:

@@ -149,9 +149,9 @@ class RecurringLines:
 
 
 def drop_recurring_lines(
-    documents: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False
+    documents: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False, counts: bool = True
 ) -> DataFrame:
-    """Every row with those lines gone from ``text``, ``n_lines`` as it had, and ``n_dropped``.
+    """Every row with those lines gone from ``text``, and with ``counts`` its former ``n_lines`` and ``n_dropped``.
 
     Lines end at ``\\n``. With ``keep_first``, the first document that has a template keeps it, as
     do its exact copies, so nothing vanishes from the corpus altogether. Blank lines always stay. A
@@ -171,9 +171,8 @@ def drop_recurring_lines(
         lambda _, line, dropped: F.when(dropped.isNull(), line),
     )
     kept = F.array_join(F.map_values(marked), "\n")
-    results = {
-        "text": F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept),
-        "n_lines": F.zeroifnull(F.array_size(F.split("text", "\n"))).cast("long"),
-        "n_dropped": F.zeroifnull(F.array_size("dropped")).cast("long"),
-    }
+    results = {"text": F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept)}
+    if counts:
+        results["n_lines"] = F.zeroifnull(F.array_size(F.split("text", "\n"))).cast("long")
+        results["n_dropped"] = F.zeroifnull(F.array_size("dropped")).cast("long")
     return apply_findings(documents, findings, results)

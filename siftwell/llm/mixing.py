@@ -172,7 +172,8 @@ class Mixer:
                         chance = np.random.default_rng([seed, shard])
                         counts = chance.multinomial(math.ceil(total / n_shards), counts / total)
                     drawn = np.flatnonzero(counts)
-                    yield pa.record_batch({"shard": np.full(len(drawn), shard), "source_no": drawn, "drawn": counts[drawn]})
+                    columns = {"shard": np.full(len(drawn), shard), "source_no": drawn, "drawn": counts[drawn]}
+                    yield pa.record_batch(columns)
 
         counts = sources.sparkSession.range(n_shards + 1).mapInArrow(draw, "shard long, source_no long, drawn long")
         before = F.sum("drawn").over(Window.partitionBy("source_no").orderBy("shard")) - F.col("drawn")
@@ -195,5 +196,5 @@ class Mixer:
         # A source's short block comes last in every epoch, so the words taken before a visit are known.
         block = F.when(index < full_blocks, permuted(index, F.col("full_blocks"), F.col("key"))).otherwise(index)
         words_left = F.least(size, F.col("words") - epoch * size) - index * self.block_words
-        length = F.least(words_left, F.lit(self.block_words))
-        return seated.select("shard", "slot", "source_no", "source", "epoch", block.alias("block"), length.alias("length"))
+        length = F.least(words_left, F.lit(self.block_words)).alias("length")
+        return seated.select("shard", "slot", "source_no", "source", "epoch", block.alias("block"), length)

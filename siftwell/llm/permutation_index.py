@@ -80,7 +80,7 @@ def _search_shard(shard: pa.Table, queries: pa.Table, pivots: np.ndarray, prefix
 
     hits = []
     for query_id, vector, own in zip(queries["vec_id"].to_numpy(), asked, _nearest_pivots(asked, pivots, prefix)):
-        # A pivot that an order lacks stands at place `prefix`, so each shared one saves twice what its later place does.
+        # A pivot that an order lacks counts as being at place `prefix`, so only shared ones lower the distance.
         later = np.maximum(np.concatenate([places[pivot] for pivot in own]), np.repeat(own_places, file_sizes[own]))
         saved = np.bincount(np.concatenate([members[pivot] for pivot in own]), prefix - later, len(ids))
         footrule = prefix * (prefix + 1) - 2 * saved.astype(np.int64)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from siftwell.llm.bpe import BytePairCodec
 from siftwell.llm.chat_template import format_conversations, masked_texts, parse_turns
 from siftwell.llm.compression import QualityRules
-from siftwell.llm.jaccard import JaccardJoin
+from siftwell.llm.jaccard import similarity_classes
 from siftwell.llm.line_templates import drop_recurring_lines
 from siftwell.llm.mixing import Mix, Mixer, measure_documents, source_sizes
 from siftwell.llm.permutation_index import nearest_neighbours
@@ -101,7 +101,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, and how many documents it is similar to."""
-    return JaccardJoin().classes(read_corpus_table(spark, data_dir)).select("doc_id", "class_id", "n_links")
+    return similarity_classes(read_corpus_table(spark, data_dir)).select("doc_id", "class_id", "n_links")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,9 +51,8 @@ def _first_jumps(messages: DataFrame) -> DataFrame:
 
 def _doubled(jumps: DataFrame) -> DataFrame:
     """Each path that has not reached a root, continued by the path above it."""
-    further = jumps.select(
-        "conv_id", F.col("message_id").alias("above"), *(F.col(name).alias(f"next_{name}") for name in ("above", *_SUMS))
-    )
+    renamed = [F.col(name).alias(f"next_{name}") for name in ("above", *_SUMS)]
+    further = jumps.select("conv_id", F.col("message_id").alias("above"), *renamed)
     continued = lookup_stored(jumps.where("above IS NOT NULL"), further, ["conv_id", "above"]).select(
         *_MESSAGE,
         F.col("next_above").alias("above"),

@@ -86,6 +86,8 @@ class TokenWriter:
         spark, texts = documents.sparkSession, documents.select(F.col("doc_id").cast("long"), "text")
         files, location = hadoop_path(spark, folder)
         folder = files.makeQualified(location).toString()
+        if files.exists(hadoop_path(spark, f"{folder}/{MANIFEST}")[1]):
+            raise FileExistsError(f"{folder} holds finished token files")
         tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shards = max(math.ceil(text_bytes / self.file_text_bytes), spark.sparkContext.defaultParallelism)
@@ -97,7 +99,9 @@ class TokenWriter:
         written.withColumn("start", start).write.parquet(f"{folder}/{MANIFEST}")
         return read_manifest(spark, folder)
 
-    def _write_shard(self, batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json: str) -> Iterator[pa.RecordBatch]:
+    def _write_shard(
+        self, batches: Iterator[pa.RecordBatch], folder: str, tokenizer_json: str
+    ) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
             return
