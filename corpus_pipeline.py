@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.functions.columns import named
 from siftwell.llm.bpe import BytePairCodec
-from siftwell.llm.jaccard import JaccardJoin
+from siftwell.llm.jaccard import drop_near_duplicates
 from siftwell.llm.line_templates import drop_recurring_lines
 from siftwell.llm.queries import read_corpus_table, standard_mix, toxicity_model
 from siftwell.llm.toxicity import drop_toxic
@@ -33,12 +32,12 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Every row stays, even if its text is null or becomes empty.
     """
-    return _recounted(drop_recurring_lines(docs, keep_first=True).select(*map(named, docs.columns)))
+    return _recounted(drop_recurring_lines(docs, keep_first=True, counts=False))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates. Texts without words are one class."""
-    return JaccardJoin().drop_near_duplicates(docs)
+    return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
