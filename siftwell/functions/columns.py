@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -16,6 +17,18 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A large array or map as one literal. ``lit`` would make an expression of every entry."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    """Refuse a table that lacks any of the columns, and name them."""
+    present = {name.lower() for name in rows.columns}
+    if lacking := [name for name in names if name.lower() not in present]:
+        raise ValueError(f"The table lacks the column(s) {', '.join(lacking)}")
+
+
 def nan_to_null(number: Column) -> Column:
     """Null in place of NaN, which Spark would otherwise rank above every number."""
     return F.nanvl(number, F.lit(None))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siftwell.operators.joins import lookup_stored
 from siftwell.runtime import materialize
 
 _RUN_COLUMNS = "node string, head string, position long, exit string"
@@ -31,8 +32,8 @@ def walk_chains(links: DataFrame, roots: DataFrame) -> DataFrame:
     """
     roots = roots.select("root").distinct()
     runs = materialize(_fuse_runs(links, roots))
-    visits = _visit_runs(runs, roots)
-    return visits.join(runs, "head").select("root", (F.col("before") + F.col("position")).alias("step"), "node")
+    visits = lookup_stored(_visit_runs(runs, roots), runs.drop("exit"), ["head"])
+    return visits.select("root", (F.col("before") + F.col("position")).alias("step"), "node")
 
 
 def _fuse_runs(links: DataFrame, roots: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def _visit_runs(runs: DataFrame, roots: DataFrame) -> DataFrame:
     visits = roots.select("root", F.col("root").alias("head"), start.alias("hops"), start.alias("before"))
     stride = 1
     while True:
-        further = visits.join(jumps, "head").select(
+        further = lookup_stored(visits, jumps, ["head"]).select(
             "root", "to", F.col("hops") + stride, F.col("before") + F.col("nodes")
         )
         # Keeping the first visit to each run is what ends a cycle.
@@ -78,5 +79,5 @@ def _visit_runs(runs: DataFrame, roots: DataFrame) -> DataFrame:
         if visits.where(F.col("hops") == stride - 1).isEmpty():
             return visits
         onward = jumps.toDF("to", "beyond", "more_nodes")
-        doubled = jumps.join(onward, "to").select("head", "beyond", F.col("nodes") + F.col("more_nodes"))
+        doubled = lookup_stored(jumps, onward, ["to"]).select("head", "beyond", F.col("nodes") + F.col("more_nodes"))
         jumps = materialize(doubled.toDF("head", "to", "nodes"))

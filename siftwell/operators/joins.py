@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import all_of, named
@@ -33,7 +33,21 @@ def lookup_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how:
 
 
 def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join that spreads a key over as many tasks as its share of ``rows`` deserves.
+    """An inner or left join that spreads a key over as many tasks as its share of ``rows`` deserves."""
+    return join_groups(*_salted(rows, table, keys, "_salt"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_many(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side: broadcast if ``stored`` fits, else salted both ways."""
+    if fits_broadcast(stored):
+        return join_groups(rows, F.broadcast(stored), keys)
+    rows, stored = _salted(rows, stored, keys, "_salt")
+    stored, rows = _salted(stored, rows, [*keys, "_salt"], "_other_salt")
+    return join_groups(rows, stored, [*keys, "_salt", "_other_salt"]).drop("_salt", "_other_salt")
+
+
+def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str) -> tuple[DataFrame, DataFrame]:
+    """Give each of ``rows`` one ``salt``, and each row of ``table`` all that its key has.
 
     A first scan counts the rows in a fixed number of buckets of keys. Only the rows of ``table``
     in crowded buckets are copied, once per task.
@@ -43,14 +57,12 @@ def join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     bucket = F.pmod(F.xxhash64(*(named(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(KEY_BUCKETS))
     sizes = rows.groupBy(bucket.alias("_bucket")).count()
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    salts = F.broadcast(materialize(sizes.select("_bucket", F.ceil(share * tasks).alias("_salts"))))
+    salts = F.broadcast(materialize(sizes.select("_bucket", F.ceil(share * tasks).alias("_salts")).coalesce(1)))
 
-    def bucketed(side: DataFrame) -> DataFrame:
-        return side.withColumn("_bucket", bucket).join(salts, "_bucket")
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        return side.withColumn("_bucket", bucket).join(salts, "_bucket").withColumn(salt, value).drop(*salts.columns)
 
     # A key's rows may all come from one partition, and copies of a row differ in nothing but their partition.
     hashable = [named(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    left = bucketed(rows).withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_salts"))
-    right = bucketed(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    joined = join_groups(left, right.drop("_bucket", "_salts"), [*keys, "_salt"], how)
-    return joined.drop("_bucket", "_salts", "_salt")
+    own = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), "_salts")
+    return with_salt(rows, own), with_salt(table, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))

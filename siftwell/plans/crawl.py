@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from siftwell.functions.html import Field, RecordRule, extract_records
 from siftwell.functions.text import body_charset, decode_body
 from siftwell.operators.chains import walk_chains
-from siftwell.operators.joins import lookup
+from siftwell.operators.joins import join_many, lookup, lookup_stored
 from siftwell.operators.missing import has_values
 from siftwell.operators.ordering import latest_per_key
 from siftwell.runtime import materialize, spread
@@ -128,11 +128,12 @@ class Crawl:
 
     def visited_pages(self) -> DataFrame:
         """``(start_url, link_pos, page_no, url)`` for each page of each link's chain."""
-        return lookup(self.chains, self.links, ["target_url"]).select("start_url", "link_pos", "page_no", "url")
+        return join_many(self.links, self.chains, ["target_url"]).select("start_url", "link_pos", "page_no", "url")
 
     def records(self) -> DataFrame:
         """The raw records under each link, named after it and keyed by :data:`CRAWL_ORDER`."""
-        listings = lookup(self.chains, self.links, ["target_url"]).join(self.pages.select("url", "cards"), "url")
+        visited = join_many(self.links, self.chains, ["target_url"])
+        listings = lookup_stored(visited, self.pages.select("url", "cards"), ["url"])
         cards = unnest(listings, "cards", "card_pos", "start_url", "link_pos", "page_no", "category")
         return cards.select(*CRAWL_ORDER, "category", *CARD_FIELDS)
 
@@ -143,7 +144,7 @@ class Crawl:
         ``not_stored`` or ``failed``.
         """
         walked = (
-            self.chains.join(self.pages.select("url", "next_url", F.size("cards").alias("cards")), "url")
+            lookup_stored(self.chains, self.pages.select("url", "next_url", F.size("cards").alias("cards")), ["url"])
             .groupBy("target_url")
             .agg(
                 F.count("*").alias("pages"),
@@ -153,9 +154,8 @@ class Crawl:
         )
         stop_url = F.when(F.col("pages").isNull(), F.col("target_url")).otherwise(F.col("next_url"))
         ends = lookup(self.links, walked, ["target_url"], "left").withColumn("stop_url", stop_url)
-        # Complete chains look up their own first page, so that they do not all meet under null.
-        stops = self.pages.select("url", "error")
-        ends = ends.join(stops, F.coalesce("stop_url", "target_url") == F.col("url"), "left")
+        stops = self.pages.select(F.col("url").alias("stop_url"), "url", "error")
+        ends = lookup_stored(ends, stops, ["stop_url"], "left")
         ending = (
             F.when(F.col("stop_url").isNull(), "last_page")
             .when(F.col("url").isNull(), "not_stored")

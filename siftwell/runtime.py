@@ -143,6 +143,10 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table is small enough for a broadcast join. It is measured on the executors."""
+    # Spark broadcasts files under its own threshold whatever it is told, so those need no job.
+    planned_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if planned_bytes <= stored.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return True
     row_bytes = sum((_value_bytes(named(field.name), field.dataType) for field in stored.schema), F.lit(8))
     rows, size = stored.agg(F.count("*"), F.sum(row_bytes)).collect()[0]
     return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_JOIN_BYTES
