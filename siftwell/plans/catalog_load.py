@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import all_of
 from siftwell.operators.constraints import TableRules, enforce
 from siftwell.operators.dimensions import build_dimension, replace_with_key
 from siftwell.operators.ordering import Order, with_position
-from siftwell.runtime import map_concurrently
+from siftwell.runtime import hadoop_path, map_concurrently
 from siftwell.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,8 @@ BOOK_VALUES = ("title", "price_gbp", "price_inr", "rating", "in_stock")
 BOOK_COLUMNS = ("book_id", *BOOK_VALUES, "category_id")
 CATEGORY_COLUMNS = ("category_id", "category_name")
 
+_PUBLISHED = "_PUBLISHED"
+
 CATALOG_RULES = {
     "categories": TableRules(not_null=CATEGORY_COLUMNS, unique=CATEGORY_COLUMNS),
     "books": TableRules(
@@ -45,6 +47,9 @@ def load_catalog(cleaned: DataFrame, order: Order, folder: str) -> StoredCatalog
 
     Books are numbered in ``order`` and categories by name, so a rerun gives the same keys. Records
     that lack a required field go to the quarantine. Nothing is written unless all rules hold.
+
+    Each load gets a folder of its own, which is marked as published last. So wherever a load stops,
+    :func:`read_catalog` finds tables that belong together. Older loads are left to a retention rule.
     """
     complete = all_of(map(F.isnotnull, REQUIRED_FIELDS))
     lacking = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in REQUIRED_FIELDS)))
@@ -58,11 +63,34 @@ def load_catalog(cleaned: DataFrame, order: Order, folder: str) -> StoredCatalog
     }
     enforce(tables, CATALOG_RULES)
 
+    spark = cleaned.sparkSession
+    load = _load_folder(folder, max(_load_numbers(spark, folder), default=0) + 1)
+
     def store(name: str) -> tuple[DataFrame, int]:
-        table = write_table(tables[name], f"{folder}/{name}")
+        table = write_table(tables[name], f"{load}/{name}")
         return table, table.count()
 
-    stored, counts = zip(*map_concurrently(cleaned.sparkSession, store, tables))
+    stored, counts = zip(*map_concurrently(spark, store, tables))
+    files, marker = hadoop_path(spark, f"{load}/{_PUBLISHED}")
+    files.createNewFile(marker)
     written = dict(zip(tables, counts))
-    log.info("Rows written under %s: %s", folder, written)
+    log.info("Rows written under %s: %s", load, written)
     return StoredCatalog(*stored, written)
+
+
+def read_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The ``books`` and ``categories`` of the last load under ``folder`` that was completed."""
+    published = _load_numbers(spark, folder, f"/{_PUBLISHED}")
+    if not published:
+        raise FileNotFoundError(f"No catalog has been loaded under {folder}")
+    return {name: spark.read.parquet(f"{_load_folder(folder, max(published))}/{name}") for name in CATALOG_RULES}
+
+
+def _load_folder(folder: str, number: int | str) -> str:
+    return f"{folder}/load-{number}"
+
+
+def _load_numbers(spark: SparkSession, folder: str, holding: str = "") -> list[int]:
+    files, pattern = hadoop_path(spark, _load_folder(folder, "[0-9]*") + holding)
+    paths = (status.getPath().toString().removesuffix(holding) for status in files.globStatus(pattern) or [])
+    return [int(path.rpartition("-")[2]) for path in paths]

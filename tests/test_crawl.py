@@ -9,6 +9,7 @@ from siftwell.functions.html import Field, RecordRule, extract_records
 from siftwell.operators.chains import walk_chains
 from siftwell.plans.catalog_cleaning import Cleaning
 from siftwell.plans.catalog_etl import run_catalog_etl
+from siftwell.plans.catalog_load import read_catalog
 from siftwell.plans.crawl import Crawl, category_links, decode_responses, product_cards
 from siftwell.queries import crawl as queries
 from siftwell.sources.tables import SCHEMAS, read_table
@@ -277,9 +278,37 @@ def test_whole_job_replaces_an_earlier_run_and_leaves_an_audit(spark, tmp_path):
     run = run_catalog_etl(shop, str(tmp_path), categories_per_shop=2)
 
     titles = ["A1", "A1", "A2", "B1", "B3"]
-    assert_rows(spark.read.parquet(str(tmp_path / "tables/books")).select("book_id", "title"), enumerate(titles, 1))
+    assert_rows(read_catalog(spark, str(tmp_path / "tables"))["books"].select("book_id", "title"), enumerate(titles, 1))
     assert run.catalog.written == {"categories": 2, "books": 5, "quarantine": 0}
     assert run.reports.cross_check.first().matches
     assert_rows(run.audit["failed_pages"].select("fetch_id", "error"), [(9, "http_error"), (15, "no_response")])
     assert_rows(run.audit["records_per_category"], [(False, "Shelfa", 3), (False, "Shelfb", 2), (True, None, 5)])
     assert run.audit["cleaning"].where("field_name = 'price'").first().fill_value == median(map(len, titles))
+
+
+def test_attributes_are_decoded_by_the_html_rule(spark):
+    pages = [
+        response(1, "", menu("c?page=1&amp;sort=up"), is_start=True),
+        response(2, "c?page=1&sort=up", listing("Sense&notions", next_page="c?page=2&currency=gbp")),
+        response(3, "c?page=2&currency=gbp", listing("&pound;5 &amp &#65;", next_page="c?page=3&section=2&copy=1")),
+        response(4, "c?page=3&section=2&copy=1", listing("&notit; &notin; &copy")),
+    ]
+    crawl = Crawl.retrace(spark.createDataFrame(pages, SCHEMAS["catalog_pages"]))
+    assert_rows(crawl.records().select("page_no", "title"), [(1, "Sense&notions"), (2, "£5 & A"), (3, "&notit; ∉ ©")])
+    assert_rows(crawl.report().select("pages", "records", "ending"), [(3, 3, "last_page")])
+
+
+def test_a_page_that_a_third_of_all_links_lead_to_is_spread_over_tasks(spark, no_broadcasts, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 12)
+    numbers = spark.range(0, 9_000, numPartitions=2)
+    card = "named_struct('title', '', 'price', '', 'star_rating', '', 'availability', '')"
+    target = "string(if(id % 3 = 0, 0, id)) AS target_url"
+    crawl = Crawl(
+        pages=numbers.selectExpr("string(id) AS url", f"array({card}) AS cards"),
+        links=numbers.selectExpr("string(id) AS start_url", "1 AS link_pos", "'c' AS category", target),
+        chains=numbers.selectExpr("string(id) AS target_url", "1 AS page_no", "string(id) AS url"),
+    )
+    for rows in (crawl.visited_pages(), crawl.records()):
+        per_task = rows.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
+        assert per_task.sum() == 9_000 and per_task.max() < 1_800
