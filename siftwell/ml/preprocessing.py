@@ -9,21 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import NamedTuple
+from zlib import crc32
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftwell.functions.columns import named, nan_to_null
+from siftwell.functions.columns import constant, named, nan_to_null, require_columns
 from siftwell.operators.distributions import scaling
 from siftwell.operators.missing import fill_missing, medians
 from siftwell.operators.reshape import known_values
 from siftwell.runtime import literal_table, run_concurrently
 
-MAX_LEVELS = 1_000
+# Longer feature vectors are nearly all zeros, and are kept sparse.
+MAX_DENSE_FEATURES = 64
 
 
 class NumericFeature(NamedTuple):
@@ -47,10 +50,20 @@ class CategoricalFeature(NamedTuple):
     fill: str
     flagged: list[str]
 
-    def flags(self) -> list[Column]:
-        """The feature's 0/1 values for a raw row. The first level and unseen ones set none."""
+    def position(self) -> Column:
+        """Which flag a raw row sets, from 0. The first level and unseen ones set none, and get one past the last."""
+        # Spark searches a map entry by entry, so the levels are first dealt into small maps by a hash.
+        buckets: list[dict[str, int]] = [{} for _ in range(len(self.flagged) // 4 + 1)]
+        for position, level in enumerate(self.flagged):
+            buckets[crc32(level.encode()) % len(buckets)][level] = position
         filled = F.coalesce(named(self.column).cast("string"), F.lit(self.fill))
-        return [(filled == level).cast("int") for level in self.flagged]
+        bucket = constant(buckets, "array<map<string,int>>")[F.crc32(filled) % len(buckets)]
+        return F.coalesce(F.try_element_at(bucket, filled), F.lit(len(self.flagged)))
+
+    def flags(self) -> Column:
+        """The feature's 0/1 values for a raw row, as an array."""
+        zeros = F.array_repeat(F.lit(0), len(self.flagged))
+        return F.slice(F.array_insert(zeros, self.position() + 1, 1), 1, len(self.flagged))
 
 
 def learn_numeric(rows: DataFrame, columns: Sequence[str]) -> list[NumericFeature]:
@@ -61,13 +74,9 @@ def learn_numeric(rows: DataFrame, columns: Sequence[str]) -> list[NumericFeatur
     return [NumericFeature(name, fill, *scales[name]) for name, fill in fills.items()]
 
 
-def learn_categorical(
-    rows: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS
-) -> list[CategoricalFeature]:
-    """A feature for each of ``columns`` that has any value. Too many levels in all are an error."""
-    counted = known_values(rows, columns, "string").groupBy("column_name", "value").count().take(max_levels + 1)
-    if len(counted) > max_levels:
-        raise ValueError(f"{list(columns)} have more than {max_levels} levels, too many for one flag each")
+def learn_categorical(rows: DataFrame, columns: Sequence[str]) -> list[CategoricalFeature]:
+    """A feature for each of ``columns`` that has any value."""
+    counted = known_values(rows, columns, "string").groupBy("column_name", "value").count().collect()
     features = []
     for name in columns:
         if counts := {level: n for column, level, n in sorted(counted) if column == name}:
@@ -80,20 +89,19 @@ class Preprocessor(Estimator, DefaultParamsReadable, DefaultParamsWritable):
 
     numericCols = Param(Params._dummy(), "numericCols", "columns to fill and z-score", TypeConverters.toListString)
     categoricalCols = Param(Params._dummy(), "categoricalCols", "columns to fill and flag", TypeConverters.toListString)
-    maxLevels = Param(Params._dummy(), "maxLevels", "most levels of all columns together", TypeConverters.toInt)
 
-    def __init__(self, numeric: Sequence[str] = (), categorical: Sequence[str] = (), max_levels: int = MAX_LEVELS):
+    def __init__(self, numeric: Sequence[str] = (), categorical: Sequence[str] = ()):
         super().__init__()
-        self._set(numericCols=list(numeric), categoricalCols=list(categorical), maxLevels=max_levels)
+        self._set(numericCols=list(numeric), categoricalCols=list(categorical))
 
     def _fit(self, dataset: DataFrame) -> PreprocessorModel:
-        numeric, categorical, max_levels = map(self.getOrDefault, ("numericCols", "categoricalCols", "maxLevels"))
+        numeric, categorical = map(self.getOrDefault, ("numericCols", "categoricalCols"))
         features = run_concurrently(
             dataset.sparkSession,
             lambda: learn_numeric(dataset, numeric),
-            lambda: learn_categorical(dataset, categorical, max_levels),
+            lambda: learn_categorical(dataset, categorical),
         )
-        return PreprocessorModel(*features)
+        return PreprocessorModel(*features, [*numeric, *categorical])
 
 
 class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -101,10 +109,16 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     numericFeatures = Param(Params._dummy(), "numericFeatures", "what was learned of each numeric column")
     categoricalFeatures = Param(Params._dummy(), "categoricalFeatures", "what was learned of each text column")
-
-    def __init__(self, numeric: Sequence[NumericFeature] = (), categorical: Sequence[CategoricalFeature] = ()):
+    inputCols = Param(Params._dummy(), "inputCols", "the raw columns that a table must have")
+
+    def __init__(
+        self,
+        numeric: Sequence[NumericFeature] = (),
+        categorical: Sequence[CategoricalFeature] = (),
+        inputs: Sequence[str] = (),
+    ):
         super().__init__()
-        self._set(numericFeatures=list(numeric), categoricalFeatures=list(categorical))
+        self._set(numericFeatures=list(numeric), categoricalFeatures=list(categorical), inputCols=list(inputs))
 
     def numeric(self) -> list[NumericFeature]:
         """The numeric features, in vector order."""
@@ -133,13 +147,13 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def flags(self, column: str) -> Column:
         """One categorical column's flags, as an array."""
-        flags = [flag for feature in self.categorical() if feature.column == column for flag in feature.flags()]
-        return F.array(*flags).cast("array<int>")
+        learned = (feature.flags() for feature in self.categorical() if feature.column == column)
+        return next(learned, F.array().cast("array<int>"))
 
     def feature_array(self) -> Column:
         """All features as an array of doubles."""
-        flags = [flag for feature in self.categorical() for flag in feature.flags()]
-        return F.array(*(feature.z_score() for feature in self.numeric()), *flags).cast("array<double>")
+        z_scores = F.array(*(feature.z_score() for feature in self.numeric())).cast("array<double>")
+        return F.concat(z_scores, *(feature.flags() for feature in self.categorical()))
 
     def _positions(self) -> list[tuple]:
         return [(*feature, None) for feature in self.numeric()] + [
@@ -149,7 +163,21 @@ class PreprocessorModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         ]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        require_columns(dataset, self.getOrDefault("inputCols"))
         slots = [{"idx": position, "name": name} for position, name in enumerate(self.feature_names())]
         metadata = {"ml_attr": {"attrs": {"numeric": slots}, "num_attrs": len(slots)}} if slots else {}
-        vector = array_to_vector(self.feature_array()).alias("features", metadata=metadata)
-        return dataset.drop("features").select("*", vector)
+        rows = dataset.drop("features")
+        if len(slots) > MAX_DENSE_FEATURES:
+            return self._with_sparse_features(rows).withMetadata("features", metadata)
+        return rows.select("*", array_to_vector(self.feature_array()).alias("features", metadata=metadata))
+
+    def _with_sparse_features(self, rows: DataFrame) -> DataFrame:
+        parts = {f"_z_score_{number}": feature.z_score() for number, feature in enumerate(self.numeric())}
+        rows, names = rows.withColumns(parts), list(parts)
+        for feature in (feature for feature in self.categorical() if feature.flagged):
+            names.append(f"_flags_{len(names)}")
+            # Told the number of positions, the encoder reads no rows. It drops the last one.
+            positions = {"ml_attr": {"type": "nominal", "num_vals": len(feature.flagged) + 1}}
+            rows = rows.select("*", feature.position().alias("_position", metadata=positions))
+            rows = OneHotEncoder(inputCol="_position", outputCol=names[-1]).fit(rows).transform(rows).drop("_position")
+        return VectorAssembler(inputCols=names, outputCol="features").transform(rows).drop(*names)

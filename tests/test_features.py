@@ -77,9 +77,15 @@ def test_features_come_from_training_rows_alone(spark):
     assert tuple(unseen.select(preprocessor.z_score("empty"), preprocessor.flags("nothing")).first()) == (None, [])
 
 
-def test_a_column_of_ids_is_refused_as_categorical(spark):
-    with pytest.raises(ValueError, match="more than 10 levels"):
-        Preprocessor([], ["id"], max_levels=10).fit(spark.range(11))
+def test_thousands_of_levels_get_a_flag_each_in_a_sparse_vector(spark):
+    rows = spark.range(5_001).select("id", F.format_string("é%04d", "id").alias("port"), F.lit("x").alias("sole"))
+    fitted = Preprocessor(["id"], ["sole", "port"]).fit(rows.where("id < 5000"))
+    assert fitted.feature_names() == ["id", *(f"port_é{number:04d}" for number in range(1, 5_000))]
+    for row in fitted.transform(rows).collect():
+        flagged = [row.id] if 0 < row.id < 5_000 else []
+        assert (len(row.features), list(row.features.indices)) == (5_000, [0, *flagged])
+    flags = rows.where("id IN (0, 7, 5000)").orderBy("id").select(fitted.flags("port")).collect()
+    assert [row[0] for row in flags] == [[0] * 4_999, [0] * 6 + [1] + [0] * 4_992, [0] * 4_999]
 
 
 def minority_distances(spark, data_dir):
