@@ -55,9 +55,10 @@ def survival_rules(tree: PipelineModel, rows: DataFrame) -> DataFrame:
     return tree_rules(tree, rows, SURVIVAL.label).withColumnsRenamed({"negatives": "n_died", "positives": "n_survived"})
 
 
-def out_of_bag(rows: DataFrame, settings: ForestSettings) -> OutOfBag:
-    """The out-of-bag scores of a survival forest grown on ``rows``."""
-    return score_out_of_bag(SURVIVAL.examples(rows, SURVIVAL.fit_preprocessor(rows)), settings)
+def out_of_bag(rows: DataFrame, pipeline: PipelineModel) -> OutOfBag:
+    """The out-of-bag scores of a pipeline whose bagged forest was fitted on ``rows``."""
+    preprocessor, forest = pipeline.stages
+    return score_out_of_bag(forest, SURVIVAL.examples(rows, preprocessor))
 
 
 def accuracy_on(rows: DataFrame, classifier: Transformer) -> float | None:
@@ -202,8 +203,8 @@ def run_study(
     """Run the whole study, replacing ``snapshot``, ``reports``, ``model`` and ``summary`` in ``folder``.
 
     It starts from the raw snapshot, not from cleaned rows, so that no fill value has seen a test
-    row. The saved model is the tuned forest, whichever classifier has the best F1. Its out-of-bag
-    accuracy is that of a second forest with the same settings, whose samples are known.
+    row. The saved model is the tuned forest, whichever classifier has the best F1, and the
+    out-of-bag and test accuracies are those of that very forest.
     """
     spark = passengers.sparkSession
     # The study scans its input many times, so the CSV is parsed only once.
@@ -218,7 +219,7 @@ def run_study(
     (classifiers, rebalancing), bagged, reloaded, fares = run_concurrently(
         spark,
         compare,
-        lambda: out_of_bag(experiment.train, tuning.best),
+        lambda: out_of_bag(experiment.train, tuning.pipeline),
         lambda: save_and_verify(tuning.pipeline, f"{folder}/model", experiment.test),
         lambda: run_fare_regression(raw, f"{folder}/reports"),
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from siftwell.ml import imbalance
 from siftwell.ml.forests import ForestSettings, fit_forest
 from siftwell.ml.linear import coefficient_table, fit_logistic
-from siftwell.ml.persistence import save_and_verify
+from siftwell.ml.out_of_bag import fit_bagged_forest
+from siftwell.ml.persistence import save_and_verify, save_pipeline, score_with_artifact
 from siftwell.ml.splits import assign_folds, split_rows, train_and_test
 from siftwell.ml.training import predict
 from siftwell.ml.trees import fit_tree
@@ -20,7 +21,7 @@ from siftwell.operators.neighbours.euclidean import nearest_neighbours
 from siftwell.operators.summaries import label_shares
 from siftwell.plans import survival
 from siftwell.plans.survival import SURVIVAL
-from siftwell.runtime import scratch_path, spread
+from siftwell.runtime import literal_table, map_concurrently, scratch_path, spread
 from siftwell.sources.tables import read_table
 
 SHALLOW_FOREST = ForestSettings(max_depth=4)
@@ -120,7 +121,8 @@ def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oob_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled passenger scored by the trees that never sampled them, and the accuracy of that."""
-    bagged = survival.out_of_bag(_labelled(spark, data_dir), SHALLOW_FOREST)
+    labelled = _labelled(spark, data_dir)
+    bagged = survival.out_of_bag(labelled, SURVIVAL.fit(labelled, partial(fit_bagged_forest, settings=SHALLOW_FOREST)))
     return bagged.scores.select(
         F.col("key").alias("row_id"),
         F.col("label").alias("survived"),
@@ -167,6 +169,29 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("row_id", "probability", "predicted", "reloaded_probability", "reloaded_predicted", "matches")
 
 
+def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passenger scored from the stored artifacts of a forest and of a logistic model.
+
+    Both are saved first. Without both classes there is nothing to save, and so no row.
+    """
+    labelled, folder = _labelled(spark, data_dir), scratch_path(spark, "models")
+    learners = {"forest": partial(fit_forest, settings=SHALLOW_FOREST), "logistic": fit_logistic}
+    columns = "".join(f", {name}_probability double, {name}_predicted long" for name in learners)
+    no_scores = literal_table(spark, [], f"row_id long{columns}")
+    if labelled.select("survived").distinct().count() < 2:
+        return no_scores
+
+    def save(name: str) -> None:
+        save_pipeline(SURVIVAL.fit(labelled, learners[name]), f"{folder}/{name}")
+
+    map_concurrently(spark, save, learners)
+    rows = _passengers(spark, data_dir).drop("survived", "alive")
+    for name in learners:
+        renamed = {score: f"{name}_{score}" for score in ("probability", "predicted")}
+        rows = score_with_artifact(f"{folder}/{name}", rows).withColumnsRenamed(renamed)
+    return rows.select(no_scores.columns)
+
+
 def survival_modeling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole survival study, and return the scores of all its stages."""
     return survival.run_study(_passengers(spark, data_dir), scratch_path(spark, "study")).summary

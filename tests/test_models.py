@@ -1,4 +1,5 @@
 from functools import partial
+from itertools import product
 from statistics import fmean
 
 import numpy as np
@@ -11,16 +12,17 @@ from siftwell.functions.draws import bootstrap_count, draw_fraction
 from siftwell.ml import forests, metrics
 from siftwell.ml.forests import ForestSettings, fit_forest
 from siftwell.ml.linear import coefficient_table, fit_least_squares, fit_logistic
-from siftwell.ml.out_of_bag import score_out_of_bag
-from siftwell.ml.persistence import load_pipeline, save_pipeline
+from siftwell.ml.out_of_bag import fit_bagged_forest, score_out_of_bag
+from siftwell.ml.persistence import load_pipeline, save_pipeline, score_with_artifact
 from siftwell.ml.training import Task, predict, training_set
 from siftwell.ml.tuning import forest_grid, tune_forest
-from siftwell.plans.survival import FARE, SURVIVAL, labelled, run_study
+from siftwell.plans import survival
+from siftwell.plans.survival import FARE, SURVIVAL, Experiment, labelled, run_study, split_labelled
 from siftwell.queries import modelling as queries
 from siftwell.runtime import literal_table
 from siftwell.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_rows, encoded_passengers, sample_dir
+from tests.helpers import assert_rows, encoded_passengers, sample_dir, table_rows
 
 SMALL_FOREST = ForestSettings(n_trees=30, max_depth=12)
 
@@ -34,6 +36,10 @@ def with_sex(result, passengers):
     return result.join(passengers.select("row_id", F.col("sex").eqNullSafe("female").alias("female")), "row_id")
 
 
+def bagged_scores(examples, settings):
+    return score_out_of_bag(fit_bagged_forest(examples, settings), examples)
+
+
 def test_logistic_coefficients_are_the_optimum(spark, data_dir):
     _, features, labels = encoded_passengers(spark, data_dir)
     names = [row.feature for row in queries.fit_preprocessor(spark, data_dir).orderBy("feature_pos").collect()]
@@ -117,14 +123,19 @@ def test_a_forest_is_the_mean_of_its_trees_whatever_the_layout(passengers):
     assert_rows(predict(reshuffled, passengers), predict(pipeline, passengers).collect())
 
 
-def test_the_top_of_a_deep_grove_votes_like_a_shallow_grove(spark, passengers):
-    rows, depths = labelled(passengers), [1, 4, forests.UNLIMITED_DEPTH]
-    with training_set(SURVIVAL.examples(rows, SURVIVAL.fit_preprocessor(rows))) as examples:
-        groves = [ForestSettings(max_depth=depth).grove(0, 5, 9).fit(examples) for depth in depths]
-        voted = examples.withColumn("votes", forests.votes_by_depth(spark, groves[-1], depths))
-        for slot, grove in enumerate(groves):
-            gap = F.abs(F.col("votes")[slot] / 5 - F.col(grove.getPredictionCol()))
-            assert grove.transform(voted).agg(F.max(gap)).first()[0] < 1e-12
+def test_a_forest_stops_growing_at_its_bound_and_still_scores_every_row(spark):
+    settings, nodes = ForestSettings(n_trees=4, max_training_rows=60), {}
+    for size in (60, 6_000):
+        label, features = F.pmod(F.hash("id"), 2).cast("double"), array_to_vector(F.array(F.col("id").cast("double")))
+        examples = spark.range(size).select("id", label, features).toDF("key", "label", "features")
+        forest = fit_forest(examples, settings)
+        nodes[size] = forest.stages[0].totalNumNodes
+        assert predict(forest, examples).dropna().count() == size
+    assert nodes[6_000] < 1.5 * nodes[60]
+    drawn = examples.where(settings.learns_from(examples)).agg(F.count("*"), F.avg("label")).first()
+    assert drawn == (60, pytest.approx(examples.agg(F.avg("label")).first()[0], abs=0.01))
+    bagged = bagged_scores(examples, ForestSettings(4, 2, max_training_rows=60)).scores
+    assert bagged.count() == 6_000 and bagged.where("oob_trees < 4").count() <= 60
 
 
 def test_out_of_bag_scores_come_from_about_a_third_of_the_trees(spark, passengers):
@@ -145,7 +156,7 @@ def test_out_of_bag_votes_are_those_of_greedy_trees_on_the_samples(spark, many_t
     samples = np.array(rows.orderBy("key").select(*map(bootstrap_count, draws)).collect()).T
     votes = np.ma.masked_where(samples, [brute_force.one_feature_tree_votes(values, labels, s, 6) for s in samples])
 
-    bagged = score_out_of_bag(rows.repartition(5).withColumn("features", array_to_vector(F.array("x"))), settings)
+    bagged = bagged_scores(rows.repartition(5).withColumn("features", array_to_vector(F.array("x"))), settings)
 
     expected = zip(range(300), votes.count(axis=0), votes.mean(axis=0).tolist())
     assert_rows(bagged.scores.select("key", "oob_trees", "oob_probability"), expected)
@@ -156,7 +167,7 @@ def test_out_of_bag_stumps_find_the_one_telling_feature_as_often_as_it_is_tried(
     label = F.col("id") % 2
     features = array_to_vector(F.array(label, *[F.lit(0.0)] * 7))
     examples = spark.range(60).select(F.col("id").alias("key"), label.alias("label"), features.alias("features"))
-    scores = score_out_of_bag(examples, ForestSettings(2000, 1, rule)).scores
+    scores = bagged_scores(examples, ForestSettings(2000, 1, rule)).scores
     by_label = dict(scores.groupBy("label").avg("oob_probability").collect())
     assert by_label[1] - by_label[0] == pytest.approx(tried / 8, abs=0.04)
 
@@ -166,7 +177,7 @@ def test_out_of_bag_scores_cannot_learn_noise(spark):
     task, settings = Task("id", "y", ["x"], []), ForestSettings(n_trees=5, max_bins=400)
     with training_set(task.examples(rows, task.fit_preprocessor(rows))) as examples:
         memorized = predict(fit_forest(examples, settings), examples).where("predicted = label").count() / 400
-        bagged = score_out_of_bag(examples, settings)
+        bagged = bagged_scores(examples, settings)
     assert memorized > 0.8 and bagged.accuracy < 0.6
     always_sampled = bagged.scores.where("oob_trees = 0").select("oob_probability", "oob_predicted").distinct()
     assert_rows(always_sampled, [(None, None)])
@@ -223,10 +234,10 @@ def test_tuning_puts_forests_together_from_groves_of_bounded_size(spark, monkeyp
         return grove(settings, number, trees, features)
 
     monkeypatch.setattr(ForestSettings, "grove", noting_size)
-    monkeypatch.setattr(forests, "MAX_GROVE_LEAVES", 16)
+    monkeypatch.setattr(forests, "SHALLOW_GROVE_TREES", 2)
     tuning = tune_forest(rows, Task("id", "y", ["x"], []), forest_grid([3], ["sqrt"], [3, 7]), folds=2)
     assert list(tuning.fold_accuracies.values()) == [[1, 1], [1, 1]]
-    assert (max(grown), sum(grown)) == (2, 2 * 7 + 3)
+    assert (max(grown), sum(grown)) == (2, 2 * 7)
 
 
 @pytest.mark.parametrize("learner", [fit_logistic, fit_least_squares, fit_forest])
@@ -248,6 +259,8 @@ def test_saving_replaces_an_earlier_artifact(passengers, tmp_path):
     logistic = SURVIVAL.fit(labelled(passengers), fit_logistic)
     save_pipeline(logistic, path)
     assert_rows(predict(load_pipeline(path), passengers), predict(logistic, passengers).collect(), tolerance=0)
+    with pytest.raises(ValueError, match="lacks the column.* fare, sex"):
+        score_with_artifact(path, passengers.drop("sex", "fare"))
 
 
 def test_the_study_reports_every_stage(passengers, tmp_path):
@@ -264,7 +277,104 @@ def test_the_study_reports_every_stage(passengers, tmp_path):
     assert amounts["regression", "fare", "adjusted_r2"] < amounts["regression", "fare", "r2"]
     assert amounts["saved", "tuned_forest", "mismatches"] == 0
     assert {path.name for path in (tmp_path / "reports").iterdir()} == set(study.reports)
-    assert predict(load_pipeline(str(tmp_path / "model")), passengers).count() == passengers.count()
+    saved, split = load_pipeline(str(tmp_path / "model")), split_labelled(passengers)
+    scored = predict(saved, split).toPandas()
+    train, test = scored[scored.split == "train"], scored[scored.split == "test"]
+    assert study.tuning.cv_accuracy >= ((train.sex == "female") == train.survived).mean() - 0.04
+    recomputed = {
+        "test_accuracy": (test.predicted == test.survived).mean(),
+        "oob_accuracy": out_of_bag_accuracy(saved, split.where("split = 'train'")),
+    }
+    for metric, amount in recomputed.items():
+        assert amounts["tuning", "tuned_forest", metric] == pytest.approx(amount, abs=5.1e-5)
+
+
+def out_of_bag_accuracy(pipeline, train):
+    """Walk each row by hand down those saved trees that did not sample it."""
+    preprocessor, forest = pipeline.stages
+    nodes, settings = forest.getOrDefault("nodes"), forest.grown_by()
+    trees = range(1, settings.n_trees + 1)
+    counts = [bootstrap_count(draw_fraction(F.xxhash64("row_id", F.lit(n)), settings.seed, "bootstrap")) for n in trees]
+
+    def vote(point, node):
+        _, share, feature, threshold, left = nodes[node]
+        return share if left is None else vote(point, left + (point[feature] > threshold))
+
+    hits = []
+    for label, point, sampled in train.select("survived", preprocessor.feature_array(), F.array(*counts)).collect():
+        if votes := [vote(point, root) for root, count in enumerate(sampled) if not count]:
+            hits.append((fmean(votes) > 0.5) == label)
+    return fmean(hits)
+
+
+def test_the_full_grid_and_the_study_agree_on_one_winner(spark, monkeypatch):
+    folder, runs = sample_dir("sf0.001"), []
+
+    def tune_once(rows, task, grid, folds=5):
+        """Both queries must ask for the same search, so it is run only for the first."""
+        asked = sorted(row.row_id for row in rows.collect()), task, list(grid), folds
+        if not runs:
+            runs.extend([asked, tune_forest(rows, task, grid, folds)])
+        assert asked == runs[0]
+        return runs[1]
+
+    for module in (queries, survival):
+        monkeypatch.setattr(module, "tune_forest", tune_once)
+    table = queries.grid_search(spark, folder).orderBy("setting_no").collect()
+    settings = product([4, 8, None], ["sqrt", "log2"], [100, 200, 300])
+    assert [row[:4] for row in table] == [(number, *setting) for number, setting in enumerate(settings, 1)]
+    assert all(len(row.fold_accuracies) == 5 and row.cv_accuracy == fmean(row.fold_accuracies) for row in table)
+    winner = max(table, key=lambda row: row.cv_accuracy)
+    assert [row for row in table if row.is_best] == [row for row in table if row.test_accuracy is not None] == [winner]
+    train = queries.stratified_split(spark, folder).where("split = 'train'")
+    assert runs[0][0] == sorted(row.row_id for row in train.collect())
+
+    amounts = {tuple(key): amount for *key, amount in queries.survival_modeling(spark, folder).collect()}
+    assert len(amounts) == 32 and amounts["saved", "tuned_forest", "mismatches"] == 0
+    assert amounts["imbalance", "baseline", "f1"] == amounts["classifiers", "random_forest", "f1"]
+    for metric in ("cv_accuracy", "test_accuracy"):
+        assert amounts["tuning", "tuned_forest", metric] == pytest.approx(winner[metric], abs=5.1e-5)
+
+
+def test_other_test_rows_change_neither_the_forest_nor_the_winner(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "forest_grid", partial(forest_grid, [1, 3], ["sqrt"], [5]))
+    monkeypatch.setattr(queries, "fit_forest", partial(fit_forest, settings=ForestSettings(10)))
+    split = split_labelled(read_table(spark, sample_dir("sf0.001"), "passengers"))
+    changes = {"age": 99.0, "fare": 1e4, "sex": "other", "embarked": "A"}
+    changed = {name: F.when(split.split == "test", value).otherwise(split[name]) for name, value in changes.items()}
+    split.withColumns(changed).write.parquet(str(tmp_path / "passengers.parquet"))
+
+    def learned(folder):
+        trained_on = queries.random_forest(spark, folder).where("split = 'train'")
+        return trained_on.collect(), queries.grid_search(spark, folder).drop("test_accuracy").collect()
+
+    for before, after in zip(learned(sample_dir("sf0.001")), learned(str(tmp_path))):
+        assert_rows(after, before)
+
+
+def test_the_compared_classifiers_roc_points_count_their_test_rows(passengers):
+    comparison = Experiment.of(passengers).compare_classifiers(ForestSettings(5, 4))
+    scored, points = comparison.predictions.toPandas(), comparison.roc_points().toPandas()
+    assert points.model_name.nunique() == 3
+    for name, curve in points.sort_values("point_no").groupby("model_name"):
+        own = scored[scored.model_name == name]
+        for point in curve.itertuples():
+            flagged = own.actual[own.score >= point.threshold]
+            assert (point.fp, point.tp) == (len(flagged) - flagged.sum(), flagged.sum())
+        assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(brute_force.area_under_roc(own.actual, own.score))
+
+
+def test_saved_models_score_as_they_did_before_saving(spark):
+    folder = sample_dir("sf0.001")
+    forest = queries.model_roundtrip(spark, folder).select("row_id", "probability", "predicted")
+    expected = forest.join(queries.batch_predict(spark, folder), "row_id").collect()
+    assert len(expected) == len(table_rows(folder, "passengers"))
+    assert_rows(queries.score_with_saved_model(spark, folder), expected)
+
+
+def test_without_both_classes_nothing_is_saved_or_scored(spark, passengers, tmp_path):
+    passengers.where("survived = 1").write.parquet(str(tmp_path / "passengers.parquet"))
+    assert queries.score_with_saved_model(spark, str(tmp_path)).isEmpty()
 
 
 def test_metrics_from_known_counts(spark):
