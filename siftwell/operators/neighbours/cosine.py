@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from siftwell.operators.neighbours.matrices import earlier_copies, nearest_by_cosine, to_matrix
-from siftwell.operators.neighbours.tiles import TILE_ROWS, search_cells, without_surplus_copies
+from siftwell.operators.neighbours.matrices import (
+    earlier_copies,
+    nearest_by_cosine,
+    nearest_directions,
+    to_matrix,
+    unit_rows,
+)
+from siftwell.operators.neighbours.tiles import TILE_ROWS, hits_schema, search_cells, without_surplus_copies
 from siftwell.operators.ordering import top_n_per_group
 from siftwell.runtime import MAX_BROADCAST_BYTES, materialize
 
@@ -18,25 +26,33 @@ class CosineSearch:
     """A corpus of ``(point_id, vector)``, prepared once for any number of searches.
 
     A corpus that fits ``max_broadcast_bytes`` goes to every executor, and queries are answered
-    where they lie, without a shuffle. A larger one is searched in tiles, with the same results.
+    where they lie, without a shuffle. A larger one is stored, and queries that fit go to it
+    instead. Only if both sides are large do they meet in tiles. The results are the same.
     """
 
     def __init__(
         self, points: DataFrame, dims: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, tile_rows: int = TILE_ROWS
     ):
-        self._points, self._tile_rows = points, tile_rows
+        self._tile_rows, self._capacity = tile_rows, max_broadcast_bytes // (8 * dims)
         hit = StructType().add("point_id", points.schema["point_id"].dataType).add("distance", DoubleType())
         self._hits_type = ArrayType(hit)
 
-        capacity = max_broadcast_bytes // (8 * dims)
-        head = points.limit(capacity + 1).toArrow().sort_by("point_id")
+        head = points.limit(self._capacity + 1).toArrow().sort_by("point_id")
         self._is_empty = len(head) == 0
         self._shared = None
-        if 0 < len(head) <= capacity:
+        if len(head) > self._capacity:
+            self._points = materialize(points)
+            self._points_by_k: dict[int, DataFrame] = {}
+        elif len(head):
             vectors = to_matrix(head["vector"])
-            corpus = head["point_id"].combine_chunks(), vectors, earlier_copies(vectors)
+            corpus = head["point_id"].combine_chunks(), unit_rows(vectors), earlier_copies(vectors)
             self._shared = points.sparkSession.sparkContext.broadcast(corpus)
 
+    def prepare(self, k: int) -> None:
+        """Store what searches for ``k`` neighbours share, so that none of them has to work it out again."""
+        if self._shared is None and not self._is_empty and k not in self._points_by_k:
+            self._points_by_k[k] = materialize(without_surplus_copies(self._points, k))
+
     def with_hits(self, queries: DataFrame, key: str, vector: Column, k: int) -> DataFrame:
         """Add ``hits``: up to ``k`` structs ``(point_id, distance)``, nearest first, lower id on ties.
 
@@ -48,7 +64,7 @@ class CosineSearch:
         if self._shared is not None:
             return queries.withColumn("hits", self._search_shared(vector, k))
         queries = materialize(queries.withColumn("_vector", vector))
-        hits = self._search_tiles(queries.select(key, "_vector").toDF("query_id", "vector").dropna(), k)
+        hits = self._search_stored(queries.select(key, "_vector").toDF("query_id", "vector").dropna(), k)
         answered = queries.drop("_vector").join(hits.withColumnRenamed("query_id", key), key, "left")
         return answered.withColumn("hits", F.coalesce("hits", no_hits))
 
@@ -56,24 +72,47 @@ class CosineSearch:
         shared = self._shared
 
         @F.arrow_udf(self._hits_type)
-        def search(vectors: pa.Array) -> pa.Array:
+        def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ids, corpus, copies_before = shared.value
             # Ties go to the lower id, so a vector's later copies are in no top k.
-            ids, corpus = ids.filter(copies_before < k), corpus[copies_before < k]
-            positions, distances = np.empty(0, dtype=np.int64), np.empty(0)
-            if len(present := vectors.drop_null()):
-                positions, distances = nearest_by_cosine(to_matrix(present), corpus, k)
-            fields = [ids.take(positions.ravel()), pa.array(distances.ravel())]
-            offsets = np.append(0, np.cumsum(np.asarray(vectors.is_valid()) * min(k, len(ids))))
-            return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["point_id", "distance"]))
+            if copies_before.max() >= k:
+                ids, corpus = ids.filter(copies_before < k), corpus[copies_before < k]
+            for vectors in batches:
+                positions, distances = np.empty(0, dtype=np.int64), np.empty(0)
+                if len(present := vectors.drop_null()):
+                    positions, distances = nearest_directions(unit_rows(to_matrix(present)), corpus, k)
+                fields = [ids.take(positions.ravel()), pa.array(distances.ravel())]
+                offsets = np.append(0, np.cumsum(np.asarray(vectors.is_valid()) * min(k, len(ids))))
+                yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["point_id", "distance"]))
 
         # Marked so that Catalyst does not copy the search into filters on its result.
         return search.asNondeterministic()(vector)
 
-    def _search_tiles(self, probes: DataFrame, k: int) -> DataFrame:
-        points = materialize(without_surplus_copies(self._points, k))
-        probes, points = (side.withColumn("cell", F.lit(0)) for side in (probes, points))
-        found = search_cells(probes, points, k, nearest_by_cosine, self._tile_rows)
+    def _search_stored(self, probes: DataFrame, k: int) -> DataFrame:
+        points = self._points_by_k.get(k) or materialize(without_surplus_copies(self._points, k))
+        if 0 < probes.count() <= self._capacity:
+            found = _scan_for(probes, points, k)
+        else:
+            probes, points = (side.withColumn("cell", F.lit(0)) for side in (probes, points))
+            found = search_cells(probes, points, k, nearest_by_cosine, self._tile_rows)
         best = top_n_per_group(found, ["query_id"], ["distance", "point_id"], k)
         ranked = F.array_sort(F.collect_list(F.struct("rnk", F.struct("point_id", "distance").alias("hit"))))
         return best.groupBy("query_id").agg(ranked["hit"].alias("hits"))
+
+
+def _scan_for(probes: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """Broadcast the probes, and find each one's ``k`` nearest in every batch of points, where that lies."""
+    asked = probes.toArrow()
+    directions = unit_rows(to_matrix(asked["vector"]))
+    shared = points.sparkSession.sparkContext.broadcast((asked["query_id"].combine_chunks(), directions))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, queries = shared.value
+        for batch in filter(len, batches):
+            batch = batch.sort_by("point_id")
+            positions, distances = nearest_directions(queries, unit_rows(to_matrix(batch["vector"])), k)
+            askers = ids.take(np.arange(len(ids)).repeat(positions.shape[1]))
+            found = batch["point_id"].take(positions.ravel())
+            yield pa.record_batch({"query_id": askers, "point_id": found, "distance": distances.ravel()})
+
+    return points.mapInArrow(scan, hits_schema(probes, points))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions.draws import DEFAULT_SEED, draw_bits, draw_fraction
 from siftwell.operators.neighbours.matrices import nearest_by_cosine, to_matrix, unit_rows
-from siftwell.operators.neighbours.tiles import MAX_CELLS, TILE_ROWS, search_cells, without_surplus_copies
+from siftwell.operators.neighbours.tiles import MAX_CELLS, TILE_ROWS, search_listed_cells, without_surplus_copies
 from siftwell.operators.ordering import top_n_per_group
 from siftwell.runtime import materialize, steady_partitions
 
@@ -39,12 +39,13 @@ KMEANS_ITERATIONS = 6
 class InvertedIndex:
     """Stored ``(point_id, vector, cell)`` rows, for searches of up to ``k`` neighbours.
 
-    ``cells`` lists the occupied cells, and ``centres`` holds their directions in that order.
+    ``cells`` lists the occupied cells, and ``centres`` and ``sizes`` their directions and numbers of points.
     """
 
     points: DataFrame
     cells: np.ndarray
     centres: np.ndarray
+    sizes: np.ndarray
     k: int
 
     @classmethod
@@ -55,8 +56,8 @@ class InvertedIndex:
         centres = _learn_centres(points, size, seed) if size > 1 else np.zeros((1, dims))
         home = _nearest_cells(points.sparkSession, np.arange(len(centres)), centres, 1)[0]
         located = materialize(points.withColumn("cell", home))
-        cells = np.sort(located.select("cell").distinct().toArrow()["cell"])
-        return cls(located, cells, centres[cells], k)
+        cells, sizes = (column.to_numpy() for column in located.groupBy("cell").count().toArrow().sort_by("cell"))
+        return cls(located, cells, centres[cells], sizes, k)
 
     def search(
         self, queries: DataFrame, recall: float = TARGET_RECALL, seed: int = DEFAULT_SEED, tile_rows: int = TILE_ROWS
@@ -68,8 +69,9 @@ class InvertedIndex:
         probes = self.probes_needed(queries, recall, seed)
         log.info("Probing %d of %d cells for a recall of %.2f", probes, len(self.cells), recall)
         cells = _nearest_cells(queries.sparkSession, self.cells, self.centres, probes)
-        routed = materialize(queries.withColumn("cells", cells)).withColumn("cell", F.explode("cells"))
-        found = search_cells(routed, self.points, self.k, nearest_by_cosine, tile_rows)
+        routed = materialize(queries.withColumn("cells", cells))
+        sizes = dict(zip(self.cells.tolist(), self.sizes.tolist()))
+        found = search_listed_cells(routed, self.points, sizes, self.k, nearest_by_cosine, tile_rows)
         best = top_n_per_group(found, ["query_id"], ["distance", "point_id"], self.k)
         return best.select("query_id", "rnk", "point_id", "distance")
 

@@ -93,11 +93,12 @@ def current_articles(revisions: DataFrame, dims: int = SUPPLIED_DIMS) -> DataFra
 
 
 class Corpus:
-    """Documents ``(doc_id, doc_text, embedding)``, prepared once for any number of searches."""
+    """Documents ``(doc_id, doc_text, embedding)``, stored once for any number of searches."""
 
     def __init__(self, documents: DataFrame, dims: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self.documents, self.dims, self._max_broadcast_bytes = documents, dims, max_broadcast_bytes
-        points = documents.select("doc_id", "embedding").toDF("point_id", "vector")
+        self.documents = materialize(documents.select("doc_id", "doc_text", "embedding"))
+        self.dims, self._max_broadcast_bytes = dims, max_broadcast_bytes
+        points = self.documents.select("doc_id", "embedding").toDF("point_id", "vector")
         self._search = CosineSearch(points, dims, max_broadcast_bytes)
 
     @classmethod
@@ -105,6 +106,10 @@ class Corpus:
         """The documents among files that come with an ``embedding``, where that is usable."""
         return cls(documents_in(files).where(is_usable_vector(F.col("embedding"), dims)), dims)
 
+    def prepare(self, k: int = DOCUMENTS_PER_ANSWER) -> None:
+        """Get ready for repeated searches for ``k`` documents."""
+        self._search.prepare(k)
+
     def with_hits(self, questions: DataFrame, vector: Column, k: int = DOCUMENTS_PER_ANSWER) -> DataFrame:
         """Add ``retrieved_ids`` and their ``distances``, nearest first; empty for a null vector."""
         found = self._search.with_hits(questions, "question_id", vector, k)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,9 +18,7 @@ SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams keep their state on disk rather than in memory, and store only each batch's changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: STATE_ON_DISK,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # MLlib shuffles one object per tree node.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
@@ -38,3 +40,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in RocksDB, unless the session names a store of its own."""
+    chosen = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, chosen or STATE_ON_DISK)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(STATE_STORE)

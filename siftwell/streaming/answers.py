@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from siftwell.plans.support_desk import SupportDesk
 from siftwell.retrieval.intent import rejected_requests
 from siftwell.runtime import cached
+from siftwell.session import state_on_disk
 from siftwell.sources.tables import SCHEMAS
 from siftwell.streaming.batches import Arrivals, BatchTable
 
@@ -26,6 +27,7 @@ class AnswerStream:
 
     def __init__(self, spark: SparkSession, desk: SupportDesk, folder: str):
         self._spark, self._desk, self._folder = spark, desk, folder
+        desk.corpus.prepare(desk.documents_per_answer)
         self.responses = BatchTable(spark, f"{folder}/responses", _RESPONSES)
         self.rejected = BatchTable(spark, f"{folder}/rejected", _REJECTED)
 
@@ -33,11 +35,12 @@ class AnswerStream:
         """Start, or resume, answering Parquet files of requests.
 
         A question may be delivered again at any time, so there is no watermark and the stream's
-        state keeps every id: on disk, in the RocksDB store that :mod:`siftwell.session` chooses.
+        state keeps every id, on disk.
         """
         arrived = requests.parquet(self._spark, SCHEMAS["questions"])
         unseen = arrived.mapInArrow(_first_copies, arrived.schema).dropDuplicates(["question_id"])
-        return requests.start(unseen, self._take_batch, self._folder)
+        with state_on_disk(self._spark):
+            return requests.start(unseen, self._take_batch, self._folder)
 
     def _take_batch(self, unseen: DataFrame, batch_id: int) -> None:
         with cached(unseen):

@@ -17,7 +17,7 @@ def vector_table(spark, vectors, key="point_id"):
     return literal_table(spark, enumerate(np.asarray(vectors).tolist()), f"{key} long, vector array<double>")
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [10**6, 100], ids=["broadcast", "tiled"])
+@pytest.mark.parametrize("max_broadcast_bytes", [10**6, 8_000, 100], ids=["small corpus", "few queries", "tiled"])
 def test_cosine_search_is_exact_and_breaks_ties_by_id(spark, max_broadcast_bytes):
     chance = np.random.default_rng(1)
     points, queries = chance.normal(size=(150, 9)), chance.normal(size=(90, 9))
