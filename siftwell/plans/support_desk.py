@@ -13,6 +13,7 @@ from siftwell.functions.templates import fill_template
 from siftwell.functions.vectors import is_usable_vector
 from siftwell.retrieval import intent
 from siftwell.retrieval.chat import ChatModel
+from siftwell.retrieval.citations import audit_citations
 from siftwell.retrieval.corpus import DOCUMENTS_PER_ANSWER, Corpus
 from siftwell.retrieval.encoders import Encoder
 from siftwell.retrieval.prompts import Wording
@@ -79,7 +80,15 @@ class SupportDesk:
         responses = self._from_templates(retrieved) if self.model is None else self._from_model(retrieved)
         fault = response_fault(F.struct(*RESPONSE_FIELDS))
         failure = F.raise_error(F.format_string("The response to question %s has no valid %s", "question_id", fault))
-        return responses.withColumn("answer", F.when(fault.isNull(), F.col("answer")).otherwise(failure))
+        checked = responses.withColumn("answer", F.when(fault.isNull(), F.col("answer")).otherwise(failure))
+        return checked.drop("succeeded")
+
+    def audit(self, questions: DataFrame, documents: DataFrame | None = None) -> DataFrame:
+        """Have the model answer, and check its citations. ``documents`` are all that exist; by default, the corpus."""
+        if self.model is None:
+            raise ValueError("Only a model's answers can cite anything but the retrieved documents")
+        responses = self._from_model(self.retrieve(self.classify(questions)))
+        return audit_citations(responses, documents or self.corpus.documents)
 
     def _from_templates(self, retrieved: DataFrame) -> DataFrame:
         excerpt = F.left("doc_text", F.lit(self.wording.excerpt_length))
@@ -94,7 +103,7 @@ class SupportDesk:
 
     def _from_model(self, retrieved: DataFrame) -> DataFrame:
         prompts = self.write_prompts(retrieved).select("question_id", "intent", "retrieved_ids", "prompt")
-        return generate_validated(prompts, self.model, self.max_attempts, self.wording).drop("succeeded")
+        return generate_validated(prompts, self.model, self.max_attempts, self.wording)
 
 
 @dataclass(frozen=True)

@@ -148,3 +148,9 @@ def answer_questions_with_model(spark: SparkSession, data_dir: str) -> DataFrame
     """One response per question, in model mode."""
     desk = SupportDesk(_policies(spark, data_dir), _model(spark, data_dir))
     return answer_requests(desk, read_table(spark, data_dir, "questions"), scratch_path(spark, "answers")).responses
+
+
+def audit_answer_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model-mode answer cites only documents that exist and that were retrieved for it."""
+    desk = SupportDesk(_policies(spark, data_dir), _model(spark, data_dir))
+    return desk.audit(_questions(spark, data_dir), corpus.documents_in(read_table(spark, data_dir, "policy_files")))

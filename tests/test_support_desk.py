@@ -14,6 +14,7 @@ from siftwell.operators.constraints import ConstraintError
 from siftwell.plans.support_desk import SupportDesk, answer_requests
 from siftwell.queries import support as queries
 from siftwell.retrieval import chat
+from siftwell.retrieval.citations import audit_citations
 from siftwell.retrieval.corpus import Corpus, documents_in, index_folder, write_index
 from siftwell.retrieval.encoders import BatchEncoder, HashingEncoder
 from siftwell.retrieval.intent import POLICY_KEYWORDS, keyword_intent
@@ -230,3 +231,27 @@ def test_an_endpoint_retries_rate_limits_but_not_refusals(monkeypatch):
     with pytest.raises(HTTPError):
         complete(messages)
     assert len(sent) == 4
+
+
+def test_citations_are_compared_exactly_and_get_the_first_verdict_that_applies(spark, no_broadcasts):
+    cases = [
+        ((1, False, [], ["a"]), (0, [], [], "failed")),
+        ((2, True, [], []), (0, [], [], "no_sources")),
+        ((3, True, ["b", "a ", "A", "a"], ["a"]), (4, ["A", "a "], ["b"], "unknown_source")),
+        ((4, True, ["b", "a"], []), (2, [], ["a", "b"], "not_retrieved")),
+        ((5, True, ["a", "a"], ["b", "a"]), (1, [], [], "grounded")),
+    ]
+    schema = "question_id long, succeeded boolean, sources array<string>, retrieved_ids array<string>"
+    responses = spark.createDataFrame([given for given, _ in cases], schema)
+    audited = audit_citations(responses, spark.createDataFrame([("a",), ("b",), ("b",)], "doc_id string"))
+    assert_rows(audited, [(given[0], *found) for given, found in cases])
+
+
+def test_the_audit_covers_every_answer_of_the_model(spark):
+    folder = sample_dir("sf0.001")
+    known = {row.doc_id for row in documents_in(read_table(spark, folder, "policy_files")).collect()}
+    expected = [
+        (row.question_id, sorted(set(row.sources) - known), sorted(set(row.sources) & known - set(row.retrieved_ids)))
+        for row in queries.answer_questions_with_model(spark, folder).collect()
+    ]
+    assert_rows(queries.audit_answer_sources(spark, folder).drop("n_cited", "verdict"), expected)
