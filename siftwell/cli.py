@@ -6,20 +6,24 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from siftwell.ml.persistence import score_with_artifact
 from siftwell.operators.sql import run_sql
 from siftwell.plans.catalog_cleaning import GBP_TO_INR, Cleaning
 from siftwell.plans.catalog_etl import run_catalog_etl
-from siftwell.plans.catalog_load import load_catalog
+from siftwell.plans.catalog_load import load_catalog, read_catalog
 from siftwell.plans.crawl import CATEGORIES_PER_SHOP
 from siftwell.plans.exploration import explore_passengers
+from siftwell.plans.passenger_files import read_passengers
 from siftwell.plans.support_desk import SupportDesk, answer_requests
 from siftwell.plans.survival import run_study
 from siftwell.retrieval.chat import ChatEndpoint, ChatModel, LiveModel, RecordedModel
 from siftwell.retrieval.corpus import Corpus, index_folder
 from siftwell.retrieval.encoders import DEFAULT_DIMS, Encoder, HashingEncoder, sentence_encoder
+from siftwell.retrieval.intent import accepted_questions
 from siftwell.session import build_session
+from siftwell.sources.csv_types import InferredCsv
 from siftwell.sources.tables import read_table, write_table
 from siftwell.streaming.answers import AnswerStream
 from siftwell.streaming.article_index import ArticleIndex
@@ -44,18 +48,31 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run SQL text over stored catalog tables."""
-    tables = {name: spark.read.parquet(f"{args.tables}/{name}") for name in ("books", "categories")}
+    tables = read_catalog(spark, args.tables)
     write_table(run_sql(args.sql, tables, args.integer_flags), f"{args.out}/result").show()
 
 
+def import_csv(spark: SparkSession, args: Namespace) -> None:
+    """Store CSV files that have no schema as a typed table."""
+    inferred = InferredCsv.read(spark, args.csv)
+    inferred.store(args.out)
+    write_table(inferred.report(), f"{args.out}/columns").show(100)
+
+
 def explore(spark: SparkSession, args: Namespace) -> None:
     """Profile, clean and explore the passenger table."""
-    explore_passengers(read_table(spark, args.data, "passengers"), args.out).findings.show(100)
+    explore_passengers(_passengers(spark, args), args.out).findings.show(100)
 
 
 def study(spark: SparkSession, args: Namespace) -> None:
     """Train, compare, tune and save the survival models."""
-    run_study(read_table(spark, args.data, "passengers"), args.out).summary.show(100)
+    run_study(_passengers(spark, args), args.out).summary.show(100)
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Score passengers with a saved classifier."""
+    passengers = _passengers(spark, args, needs_label=False)
+    write_table(score_with_artifact(args.model, passengers), f"{args.out}/scores").show()
 
 
 def index(spark: SparkSession, args: Namespace) -> None:
@@ -68,6 +85,12 @@ def answer(spark: SparkSession, args: Namespace) -> None:
     answer_requests(_desk(spark, args), read_table(spark, args.data, "questions"), args.out).responses.show()
 
 
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Find the model's answers that cite documents it was not shown."""
+    audited = _desk(spark, args).audit(accepted_questions(read_table(spark, args.data, "questions")))
+    write_table(audited, f"{args.out}/audit").groupBy("verdict").count().show()
+
+
 def follow_pages(spark: SparkSession, args: Namespace) -> None:
     """Keep each page's product cards current as responses arrive."""
     PageCards(spark, args.out).follow(_arrivals(args)).awaitTermination()
@@ -90,6 +113,13 @@ def follow_manifests(spark: SparkSession, args: Namespace) -> None:
     PredictionStream(spark, args.model, args.out).follow(_arrivals(args)).awaitTermination()
 
 
+def _passengers(spark: SparkSession, args: Namespace, needs_label: bool = True) -> DataFrame:
+    if args.csv:
+        return read_passengers(spark, args.csv, f"{args.out}/input", needs_label)
+    # Read by its own schema: the declared one would turn a column that is lacking into nulls.
+    return spark.read.parquet(args.table or f"{args.data}/passengers.parquet")
+
+
 def _arrivals(args: Namespace) -> Arrivals:
     return Arrivals(args.arrivals, args.files_per_batch, args.interval)
 
@@ -110,8 +140,12 @@ def _desk(spark: SparkSession, args: Namespace) -> SupportDesk:
 
 def build_parser() -> ArgumentParser:
     """The command line: one subcommand per job."""
-    data, pricing, encoding, desk, stream = (ArgumentParser(add_help=False) for _ in range(5))
+    data, passengers, pricing, encoding, desk, stream = (ArgumentParser(add_help=False) for _ in range(6))
     data.add_argument("--data", required=True, help="folder of the input tables")
+    origin = passengers.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--data", help="folder of the input tables")
+    origin.add_argument("--table", help="Parquet table of passengers")
+    origin.add_argument("--csv", help="CSV file or folder of passengers, with headers")
     pricing.add_argument("--rate", type=float, default=GBP_TO_INR, help="rupees per pound")
     encoding.add_argument("--encoder", help="pretrained sentence model; by default, hashed word pieces")
     encoding.add_argument("--dims", type=int, default=DEFAULT_DIMS, help="width of the encoder's vectors")
@@ -139,10 +173,13 @@ def build_parser() -> ArgumentParser:
     querying.add_argument("sql", help="a query over books and categories")
     querying.add_argument("--tables", required=True, help="folder of the stored catalog tables")
     querying.add_argument("--integer-flags", action="store_true", help="read booleans as 0 and 1")
-    command(explore, data)
-    command(study, data)
+    command(import_csv).add_argument("--csv", required=True, help="CSV file or folder, with headers")
+    command(explore, passengers)
+    command(study, passengers)
+    command(score, passengers).add_argument("--model", required=True, help="saved classifier")
     command(index, encoding).add_argument("--documents", required=True, help="folder of doc_*.txt files")
     command(answer, data, desk, encoding)
+    command(audit, data, desk, encoding)
     command(follow_pages, stream)
     command(follow_articles, stream)
     command(follow_questions, stream, desk, encoding)

@@ -6,8 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siftwell.runtime import materialize
-from siftwell.sources.csv_files import CheckedRecords, scan_records
+from siftwell.sources.csv_files import CsvFiles, scan_records, unread_files
 from siftwell.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -19,8 +18,11 @@ MANIFEST_SCHEMA = (
 
 
 def read_manifests(spark: SparkSession, folder: str, quarantine_path: str) -> DataFrame:
-    """The good records of a folder of manifests. Bad ones replace the table at ``quarantine_path``."""
-    records = CheckedRecords(materialize(scan_records(spark.read, folder, MANIFEST_SCHEMA)))
-    quarantine = write_table(records.bad, quarantine_path)
+    """The good records of a folder of manifests.
+
+    Bad ones replace the table at ``quarantine_path``, along with the files that Spark cannot see.
+    """
+    records = CsvFiles.of(scan_records(spark.read, folder)).checked(MANIFEST_SCHEMA)
+    quarantine = write_table(records.bad.union(unread_files(spark, folder)), quarantine_path)
     log.info("Set %d bad record(s) aside at %s", quarantine.count(), quarantine_path)
     return records.good

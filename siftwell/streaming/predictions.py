@@ -8,12 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from siftwell.ml.persistence import load_pipeline
 from siftwell.ml.training import predict
 from siftwell.plans.manifests import MANIFEST_SCHEMA
-from siftwell.runtime import cached
-from siftwell.sources.csv_files import CheckedRecords, scan_records
+from siftwell.sources.csv_files import QUARANTINE, CsvFiles, scan_records, unread_files
+from siftwell.sources.tables import write_table
 from siftwell.streaming.batches import Arrivals, BatchTable
 
 _PREDICTIONS = "file_name string, ticket string, probability double, predicted long"
-_QUARANTINE = "file_name string, problem string, record string"
 
 
 class PredictionStream:
@@ -23,16 +22,16 @@ class PredictionStream:
         self._spark, self._folder = spark, folder
         self._classifier = load_pipeline(model_path)
         self.predictions = BatchTable(spark, f"{folder}/predictions", _PREDICTIONS)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", _QUARANTINE)
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINE)
 
     def follow(self, manifests: Arrivals) -> StreamingQuery:
-        """Start, or resume, scoring manifest files."""
-        records = scan_records(manifests.reader(self._spark), manifests.folder, MANIFEST_SCHEMA)
+        """Start, or resume, scoring manifest files. Those that Spark cannot see just now are listed in ``unread``."""
+        write_table(unread_files(self._spark, manifests.folder), f"{self._folder}/unread")
+        records = scan_records(manifests.reader(self._spark), manifests.folder)
         return manifests.start(records, self._take_batch, self._folder)
 
     def _take_batch(self, scanned: DataFrame, batch_id: int) -> None:
-        with cached(scanned):
-            records = CheckedRecords(scanned)
-            self.quarantine.write(records.bad, batch_id)
-            scored = predict(self._classifier, records.good)
-            self.predictions.write(scored.select("file_name", "ticket", "probability", "predicted"), batch_id)
+        records = CsvFiles.of(scanned).checked(MANIFEST_SCHEMA)
+        self.quarantine.write(records.bad, batch_id)
+        scored = predict(self._classifier, records.good)
+        self.predictions.write(scored.select("file_name", "ticket", "probability", "predicted"), batch_id)

@@ -2,13 +2,16 @@ import csv
 import random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from siftwell.plans.manifests import read_manifests
+from siftwell.plans.passenger_files import read_passengers
 from siftwell.sources.clustered import write_clustered
 from siftwell.sources.csv_files import read_csv, snapshot_csv
+from siftwell.sources.csv_types import InferredCsv
 from siftwell.sources.tables import write_table
-from siftwell.sources.text_files import read_text_files
+from siftwell.sources.text_files import read_text_files, readable_name
 from tests.brute_force import manifest_records
 from tests.helpers import NAN, assert_rows, sample_dir, table_rows
 
@@ -24,6 +27,9 @@ ODD_MANIFESTS = {
         '#F,1,f,2,0,0,3,K,True,""\r\nG,1,f,2,0,0,3,K,True, a\\b \r\nG,1,f,2,0,0,3,K,True, a\\b \r\n'
         'H,1,f,2,0,0,3,K,True,"\n\nblank lines"\r\n,,,,,,,,,\r\n'
     ),
+    "_late.csv": f'{HEADER}\nI,1,f,2,0,0,3,K,True,"x\r"\nJ,1,f,2,0,0,3,K,True,"x\r"\r\nK,1,f,2,0,0,3,K,True,5" tall\n',
+    ".h.csv": f"{HEADER}\nL,1,f,2,0,0,3,K,True,\n",
+    "m 10:30.csv": HEADER + '\nM,1,f,2,0,0,3,K,True,"' + 'long ""text"", ' * 2_000 + '"',
     "bad.csv": (
         f"{HEADER}\nshort,1,f\nlong,1,f,2,0,0,3,K,True,x,\nword,2nd,f,2,0,0,3,K,True,\n"
         'comma,1,f,2,0,0,"3,5",K,True,\npadded, 1,f,2,0,0,3,K,True,\npoint,1.0,f,2,0,0,3,K,True,\n'
@@ -36,7 +42,7 @@ def test_manifests_read_as_with_the_standard_csv_module(spark, tmp_path):
     files = {row["file_name"]: row["csv_text"] for row in table_rows(sample_dir(), "manifest_files")} | ODD_MANIFESTS
     (tmp_path / "in").mkdir()
     for name, text in files.items():
-        (tmp_path / "in" / name).write_bytes(text.encode())
+        (tmp_path / "in" / readable_name(name)).write_bytes(text.encode())
     parsed = {name: manifest_records(text) for name, text in files.items()}
 
     good = read_manifests(spark, str(tmp_path / "in"), str(tmp_path / "quarantine"))
@@ -49,6 +55,45 @@ def test_manifests_read_as_with_the_standard_csv_module(spark, tmp_path):
     assert problems['comma,1,f,2,0,0,"3,5",K,True,'] == "fare"
 
 
+def test_types_are_inferred_from_the_fields_as_they_are_written(spark, many_tasks, tmp_path):
+    files = {
+        "b.csv": 'flag,n,word,x\r\n\r\nFALSE,-2,NaN,9223372036854775808\r\nshort\r\n,"3", 1,.75\r\n',
+        "a.csv": "\ufeffn,x,flag,word\n+1,1e3,true,1e999\n",
+        "c.csv": "unused,N",
+        "d.csv": "n\r\n4\r\n",
+        "_hidden.csv": "n\n5\n",
+    }
+    (tmp_path / "in").mkdir()
+    for name, text in files.items():
+        (tmp_path / "in" / name).write_bytes(text.encode())
+    inferred = InferredCsv.read(spark, str(tmp_path / "in"))
+    assert inferred.report().collect() == [
+        ("n", "bigint", 0, 4, 0, 0, 0),
+        ("x", "double", 0, 0, 3, 0, 0),
+        ("flag", "boolean", 1, 0, 0, 2, 0),
+        ("word", "string", 0, 0, 0, 0, 3),
+        ("unused", "double", 0, 0, 0, 0, 0),
+        ("N", "double", 0, 0, 0, 0, 0),
+    ]
+    records = [(1, 1, 1e3, True, "1e999"), (2, -2, 2.0**63, False, "NaN"), (3, 3, 0.75, None, " 1")]
+    assert_rows(inferred.store(str(tmp_path)).drop("unused", "N_"), [*records, (4, 4, None, None, None)])
+    left_out = [("b.csv", "field_count"), ("_hidden.csv", "hidden_file")]
+    assert_rows(spark.read.parquet(str(tmp_path / "quarantine")).drop("record"), left_out)
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ("pclass,sex,age,sibsp,parch,embarked\n", "lacks the column.* fare, survived"),
+        ("survived,pclass,sex,age,sibsp,parch,fare,embarked\n1,first,f,2,0,0,3,K\n", "pclass must hold only numbers"),
+    ],
+)
+def test_a_csv_that_cannot_start_the_study_is_refused(spark, tmp_path, text, complaint):
+    (tmp_path / "own.csv").write_text(text)
+    with pytest.raises(ValueError, match=complaint):
+        read_passengers(spark, str(tmp_path / "own.csv"), str(tmp_path))
+
+
 def test_a_snapshot_returns_any_text_and_is_ordinary_csv(spark, tmp_path):
     chance = random.Random(1)
     scraps = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "\xa0", "#", "a", "é", "📦", "NaN", "null", "'"]
@@ -72,9 +117,9 @@ def test_a_snapshot_keeps_numbers_exact_and_their_types_can_be_inferred(spark, t
 
 
 def test_text_files_keep_their_names_and_whole_texts(spark, tmp_path):
-    files = {"a b+c%20.txt": " one\r\ntwo\n", "é.v2.txt": "📦"}
+    files = {"a b+c%20.txt": " one\r\ntwo\n", "é.v2.txt": "📦", "doc_a: b+.txt": "colon", "_x.txt": "hidden"}
     for name, text in (files | {"SHOUT.TXT": "no", "a.txt.bak": "no"}).items():
-        (tmp_path / name).write_bytes(text.encode())
+        (tmp_path / readable_name(name)).write_bytes(text.encode())
     assert_rows(read_text_files(spark, str(tmp_path), "*.txt"), files.items())
 
 

@@ -1,5 +1,6 @@
 import os
 import random
+import shutil
 from contextlib import contextmanager
 from functools import partial
 
@@ -17,7 +18,9 @@ from siftwell.plans.support_desk import SupportDesk
 from siftwell.plans.survival import SURVIVAL, labelled
 from siftwell.queries.support import answer_questions
 from siftwell.retrieval.corpus import Corpus
+from siftwell.session import STATE_ON_DISK, STATE_STORE
 from siftwell.sources.tables import read_table
+from siftwell.sources.text_files import readable_name
 from siftwell.streaming.answers import AnswerStream
 from siftwell.streaming.article_index import ArticleIndex
 from siftwell.streaming.batches import Arrivals, BatchTable
@@ -26,6 +29,7 @@ from siftwell.streaming.page_cards import PageCards
 from siftwell.streaming.predictions import PredictionStream
 from tests import brute_force
 from tests.helpers import assert_rows, sample_dir, table_rows
+from tests.test_sources import ODD_MANIFESTS
 
 
 def shuffled_parts(name, tmp_path):
@@ -97,6 +101,25 @@ def test_streamed_answers_equal_the_batch_job(spark, tmp_path):
     assert_rows(job.rejected.read().select("question_id"), textless)
 
 
+def test_a_stream_needs_the_corpus_only_at_its_start_and_keeps_state_on_disk(spark, tmp_path, configure):
+    configure(STATE_STORE, STATE_ON_DISK)
+    spark.conf.unset(STATE_STORE)
+    folder, policies = sample_dir("sf0.001"), tmp_path / "policy_files.parquet"
+    (tmp_path / "in").mkdir()
+    shutil.copyfile(f"{folder}/questions.parquet", tmp_path / "in/questions.parquet")
+    shutil.copyfile(f"{folder}/policy_files.parquet", policies)
+    documents = Corpus.of_embedded_files(read_table(spark, str(tmp_path), "policy_files")).documents
+    job = AnswerStream(spark, SupportDesk(Corpus(documents, 64, max_broadcast_bytes=100)), str(tmp_path / "out"))
+    policies.write_bytes(b"no longer readable")
+
+    query = job.follow(Arrivals(str(tmp_path / "in")))
+    query.awaitTermination()
+
+    assert_rows(job.responses.read(), answer_questions(spark, folder).collect())
+    assert any(name.startswith("rocksdb") for name in query.recentProgress[0].stateOperators[0].customMetrics)
+    assert spark.conf.get(STATE_STORE, None) is None
+
+
 def test_a_flood_of_one_question_is_thinned_out_before_the_shuffle(spark, tmp_path):
     asked = read_table(spark, sample_dir(), "questions").dropna().limit(1)
     asked.select("*", F.explode(F.sequence(F.lit(1), F.lit(30_000)))).drop("col").write.parquet(str(tmp_path / "in"))
@@ -113,6 +136,7 @@ def test_streamed_predictions_equal_the_batch_job(spark, tmp_path, learner):
     model, path = SURVIVAL.fit(labelled(read_table(spark, sample_dir(), "passengers")), learner), tmp_path / "model"
     save_pipeline(model, str(path))
     files = [(row["file_name"], row["csv_text"].encode()) for row in table_rows(sample_dir(), "manifest_files")]
+    files += [(readable_name(name), text.encode()) for name, text in ODD_MANIFESTS.items()]
     job = run_with_a_crash(lambda: PredictionStream(spark, str(path), str(tmp_path / "out")), files, tmp_path)
 
     good = read_manifests(spark, str(tmp_path / "in"), str(tmp_path / "bad"))
