@@ -1,7 +1,8 @@
 """Scoring text for toxicity with a linear model on character n-grams (Wang and Manning, 2012).
 
-A feature is the presence of a lower-cased n-gram, scaled by its naive Bayes log-count ratio. Spark
-counts the n-grams by class and MLlib fits a logistic regression on them. Scoring is one scan.
+A feature is the square root of a lower-cased n-gram's rate in the text, scaled by the n-gram's naive
+Bayes log-count ratio. Spark counts the n-grams by class and MLlib fits a logistic regression on
+them. Scoring is one scan.
 """
 
 from __future__ import annotations
@@ -27,9 +28,12 @@ from siftwell.runtime import broadcast_if_small, literal_table, materialize
 TOXIC_FROM = 0.3
 NGRAM_SIZES = range(3, 7)
 BUCKET_BITS = 22
+PASSAGE_CHARS = 8_192
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 1 << 18
+# Rates are per so many characters, and every text counts as a little longer, so that a tiny one has no huge rate.
+_RATE_CHARS, _EXTRA_CHARS = 1_000, 500
 _ROWS_PER_FITTING_TASK = 10_000
 
 
@@ -47,23 +51,35 @@ def _ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rows, hashes >> (32 - BUCKET_BITS)
 
 
-def _distinct_pairs(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys = sorted_distinct(np.concatenate([rows << BUCKET_BITS | values for rows, values in pairs]))
+def _pack(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    return np.concatenate([rows << BUCKET_BITS | values for rows, values in pairs])
+
+
+def _unpack(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys >> BUCKET_BITS, keys & (1 << BUCKET_BITS) - 1
 
 
+def _passages(text: str) -> list[str]:
+    """The text in equal parts of bounded length, which overlap by enough to keep every n-gram."""
+    count = len(text) // PASSAGE_CHARS + 1
+    step = math.ceil(len(text) / count)
+    return [text[part * step : (part + 1) * step + NGRAM_SIZES[-1]] for part in range(count)]
+
+
 class _FeatureFinder:
-    """Tells which of the chosen buckets each text has. Its large lookup array is made where it is used."""
+    """Gives the text, feature and rate of each chosen bucket that occurs. Its lookup array is made in the task."""
 
     def __init__(self, buckets: np.ndarray):
         self._buckets = buckets
         self._feature_of: np.ndarray | None = None
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if self._feature_of is None:
             self._feature_of = np.full(1 << BUCKET_BITS, -1, np.int32)
             self._feature_of[self._buckets] = np.arange(len(self._buckets))
-        return _distinct_pairs(self._hits(texts))
+        keys, counts = np.unique(_pack(self._hits(texts)), return_counts=True)
+        rows, features = _unpack(keys)
+        return rows, features, np.sqrt(counts * _RATE_CHARS / (pc.utf8_length(texts).to_numpy()[rows] + _EXTRA_CHARS))
 
     def _hits(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for rows, buckets in _ngram_buckets(texts):
@@ -82,15 +98,22 @@ class NgramClassifier:
     intercept: float
 
     def score(self, text: Column) -> Column:
-        """The probability of label 1, from the whole text alone. Null scores as the empty text."""
+        """The probability of label 1, from the whole text alone. Null scores as the empty text.
+
+        A long text gets the score of its worst passage, so that clean pages do not hide a toxic one.
+        """
         find, effects, intercept = _FeatureFinder(self.buckets), self.ratios * self.weights, self.intercept
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            rows, features = find(texts)
-            margins = np.bincount(rows, effects[features], len(texts)) + intercept
-            return pa.array(np.exp(-np.logaddexp(0, -margins)))
+            passages = pa.array(map(_passages, texts.to_pylist()), pa.list_(pa.string()))
+            margins = np.full(len(passages.values), intercept)
+            for part, some in text_slices(passages.values, _SLICE_BYTES):
+                rows, features, rates = find(some)
+                margins[part] += np.bincount(rows, effects[features] * rates, len(some))
+            worst = np.maximum.reduceat(margins, passages.offsets.to_numpy()[:-1])
+            return pa.array(np.exp(-np.logaddexp(0, -worst)))
 
-        return map_texts(text, probabilities, "double", _SLICE_BYTES)
+        return map_texts(text, probabilities, "double")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a new Parquet table of one row."""
@@ -110,7 +133,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for batch in batches:
         for part, texts in text_slices(batch["text"], _SLICE_BYTES):
-            rows, buckets = _distinct_pairs(_ngram_buckets(texts))
+            rows, buckets = _unpack(sorted_distinct(_pack(_ngram_buckets(texts))))
             np.add.at(counts.ravel(), batch["label"][part].to_numpy()[rows] << BUCKET_BITS | buckets, np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
     yield pa.record_batch({"bucket": seen, "negative": counts[0, seen], "positive": counts[1, seen]})
@@ -138,13 +161,13 @@ def _feature_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarra
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in text_slices(batch["text"], _SLICE_BYTES):
-                rows, features = find(texts)
+                rows, features, rates = find(texts)
                 offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
                 sparse = [
                     np.zeros(len(texts), np.int8),
                     np.full(len(texts), len(buckets), np.int32),
                     pa.ListArray.from_arrays(offsets, features.astype(np.int32), fields[2].type),
-                    pa.ListArray.from_arrays(offsets, ratios[features], fields[3].type),
+                    pa.ListArray.from_arrays(offsets, ratios[features] * rates, fields[3].type),
                 ]
                 vectors = pa.StructArray.from_arrays(sparse, fields=fields)
                 yield pa.record_batch({"label": batch["label"][part], "features": vectors})

@@ -38,7 +38,7 @@ def test_held_out_documents_are_told_apart(spark):
 
 def test_the_whole_text_is_scored_and_nothing_else(spark, model):
     clean = text_of("long", 100_000)
-    texts = [*ODD_TEXTS, clean, clean + " ZyxGrub", "zyxgrub", "zyxgrub"]
+    texts = [*ODD_TEXTS, clean, clean + " ZyxGrub" * 20, "zyxgrub", "zyxgrub"]
     table = documents(spark, [(None, text, "own") for text in texts], "score string")
     scored = score_documents(table, model).collect()
     assert [row.predicted for row in scored] == [0] * (len(texts) - 3) + [1, 1, 1]
