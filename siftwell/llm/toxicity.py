@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from siftwell.functions.draws import DEFAULT_SEED, draw_bits
-from siftwell.llm.batches import map_texts, offsets_of, sorted_distinct, text_slices
+from siftwell.llm.batches import map_texts, offsets_of, text_slices
 from siftwell.runtime import broadcast_if_small, literal_table, materialize
 
 TOXIC_FROM = 0.3
@@ -34,8 +34,12 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 1 << 18
 # Rates are per so many characters, and every text counts as a little longer, so that a tiny one has no huge rate.
 _RATE_CHARS, _EXTRA_CHARS = 1_000, 500
+# Rates are summed in whole fractions, so that the order of the rows cannot change the sums.
+_RATE_FRACTIONS = 64
 _ROWS_PER_FITTING_TASK = 10_000
 
+_Rates = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def _ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram size, the text and the hash bucket of every n-gram. Spaces pad each text."""
@@ -51,12 +55,12 @@ def _ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rows, hashes >> (32 - BUCKET_BITS)
 
 
-def _pack(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    return np.concatenate([rows << BUCKET_BITS | values for rows, values in pairs])
-
-
-def _unpack(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return keys >> BUCKET_BITS, keys & (1 << BUCKET_BITS) - 1
+def _rates(texts: pa.Array, occurrences: Iterator[tuple[np.ndarray, np.ndarray]]) -> _Rates:
+    """Each distinct pair of a text and something that occurs in it, with the root of the rate at which it does."""
+    packed = np.concatenate([rows << BUCKET_BITS | values for rows, values in occurrences])
+    keys, counts = np.unique(packed, return_counts=True)
+    rows, values = keys >> BUCKET_BITS, keys & (1 << BUCKET_BITS) - 1
+    return rows, values, np.sqrt(counts * _RATE_CHARS / (pc.utf8_length(texts).to_numpy()[rows] + _EXTRA_CHARS))
 
 
 def _passages(text: str) -> list[str]:
@@ -73,13 +77,11 @@ class _FeatureFinder:
         self._buckets = buckets
         self._feature_of: np.ndarray | None = None
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> _Rates:
         if self._feature_of is None:
             self._feature_of = np.full(1 << BUCKET_BITS, -1, np.int32)
             self._feature_of[self._buckets] = np.arange(len(self._buckets))
-        keys, counts = np.unique(_pack(self._hits(texts)), return_counts=True)
-        rows, features = _unpack(keys)
-        return rows, features, np.sqrt(counts * _RATE_CHARS / (pc.utf8_length(texts).to_numpy()[rows] + _EXTRA_CHARS))
+        return _rates(texts, self._hits(texts))
 
     def _hits(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for rows, buckets in _ngram_buckets(texts):
@@ -129,22 +131,24 @@ class NgramClassifier:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's texts of either class each bucket occurs."""
+    """Each bucket's rates, summed over a task's texts of either class."""
     counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for batch in batches:
         for part, texts in text_slices(batch["text"], _SLICE_BYTES):
-            rows, buckets = _unpack(sorted_distinct(_pack(_ngram_buckets(texts))))
-            np.add.at(counts.ravel(), batch["label"][part].to_numpy()[rows] << BUCKET_BITS | buckets, np.int32(1))
+            rows, buckets, rates = _rates(texts, _ngram_buckets(texts))
+            cells = batch["label"][part].to_numpy()[rows] << BUCKET_BITS | buckets
+            np.add.at(counts.ravel(), cells, np.rint(rates * _RATE_FRACTIONS).astype(np.int32))
     seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
     yield pa.record_batch({"bucket": seen, "negative": counts[0, seen], "positive": counts[1, seen]})
 
 
 def _telling_ngrams(examples: DataFrame, max_features: int, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
     """The buckets whose counts differ most between the classes by a G-test, and their log-count ratios."""
-    sums = [F.sum(name).alias(name) for name in ("negative", "positive")]
+    classes = ("negative", "positive")
     per_task = examples.mapInArrow(_count_ngrams, "bucket int, negative int, positive int")
+    sums = [(F.sum(name) / _RATE_FRACTIONS).alias(name) for name in classes]
     counts = materialize(per_task.groupBy("bucket").agg(*sums))
-    totals = counts.agg(*sums).first().asDict()
+    totals = dict(zip(classes, counts.agg(*map(F.sum, classes)).first()))
     shares = {name: total / sum(totals.values()) for name, total in totals.items()}
     both = F.col("negative") + F.col("positive")
     evidence = 2 * sum(F.zeroifnull(F.col(name) * F.log(F.col(name) / (both * shares[name]))) for name in shares)
@@ -181,7 +185,7 @@ def fit_classifier(
     label: str = "toxic",
     max_training_rows: int = 50_000,
     max_features: int = 30_000,
-    min_evidence: float = 15.0,
+    min_evidence: float = 8.0,
     penalty: float = 1.0,
     seed: int = DEFAULT_SEED,
 ) -> NgramClassifier:
