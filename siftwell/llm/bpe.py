@@ -13,7 +13,8 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from os.path import commonprefix
+from functools import cache
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,20 +23,13 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from siftwell.llm.batches import text_slices
-from siftwell.llm.chunks import ChunkEncoder, encodes_by_chunks, read_tokenizer
+from siftwell.llm.chunks import BYTE_SYMBOLS, ChunkEncoder, encodes_by_chunks, plain_word, read_tokenizer
 
 _BYTES = 256
 _WORD_END = ""
 _DECODED_ROWS = 256
 
 
-def _byte_symbols() -> dict[str, int]:
-    """The byte behind each character of a vocabulary. Visible Latin-1 stands for itself, the rest follows U+00FF."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = sorted(set(range(_BYTES)) - set(visible))
-    return {chr(byte): byte for byte in visible} | {chr(_BYTES + place): byte for place, byte in enumerate(hidden)}
-
-
 def _build_trie(words: Iterable[str]) -> dict:
     """A node maps the first symbol of each edge to the edge's symbols and the node below."""
     root: dict = {}
@@ -47,7 +41,9 @@ def _build_trie(words: Iterable[str]) -> dict:
                 node[first] = (word[depth:], {})
             edge, child = node[first]
             if not word.startswith(edge, depth):
-                shared = len(commonprefix((edge, word[depth:])))
+                shared = 1
+                while word.startswith(edge[shared], depth + shared):
+                    shared += 1
                 edge, child = node[first] = (edge[:shared], {edge[shared]: (edge[shared:], child)})
             node, depth = child, depth + len(edge)
         node[_WORD_END] = word
@@ -73,7 +69,7 @@ class MergeTables:
     def parse(cls, tokenizer_json: str) -> MergeTables:
         """Read a plain byte-level BPE tokenizer. Any other kind is refused."""
         spec = json.loads(tokenizer_json)
-        model, byte_of = spec["model"], _byte_symbols()
+        model, byte_of = spec["model"], {symbol: byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
         extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
         if model["type"] != "BPE" or any(map(model.get, extras)) or not encodes_by_chunks(spec):
             raise ValueError("Not a plain byte-level BPE tokenizer")
@@ -121,7 +117,7 @@ class MergeTables:
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """The ids of each word, which is given in the vocabulary's symbols."""
-        endings, stay_apart, no_limit = self.endings, self._stay_apart, len(self.parts)
+        endings, stay_apart, no_limit = self.endings, cache(self._stay_apart), len(self.parts)
         encoded, last_tokens = {}, []
         pending = [(0, "", *branch) for branch in _build_trie(words).values()]
         while pending:
@@ -150,23 +146,27 @@ class MergeTables:
             end -= length
         return ids[::-1]
 
-    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        """The ids of each stretch of text. It is split at special tokens, and then into words."""
+    def encode_chunks(self, chunks: list[bytes]) -> list[list[int]]:
+        """The ids of each stretch of UTF-8. It is split at special tokens, and then into words."""
         specials = sorted(self.special_ids, key=len, reverse=True)
         at_specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})").split
         # Which characters are letters differs by Unicode version, so the tokenizer's own word splitter decides.
         into_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
-        def pieces(chunk: str) -> Iterator[str | int]:
-            for part in at_specials(chunk):
+        def pieces(chunk: bytes) -> Iterator[str | int]:
+            for part in at_specials(chunk.decode()):
                 if part in self.special_ids:
                     yield self.special_ids[part]
                 else:
                     yield from (word for word, _ in into_words(part))
 
-        split = [list(pieces(chunk)) for chunk in chunks]
-        encoded = self.encode_words({piece for own in split for piece in own if isinstance(piece, str)})
-        return [[token_id for piece in own for token_id in encoded.get(piece, (piece,))] for own in split]
+        words = list(map(plain_word, chunks))
+        split = {place: list(pieces(chunks[place])) for place, word in enumerate(words) if word is None}
+        encoded = self.encode_words(word for word in chain(words, *split.values()) if isinstance(word, str))
+        ids = list(map(encoded.get, words))
+        for place, own in split.items():
+            ids[place] = [token_id for piece in own for token_id in encoded.get(piece, (piece,))]
+        return ids
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""

@@ -8,10 +8,12 @@ words, whose ids do not depend on their neighbours.
 from __future__ import annotations
 
 import os
+import re
 import string
+from array import array
+from codecs import charmap_decode
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,23 @@ MAX_REMEMBERED_BYTES = 64 * 1024 * 1024
 
 _ENTRY_OVERHEAD = 120
 _SPACE_CUT, _PUNCTUATION_CUT = 1, 2
+# An optional space, and then letters of ASCII or Latin-1, in UTF-8.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+
+
+def _byte_symbols() -> str:
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    spare = iter(range(0x100, 0x200))
+    return "".join(chr(byte if byte in visible else next(spare)) for byte in range(256))
+
+
+# The character that a vocabulary has for each byte. Visible Latin-1 stands for itself, and the rest follows U+00FF.
+BYTE_SYMBOLS = _byte_symbols()
+
+
+def plain_word(chunk: bytes) -> str | None:
+    """The chunk in a vocabulary's symbols if it is plainly one word, as most are, and so needs no splitting."""
+    return charmap_decode(chunk, "strict", BYTE_SYMBOLS)[0] if _PLAIN_WORD.fullmatch(chunk) else None
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -57,14 +76,19 @@ def encodes_by_chunks(spec: dict) -> bool:
 
 
 def _depends_on_neighbours(token: dict) -> bool:
-    spelling = np.frombuffer(token["content"].encode(), np.uint8)
-    return token["lstrip"] or token["rstrip"] or token["single_word"] or _safe_cuts(spelling).any()
+    """Whether an added token looks at the text around it, or could hide across a cut or in a plain word."""
+    looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+    spelling = token["content"].encode()
+    return bool(looks_around or _safe_cuts(np.frombuffer(spelling, np.uint8)).any() or plain_word(spelling + b"a"))
 
 
 class ChunkEncoder:
-    """Encodes texts through ``encode_chunks``, which sees only chunks that are new to it. Its memory is bounded."""
+    """Encodes texts through ``encode_chunks``, which sees only the chunks that are not remembered.
+
+    It remembers the first chunks that it meets, and so the common ones, up to a bound in bytes.
+    """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(self, encode_chunks: Callable[[list[bytes]], Iterable[Sequence[int]]]):
         self._encode_chunks = encode_chunks
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
@@ -78,14 +102,15 @@ class ChunkEncoder:
         chunks = binary_array(data, chunk_offsets).dictionary_encode()
         packed = self._packed_ids(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, id_offsets = raw_bytes(pa.array(packed, pa.large_binary()).take(chunks.indices))
-        return pa.ListArray.from_arrays(id_offsets[np.searchsorted(chunk_offsets, text_offsets)] // 4, ids.view("<i4"))
+        return pa.ListArray.from_arrays(id_offsets[np.searchsorted(chunk_offsets, text_offsets)] // 4, ids.view("i4"))
 
     def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        if self._known_bytes > MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [chunk for chunk in chunks if chunk not in known]
-        for chunk, ids in zip(new, self._encode_chunks([chunk.decode() for chunk in new]), strict=True):
-            known[chunk] = pack(f"<{len(ids)}i", *ids)
-            self._known_bytes += _ENTRY_OVERHEAD + len(chunk) + 4 * len(ids)
-        return [known[chunk] for chunk in chunks]
+        packed = list(map(self._known.get, chunks))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        for place, ids in zip(new, self._encode_chunks([chunks[place] for place in new]), strict=True):
+            packed[place] = array("i", ids).tobytes()
+        if self._known_bytes < MAX_REMEMBERED_BYTES:
+            learned = {chunks[place]: packed[place] for place in new}
+            self._known |= learned
+            self._known_bytes += _ENTRY_OVERHEAD * len(learned) + sum(map(len, [*learned, *learned.values()]))
+        return packed

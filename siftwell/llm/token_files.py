@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from siftwell.llm.batches import binary_array, text_slices
-from siftwell.llm.chunks import ChunkEncoder, encodes_by_chunks, read_tokenizer
+from siftwell.llm.chunks import ChunkEncoder, encodes_by_chunks, plain_word, read_tokenizer
 from siftwell.runtime import hadoop_path
 
 MANIFEST = "manifest"
@@ -52,15 +52,20 @@ def _load_encoder(tokenizer_json: str) -> tuple[Callable[[pa.Array], pa.ListArra
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    encode_word = tokenizer.model.tokenize
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_text(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode_chunks(chunks: list[bytes]) -> Iterator[list[int]]:
+        for chunk, word in zip(chunks, map(plain_word, chunks)):
+            yield [token.id for token in encode_word(word)] if word else encode_text(chunk.decode())
 
     def encode_whole(texts: pa.Array) -> pa.ListArray:
-        return pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
+        return pa.array(map(encode_text, texts.to_pylist()), pa.list_(pa.int32()))
 
     by_chunks = encodes_by_chunks(json.loads(tokenizer_json))
-    return ChunkEncoder(encode) if by_chunks else encode_whole, max(tokenizer.get_vocab().values())
+    return ChunkEncoder(encode_chunks) if by_chunks else encode_whole, max(tokenizer.get_vocab().values())
 
 
 @dataclass(frozen=True)

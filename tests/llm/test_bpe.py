@@ -50,7 +50,7 @@ def test_a_token_that_its_own_text_never_becomes_is_not_used():
     symbols = [*list(spec["model"]["vocab"])[:256], *map("".join, merges)]
     spec["model"] |= {"vocab": {symbol: place for place, symbol in enumerate(symbols)}, "merges": merges}
     small = json.dumps(spec | {"added_tokens": []})
-    assert MergeTables.parse(small).encode_chunks(["abc"]) == [Tokenizer.from_str(small).encode("abc").ids]
+    assert MergeTables.parse(small).encode_chunks([b"abc"]) == [Tokenizer.from_str(small).encode("abc").ids]
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark):
