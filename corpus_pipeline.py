@@ -7,6 +7,8 @@ and empty texts, null ids, repeated rows and empty tables are treated as each op
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from siftwell.llm.line_templates import drop_recurring_lines
 from siftwell.llm.queries import read_corpus_table, standard_mix, toxicity_model
 from siftwell.llm.toxicity import drop_toxic
 from siftwell.runtime import materialize
+from siftwell.session import build_session
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -78,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn documents into a weighted, tokenized training corpus.")
+    parser.add_argument("--data", required=True, help="folder of the documents and labels tables")
+    parser.add_argument("--out", required=True, help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("siftwell corpus"), args.data).write.parquet(args.out)
