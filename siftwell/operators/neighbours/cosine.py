@@ -10,14 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from siftwell.operators.neighbours.matrices import (
-    earlier_copies,
-    nearest_by_cosine,
-    nearest_directions,
-    to_matrix,
-    unit_rows,
-)
-from siftwell.operators.neighbours.tiles import TILE_ROWS, hits_schema, search_cells, without_surplus_copies
+from siftwell.operators.neighbours.inverted import InvertedIndex
+from siftwell.operators.neighbours.matrices import earlier_copies, nearest_directions, to_matrix, unit_rows
+from siftwell.operators.neighbours.tiles import TILE_ROWS, hits_schema
 from siftwell.operators.ordering import top_n_per_group
 from siftwell.runtime import MAX_BROADCAST_BYTES, materialize
 
@@ -26,14 +21,14 @@ class CosineSearch:
     """A corpus of ``(point_id, vector)``, prepared once for any number of searches.
 
     A corpus that fits ``max_broadcast_bytes`` goes to every executor, and queries are answered
-    where they lie, without a shuffle. A larger one is stored, and queries that fit go to it
-    instead. Only if both sides are large do they meet in tiles. The results are the same.
+    where they lie, without a shuffle. A larger one is stored in cells, and queries that fit go to
+    it instead. More queries visit only the cells that can hold their neighbours. The results are the same.
     """
 
     def __init__(
         self, points: DataFrame, dims: int, max_broadcast_bytes: int = MAX_BROADCAST_BYTES, tile_rows: int = TILE_ROWS
     ):
-        self._tile_rows, self._capacity = tile_rows, max_broadcast_bytes // (8 * dims)
+        self._dims, self._tile_rows, self._capacity = dims, tile_rows, max_broadcast_bytes // (8 * dims)
         hit = StructType().add("point_id", points.schema["point_id"].dataType).add("distance", DoubleType())
         self._hits_type = ArrayType(hit)
 
@@ -41,8 +36,8 @@ class CosineSearch:
         self._is_empty = len(head) == 0
         self._shared = None
         if len(head) > self._capacity:
-            self._points = materialize(points)
-            self._points_by_k: dict[int, DataFrame] = {}
+            self._points = points
+            self._index_by_k: dict[int, InvertedIndex] = {}
         elif len(head):
             vectors = to_matrix(head["vector"])
             corpus = head["point_id"].combine_chunks(), unit_rows(vectors), earlier_copies(vectors)
@@ -50,8 +45,8 @@ class CosineSearch:
 
     def prepare(self, k: int) -> None:
         """Store what searches for ``k`` neighbours share, so that none of them has to work it out again."""
-        if self._shared is None and not self._is_empty and k not in self._points_by_k:
-            self._points_by_k[k] = materialize(without_surplus_copies(self._points, k))
+        if self._shared is None and not self._is_empty and k not in self._index_by_k:
+            self._index_by_k[k] = InvertedIndex.build(self._points, self._dims, k)
 
     def with_hits(self, queries: DataFrame, key: str, vector: Column, k: int) -> DataFrame:
         """Add ``hits``: up to ``k`` structs ``(point_id, distance)``, nearest first, lower id on ties.
@@ -89,13 +84,11 @@ class CosineSearch:
         return search.asNondeterministic()(vector)
 
     def _search_stored(self, probes: DataFrame, k: int) -> DataFrame:
-        points = self._points_by_k.get(k) or materialize(without_surplus_copies(self._points, k))
+        index = self._index_by_k.get(k) or InvertedIndex.build(self._points, self._dims, k)
         if 0 < probes.count() <= self._capacity:
-            found = _scan_for(probes, points, k)
+            best = top_n_per_group(_scan_for(probes, index.points, k), ["query_id"], ["distance", "point_id"], k)
         else:
-            probes, points = (side.withColumn("cell", F.lit(0)) for side in (probes, points))
-            found = search_cells(probes, points, k, nearest_by_cosine, self._tile_rows)
-        best = top_n_per_group(found, ["query_id"], ["distance", "point_id"], k)
+            best = index.search_exactly(probes, self._tile_rows)
         ranked = F.array_sort(F.collect_list(F.struct("rnk", F.struct("point_id", "distance").alias("hit"))))
         return best.groupBy("query_id").agg(ranked["hit"].alias("hits"))
 

@@ -1,7 +1,8 @@
-"""Approximate cosine search through an inverted file (Sivic and Zisserman, 2003).
+"""Cosine search through an inverted file (Sivic and Zisserman, 2003).
 
 K-means cuts the corpus into cells, and a query is joined only with the cells whose centres are
-nearest to it. How many cells that takes depends on the data, so it is measured, not assumed.
+nearest to it. How many cells that takes depends on the data, so it is measured, not assumed. An
+exact search goes on to every cell that the triangle inequality of angles cannot rule out.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,10 @@ TRAINING_DISTANCES_PER_TASK = 5_000_000
 MIN_TRAINING_POINTS_PER_TASK = 2_000
 KMEANS_ITERATIONS = 6
 
+# How far rounding can move an angle, and how many angles a task works on at once.
+_ANGLE_SLACK = 1e-6
+_ANGLES_AT_ONCE = 2**20
+
 
 @dataclass(frozen=True)
 class InvertedIndex:
@@ -69,9 +75,50 @@ class InvertedIndex:
         probes = self.probes_needed(queries, recall, seed)
         log.info("Probing %d of %d cells for a recall of %.2f", probes, len(self.cells), recall)
         cells = _nearest_cells(queries.sparkSession, self.cells, self.centres, probes)
-        routed = materialize(queries.withColumn("cells", cells))
+        return self._best(self._visit(materialize(queries.withColumn("cells", cells)), tile_rows))
+
+    def search_exactly(self, queries: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+        """:meth:`search` for the true nearest points. Those of the nearest cells bound how far any can be."""
+        cells = _nearest_cells(queries.sparkSession, self.cells, self.centres, self.k)
+        near = materialize(queries.withColumn("cells", cells))
+        so_far = materialize(self._best(self._visit(near, tile_rows)).drop("rnk"))
+        bounded = near.join(so_far.groupBy("query_id").agg(F.max("distance").alias("reach")), "query_id")
+        further = F.array_except(self.cells_within(F.col("vector"), F.col("reach")), "cells")
+        return self._best(so_far.unionByName(self._visit(materialize(bounded.withColumn("cells", further)), tile_rows)))
+
+    def cells_within(self, vector: Column, distance: Column) -> Column:
+        """The cells that may hold a point within ``distance`` of ``vector``."""
+        shared = self.points.sparkSession.sparkContext.broadcast((self.cells, self.centres, self._radii))
+
+        @F.arrow_udf("array<long>")
+        def reachable(vectors: pa.Array, distances: pa.Array) -> pa.Array:
+            names, centres, radii = shared.value
+            directions, reaches = unit_rows(to_matrix(vectors)), _angle(1 - distances.to_numpy()) + _ANGLE_SLACK
+            found = []
+            for rows in np.array_split(np.arange(len(vectors)), len(vectors) * len(names) // _ANGLES_AT_ONCE + 1):
+                found += [names[near] for near in _angle(directions[rows] @ centres.T) - radii <= reaches[rows, None]]
+            return pa.array(found, pa.list_(pa.int64()))
+
+        return reachable(vector, distance)
+
+    @cached_property
+    def _radii(self) -> np.ndarray:
+        """For each cell, the widest angle between its centre and one of its points."""
+        shared = self.points.sparkSession.sparkContext.broadcast((self.cells, self.centres))
+
+        @F.arrow_udf("double")
+        def from_centre(vectors: pa.Array, cells: pa.Array) -> pa.Array:
+            names, centres = shared.value
+            return pa.array(_angle((unit_rows(to_matrix(vectors)) * centres[names.searchsorted(cells)]).sum(axis=1)))
+
+        widest = self.points.groupBy("cell").agg(F.max(from_centre("vector", "cell")))
+        return widest.toArrow().sort_by("cell")[1].to_numpy()
+
+    def _visit(self, routed: DataFrame, tile_rows: int) -> DataFrame:
         sizes = dict(zip(self.cells.tolist(), self.sizes.tolist()))
-        found = search_listed_cells(routed, self.points, sizes, self.k, nearest_by_cosine, tile_rows)
+        return search_listed_cells(routed, self.points, sizes, self.k, nearest_by_cosine, tile_rows)
+
+    def _best(self, found: DataFrame) -> DataFrame:
         best = top_n_per_group(found, ["query_id"], ["distance", "point_id"], self.k)
         return best.select("query_id", "rnk", "point_id", "distance")
 
@@ -104,6 +151,10 @@ class InvertedIndex:
         return max(k, int(np.quantile(depths, recall, method="higher")))
 
 
+def _angle(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
 def _learn_centres(points: DataFrame, size: int, seed: int) -> np.ndarray:
     cells = min(MAX_CELLS, size, math.ceil(2 * math.sqrt(size)))
     wanted = min(size, cells * TRAINING_POINTS_PER_CELL)

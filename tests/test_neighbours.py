@@ -58,6 +58,19 @@ def test_approximate_search_probes_as_much_as_the_data_needs(spark, spread):
     assert (index.probes_needed(asked) < len(index.cells) / 8) == (spread < 1)
 
 
+def test_exact_search_passes_over_most_cells_of_clustered_vectors(spark):
+    chance = np.random.default_rng(3)
+    topics = chance.normal(size=(12, 16))
+    points, queries = (topics[chance.integers(12, size=n)] + 0.2 * chance.normal(size=(n, 16)) for n in (900, 200))
+    distances = cosine_distances(queries, points)
+    index, asked = InvertedIndex.build(vector_table(spark, points), 16, 3), vector_table(spark, queries, "query_id")
+
+    expected = [(n, rank, p) for n, best in enumerate(distances.argsort()[:, :3]) for rank, p in enumerate(best, 1)]
+    assert_rows(index.search_exactly(asked, tile_rows=100).drop("distance"), expected)
+    visited = F.size(index.cells_within(F.col("vector"), F.lit(np.sort(distances)[:, 2].max())))
+    assert asked.agg(F.avg(visited)).first()[0] < len(index.cells) / 4
+
+
 def test_nearly_all_nearest_articles_are_found_and_always_the_same(spark, data_dir):
     articles = {article: vector for article, _, _, vector in current_articles(table_rows(data_dir, "help_articles"))}
     asked = {q["question_id"]: q["embedding"] for q in table_rows(data_dir, "questions") if is_usable(q["embedding"])}
