@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,22 +41,23 @@ class LatestTable:
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of versions."""
         self._changes.write(self._latest(rows), batch_id)
-        snapshot, unmerged = self._live_batches()
-        if not unmerged or len(unmerged) % self._batches_per_snapshot:
+        if (batch_id + 1) % self._batches_per_snapshot:
             return
-        if self._changes.read(unmerged).count() >= MIN_CHANGED_SHARE * self._snapshots.read(snapshot).count():
-            self._snapshots.write(self.read(), unmerged[-1])
-
-    def read(self) -> DataFrame:
-        """The latest row of every key."""
-        snapshot, unmerged = self._live_batches()
+        # Looking back from this batch touches only the live folders, however many older ones there are.
+        snapshot = list(islice(filter(self._snapshots.has, range(batch_id, -1, -1)), 1))
+        unmerged = list(filter(self._changes.has, range(max(snapshot, default=-1) + 1, batch_id + 1)))
         settled = self._snapshots.read(snapshot)
-        return self._latest(settled.unionByName(self._changes.read(unmerged))) if unmerged else settled
+        if unmerged and self._changes.read(unmerged).count() >= MIN_CHANGED_SHARE * settled.count():
+            self._snapshots.write(self._merged(settled, unmerged), batch_id)
 
-    def _live_batches(self) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the changes since. No older folder is read again."""
+    def read(self) -> DataFrame:
+        """The latest row of every key: the newest snapshot, and the changes since. No older folder is read."""
         snapshot = self._snapshots.batch_ids()[-1:]
-        return snapshot, [batch_id for batch_id in self._changes.batch_ids() if batch_id > max(snapshot, default=-1)]
+        unmerged = [batch_id for batch_id in self._changes.batch_ids() if batch_id > max(snapshot, default=-1)]
+        return self._merged(self._snapshots.read(snapshot), unmerged)
+
+    def _merged(self, settled: DataFrame, unmerged: list[int]) -> DataFrame:
+        return self._latest(settled.unionByName(self._changes.read(unmerged))) if unmerged else settled
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, [self._key], self._version)
