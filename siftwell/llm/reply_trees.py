@@ -23,7 +23,7 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each reply to the one before.
 
     Every row is a message, repeated ones too. Rows of one turn are ordered by role and text, and
-    nulls come last.
+    nulls come last. One task numbers a conversation, which has to fit in one row of output anyway.
     """
     order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
     numbered = turns.select("conv_id", F.row_number().over(order).cast("long").alias("message_id"), "role", "text")

@@ -2,6 +2,8 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from siftwell.llm import queries
 from siftwell.llm.components import component_roots
@@ -52,6 +54,19 @@ def test_pruning_follows_the_posterior():
         assert dropped < 1e-3 <= kept
 
 
+@pytest.mark.parametrize(("shared", "survives"), [(40, True), (10, False)], ids=["at the threshold", "far below"])
+def test_signatures_keep_every_pair_at_the_threshold_and_prune_distant_ones(shared, survives):
+    join, texts = JaccardJoin(), [text_of(pair, ngrams + 4) for pair in range(1_000) for ngrams in (50, shared)]
+    signatures = join.sketch(pa.array(texts)).field("signature").to_pylist()
+    values = np.frombuffer(b"".join(signatures), np.uint16).reshape(1_000, 2, -1)
+    equal, similarity = values[:, 0] == values[:, 1], shared / 50
+    assert equal.mean() == pytest.approx(similarity, abs=0.005)
+    assert equal.sum(axis=1).var() == pytest.approx(equal.shape[1] * similarity * (1 - similarity), rel=0.15)
+    in_a_bucket = equal.reshape(1_000, join.bands, -1).all(axis=2).any(axis=1)
+    hopeful = np.all([equal[:, :seen].sum(axis=1) >= needed for seen, needed in join.matches_needed().items()], axis=0)
+    assert ((in_a_bucket & hopeful) == survives).all()
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(2).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((node, 900) for node in range(100, 400)), (950, 950)]
