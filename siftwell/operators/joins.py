@@ -11,6 +11,8 @@ from siftwell.functions.columns import all_of, named
 from siftwell.runtime import fits_broadcast, materialize
 
 KEY_BUCKETS = 65_536
+# Salts are hashed to tasks, so a key needs more of them than tasks for its rows to fall evenly.
+SALTS_PER_TASK = 4
 
 
 def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,14 +52,14 @@ def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str) -
     """Give each of ``rows`` one ``salt``, and each row of ``table`` all that its key has.
 
     A first scan counts the rows in a fixed number of buckets of keys. Only the rows of ``table``
-    in crowded buckets are copied, once per task.
+    in crowded buckets are copied.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Hashed as the same types, so that equal keys of both sides fall in one bucket.
     bucket = F.pmod(F.xxhash64(*(named(key).cast(rows.schema[key].dataType) for key in keys)), F.lit(KEY_BUCKETS))
     sizes = rows.groupBy(bucket.alias("_bucket")).count()
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    salts = F.broadcast(materialize(sizes.select("_bucket", F.ceil(share * tasks).alias("_salts")).coalesce(1)))
+    salts = F.broadcast(materialize(sizes.select("_bucket", F.ceil(share * all_salts).alias("_salts")).coalesce(1)))
 
     def with_salt(side: DataFrame, value: Column) -> DataFrame:
         return side.withColumn("_bucket", bucket).join(salts, "_bucket").withColumn(salt, value).drop(*salts.columns)

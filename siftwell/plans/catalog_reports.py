@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.operators.joins import lookup
+from siftwell.operators.joins import lookup_stored
 from siftwell.operators.ordering import sort_order, top_k, top_n_per_group, with_position
 from siftwell.operators.reconcile import compare_tables
 from siftwell.operators.sql import run_sql
@@ -81,7 +81,7 @@ def rank_books(books: DataFrame, categories: DataFrame) -> DataFrame:
     """Every book's place in its category, however large the category is."""
     listed = books.select("category_id", "book_id", "title", "rating", "price_inr").dropna(subset="category_id")
     ranked = with_position(listed, best_first(listed), "rnk", by=["category_id"])
-    return lookup(ranked, categories, ["category_id"]).select(*RANKING_COLUMNS)
+    return lookup_stored(ranked, categories, ["category_id"]).select(*RANKING_COLUMNS)
 
 
 @dataclass(frozen=True)

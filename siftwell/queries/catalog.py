@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from siftwell.functions import numbers
 from siftwell.operators import dimensions
 from siftwell.operators.constraints import count_violations
-from siftwell.operators.joins import lookup
+from siftwell.operators.joins import lookup_stored
 from siftwell.operators.ordering import with_position
 from siftwell.operators.reconcile import compare_runs, compare_tables
 from siftwell.operators.reshape import union_all
@@ -73,7 +73,7 @@ def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and store the scraped records, and return the stored books with their category's name."""
     cleaned = cleaning.Cleaning.of(read_table(spark, data_dir, "raw_books")).records()
     stored = load_catalog(cleaned, ["row_id"], scratch_path(spark, "catalog"))
-    return lookup(stored.books, stored.categories, ["category_id"]).select(*BOOK_COLUMNS, "category_name")
+    return lookup_stored(stored.books, stored.categories, ["category_id"]).select(*BOOK_COLUMNS, "category_name")
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
