@@ -67,15 +67,15 @@ def test_the_format_and_its_mask_among_odd_messages(spark):
 
 
 def test_escaping_removes_every_control_string_and_can_be_undone(spark):
-    texts = literal_table(spark, zip(hostile_texts(3_000)), "text string")
-    for text, escaped, restored in texts.select("text", escape(F.col("text")), unescape(escape(F.col("text")))).collect():
+    texts = literal_table(spark, zip(hostile_texts(3_000)), "text string").withColumn("escaped", escape(F.col("text")))
+    for text, escaped, restored in texts.select("*", unescape(F.col("escaped"))).collect():
         assert restored == text and not any(mark in escaped for mark in CONTROL_STRINGS)
 
 
 def test_linear_conversations_are_read_back_whole(spark):
     chance, roles = random.Random(8), ["user", "assistant", "assistant", "system", None, "[TEXT]"]
     texts = [*hostile_texts(60), *ODD_TEXTS, text_of("long", 100_000)]
-    rows = [(number % 9, chance.choice([None, *range(6)]), chance.choice(roles), text) for number, text in enumerate(texts)]
+    rows = [(n % 9, chance.choice([None, *range(6)]), chance.choice(roles), text) for n, text in enumerate(texts)]
     rows += rows[:5]
     expected = []
     for conv_id in range(9):
