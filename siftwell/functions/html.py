@@ -26,7 +26,7 @@ from siftwell.functions.text import WHITE_SPACE
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_REFERENCE = re.compile(r"&(#?[0-9A-Za-z]+;?)")
+_ENTITY = re.compile(r"&(#?[0-9A-Za-z]+;?)")
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
@@ -146,15 +146,15 @@ def _attribute(attribute_text: str, name: str) -> str | None:
     """The decoded value of one of a start tag's attributes. Of a repeated one, the last counts."""
     for key, double, single, bare in reversed(_ATTRIBUTE.findall(attribute_text)):
         if key.lower() == name:
-            return _REFERENCE.sub(_decode_in_attribute, double or single or bare)
+            return _ENTITY.sub(_decode_in_attribute, double or single or bare)
     return None
 
 
-def _decode_in_attribute(reference: re.Match[str]) -> str:
+def _decode_in_attribute(entity: re.Match[str]) -> str:
     """By the HTML rule, a name without ``;`` stays if ``=``, a letter or a digit follows, as in ``&section=2``."""
-    name = reference[1]
-    starts_parameter = not name.endswith(";") and reference.string.startswith("=", reference.end())
-    return unescape(reference[0]) if name[0] == "#" or (name in html5 and not starts_parameter) else reference[0]
+    name = entity[1]
+    starts_parameter = not name.endswith(";") and entity.string.startswith("=", entity.end())
+    return unescape(entity[0]) if name[0] == "#" or (name in html5 and not starts_parameter) else entity[0]
 
 
 def _resolve(page_url: str, href: str) -> str:

@@ -7,7 +7,10 @@ give unseen ones all zeros.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
+from fractions import Fraction
 from typing import NamedTuple
 from zlib import crc32
 
@@ -20,8 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import constant, named, nan_to_null, require_columns
-from siftwell.operators.distributions import scaling
-from siftwell.operators.missing import fill_missing, medians
+from siftwell.operators.missing import medians
 from siftwell.operators.reshape import known_values
 from siftwell.runtime import literal_table, run_concurrently
 
@@ -69,9 +71,28 @@ class CategoricalFeature(NamedTuple):
 def learn_numeric(rows: DataFrame, columns: Sequence[str]) -> list[NumericFeature]:
     """A feature for each of ``columns`` that has any value."""
     fills = {name: fill for name, fill in medians(rows, columns).items() if fill is not None}
-    filled = known_values(fill_missing(rows, fills), list(fills))
-    scales = {name: rest for name, *rest in filled.groupBy("column_name").agg(*scaling(F.col("value"))).collect()}
-    return [NumericFeature(name, fill, *scales[name]) for name, fill in fills.items()]
+    # A median is within one deviation of the mean, so little cancels in a variance that is taken around it.
+    gaps = [F.zeroifnull(nan_to_null(named(name).cast("double")) - fill) for name, fill in fills.items()]
+    means = _exact_means(rows, [*gaps, *(gap * gap for gap in gaps)]) if gaps else []
+    return [
+        NumericFeature(name, fill, fill + shift, math.sqrt(max(square - shift**2, 0)) or 1.0)
+        for (name, fill), shift, square in zip(fills.items(), means, means[len(gaps) :])
+    ]
+
+
+def _exact_means(rows: DataFrame, terms: Sequence[Column]) -> list[float]:
+    """Means that are the same to the last bit for any order of the rows, which matters to a value on a tree's cut.
+
+    Doubles with one exponent are added as integers.
+    """
+    power = F.floor(F.log2(F.abs("value"))) - 53
+    digits = (F.col("value") / F.pow(2.0, power)).try_cast("long").cast("decimal(28,0)")
+    values = rows.select(F.posexplode(F.array(*terms)).alias("term", "value"))
+    sums, counts = Counter(), Counter()
+    for term, exponent, total, count in values.groupBy("term", power).agg(F.sum(digits), F.count("*")).collect():
+        sums[term] += int(total or 0) * Fraction(2) ** (exponent if total else 0)
+        counts[term] += count
+    return [float(sums[term] / counts[term]) for term in range(len(terms))]
 
 
 def learn_categorical(rows: DataFrame, columns: Sequence[str]) -> list[CategoricalFeature]:
