@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from siftwell.functions.draws import bootstrap_count, draw_fraction
-from siftwell.ml import forests, metrics
+from siftwell.ml import metrics
 from siftwell.ml.forests import ForestSettings, fit_forest
 from siftwell.ml.linear import coefficient_table, fit_least_squares, fit_logistic
 from siftwell.ml.out_of_bag import fit_bagged_forest, score_out_of_bag
@@ -234,7 +234,7 @@ def test_tuning_puts_forests_together_from_groves_of_bounded_size(spark, monkeyp
         return grove(settings, number, trees, features)
 
     monkeypatch.setattr(ForestSettings, "grove", noting_size)
-    monkeypatch.setattr(forests, "SHALLOW_GROVE_TREES", 2)
+    monkeypatch.setattr("siftwell.ml.tuning.GROVE_TREES", 2)
     tuning = tune_forest(rows, Task("id", "y", ["x"], []), forest_grid([3], ["sqrt"], [3, 7]), folds=2)
     assert list(tuning.fold_accuracies.values()) == [[1, 1], [1, 1]]
     assert (max(grown), sum(grown)) == (2, 2 * 7)
