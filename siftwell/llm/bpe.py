@@ -9,9 +9,11 @@ nothing is shuffled.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 from itertools import chain
@@ -28,6 +30,20 @@ from siftwell.llm.chunks import BYTE_SYMBOLS, ChunkEncoder, encodes_by_chunks, p
 _BYTES = 256
 _WORD_END = ""
 _DECODED_ROWS = 256
+# The text whose new words make one trie. A larger trie shares more prefixes.
+_TRIE_TEXT_BYTES = 1 << 22
+
+
+@contextmanager
+def _cycle_search_paused() -> Iterator[None]:
+    """A trie has no reference cycles, but Python would search it for some again and again as it grows."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
 
 
 def _build_trie(words: Iterable[str]) -> dict:
@@ -135,7 +151,8 @@ class MergeTables:
                         break
             if _WORD_END in node:
                 encoded[node.pop(_WORD_END)] = self._unwind(last_tokens)
-            pending += [(depth, tail, *branch) for branch in node.values()]
+            if node:
+                pending += [(depth, tail, *branch) for branch in node.values()]
         return encoded
 
     def _unwind(self, last_tokens: list[tuple[int, int]]) -> list[int]:
@@ -162,7 +179,8 @@ class MergeTables:
 
         words = list(map(plain_word, chunks))
         split = {place: list(pieces(chunks[place])) for place, word in enumerate(words) if word is None}
-        encoded = self.encode_words(word for word in chain(words, *split.values()) if isinstance(word, str))
+        with _cycle_search_paused():
+            encoded = self.encode_words(word for word in chain(words, *split.values()) if isinstance(word, str))
         ids = list(map(encoded.get, words))
         for place, own in split.items():
             ids[place] = [token_id for piece in own for token_id in encoded.get(piece, (piece,))]
@@ -194,7 +212,7 @@ class BytePairCodec:
 
         def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = ChunkEncoder(MergeTables(**shared.value).encode_chunks)
-            return (encoder(texts) for batch in batches for _, texts in text_slices(batch))
+            return (encoder(texts) for batch in batches for _, texts in text_slices(batch, _TRIE_TEXT_BYTES))
 
         # Marked so that the optimizer does not encode a text again for each use of its ids.
         return F.arrow_udf(encode_all, "array<int>").asNondeterministic()(text)
@@ -218,7 +236,7 @@ class BytePairCodec:
         def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tables = MergeTables(**shared.value)
             encoder = ChunkEncoder(tables.encode_chunks)
-            for ids in (encoder(texts) for batch in batches for _, texts in text_slices(batch)):
+            for ids in (encoder(texts) for batch in batches for _, texts in text_slices(batch, _TRIE_TEXT_BYTES)):
                 yield pa.StructArray.from_arrays([ids, tables.decode(ids)], ["ids", "decoded"])
 
         return F.arrow_udf(there_and_back, "ids array<int>, decoded string").asNondeterministic()(text)
