@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from siftwell.llm.batches import text_slices
 from siftwell.llm.reply_trees import choose_paths
 
+PART_TURNS = 1_024
+
 START = "<s>"
 TRAINED_ROLE = "assistant"
 # What opens and closes a turn of each role. Any other role is spelled out between the first two of NAMED_ROLE.
@@ -52,17 +54,21 @@ def _mark(role: Column, side: int, otherwise: Column) -> Column:
     return F.coalesce(*(F.when(role == name, pair[side]) for name, pair in MARKS.items()), otherwise)
 
 
-def format_paths(paths: DataFrame) -> DataFrame:
-    """One row per path of :func:`choose_paths`, with its ``formatted`` text and ``loss_spans``.
+def format_paths(paths: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """Each path of :func:`choose_paths` as its ``formatted`` text and ``loss_spans``.
 
-    A span is the ``start`` and ``end`` of an assistant's text, in code points from 0. A null role
-    or text is written as empty.
+    A row holds up to ``part_turns`` turns, so a path of any length fits a task. A longer one has
+    ``n_parts`` rows, whose texts in order of ``part``, from 1, are the conversation. A span is the
+    ``start`` and ``end`` of an assistant's text, in code points from 0 of its row's text. A null
+    role or text is written as empty.
     """
     path = ("conv_id", "branch", "branch_score")
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     spelled_role = F.concat(F.lit(NAMED_ROLE[0]), escape(role), F.lit(NAMED_ROLE[1]))
-    parts = paths.select(
+    pieces = paths.select(
         *path,
+        F.ceil(F.col("turn") / part_turns).alias("part"),
+        F.ceil(F.col("n_turns") / part_turns).alias("n_parts"),
         "turn",
         (role == TRAINED_ROLE).alias("trained"),
         _mark(role, 0, spelled_role).alias("opening"),
@@ -70,23 +76,24 @@ def format_paths(paths: DataFrame) -> DataFrame:
         _mark(role, 1, F.lit(NAMED_ROLE[2])).alias("closing"),
     )
     written = F.concat("opening", "body", "closing")
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("turn")
-    placed = parts.withColumn("end", len(START) + F.sum(F.length(written)).over(so_far) - F.length("closing"))
+    lead = F.when(F.col("part") == 1, START).otherwise("")
+    so_far = Window.partitionBy("conv_id", "branch", "part").orderBy("turn")
+    placed = pieces.withColumn("end", F.length(lead) + F.sum(F.length(written)).over(so_far) - F.length("closing"))
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     turns = F.sort_array(F.collect_list(F.struct("turn", written.alias("written"))))
-    return placed.groupBy(*path).agg(
-        F.concat(F.lit(START), F.array_join(turns["written"], "")).alias("formatted"),
+    return placed.groupBy(*path, "part", "n_parts").agg(
+        F.concat(lead, F.array_join(turns["written"], "")).alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("trained"), span))).alias("loss_spans"),
     )
 
 
-def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
+def format_conversations(messages: DataFrame, branches: int = 1, part_turns: int = PART_TURNS) -> DataFrame:
     """Each reply tree's best ``branches`` paths, each formatted as one conversation."""
-    return format_paths(choose_paths(messages, branches))
+    return format_paths(choose_paths(messages, branches), part_turns)
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of every turn of a formatted conversation."""
+    """The ``role`` and ``text`` of every turn of a formatted conversation, or of one part of it."""
     openings = _any_of([*(opening for opening, _ in MARKS.values()), NAMED_ROLE[0]])
     marks = _any_of(CONTROL_STRINGS)
 

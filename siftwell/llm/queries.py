@@ -11,13 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftwell.llm.bpe import BytePairCodec
-from siftwell.llm.chat_template import format_conversations, masked_texts, parse_turns
 from siftwell.llm.compression import QualityRules
 from siftwell.llm.jaccard import similarity_classes
 from siftwell.llm.line_templates import drop_recurring_lines
 from siftwell.llm.mixing import Mix, Mixer, measure_documents, source_sizes
 from siftwell.llm.permutation_index import nearest_neighbours
-from siftwell.llm.reply_trees import chain_turns
 from siftwell.llm.suffix_trees import remove_repeats
 from siftwell.llm.token_files import TokenWriter, read_documents
 from siftwell.llm.toxicity import NgramClassifier, fit_classifier, score_documents
@@ -55,25 +53,6 @@ def standard_mix(documents: DataFrame) -> Mix:
     return Mixer().mix(measured, dict(zip(sources, cycle(SOURCE_WEIGHTS))))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format linear conversations, and summarise the turns and the masked text that are read back."""
-    read_back = format_conversations(chain_turns(turns)).select(
-        "conv_id",
-        parse_turns(F.col("formatted")).alias("turns"),
-        F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-    )
-    listed = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        _sha256(F.array_join(listed, "")).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        _sha256(F.col("loss")).alias("loss_sha256"),
-        "formatted_chars",
-    )
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether its label was held out."""
     scored = score_documents(read_corpus_table(spark, data_dir), toxicity_model(spark, data_dir))

@@ -3,45 +3,57 @@
 Paths are followed by self-joins that double their reach, so a thread of n replies takes log2(n)
 of them. Each join's table of jumps is kept. Once the leaves are ranked, the same jumps list the
 messages of the chosen paths only, and no other path is ever spelled out.
+
+The joins move ids and scores, never texts. A tree leaves them once their reach covers it, so one
+very long thread adds nothing to what the others store and shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftwell.functions.columns import nan_to_null
-from siftwell.operators.joins import lookup_stored
-from siftwell.operators.ordering import top_n_per_group
+from siftwell.operators.joins import lookup, lookup_stored
+from siftwell.operators.ordering import top_n_per_group, with_position
+from siftwell.operators.reshape import union_all
 from siftwell.runtime import materialize
 
 _MESSAGE = ["conv_id", "message_id"]
 _SUMS = ("n_turns", "n_scores", "score_sum")
+# A path that has no root after as many steps as its tree has messages runs in a loop.
+_OPEN = "above IS NOT NULL AND n_turns < tree_size"
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each reply to the one before.
 
     Every row is a message, repeated ones too. Rows of one turn are ordered by role and text, and
-    nulls come last. One task numbers a conversation, which has to fit in one row of output anyway.
+    nulls come last. The whole table is numbered in even slices, however long one conversation is.
+    So the parent of a first turn is not in its conversation, which makes that turn a root.
     """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    numbered = turns.select("conv_id", F.row_number().over(order).cast("long").alias("message_id"), "role", "text")
+    columns = ("conv_id", "turn", "role", "text")
+    numbered = with_position(turns.select(*columns), list(map(F.asc_nulls_last, columns)), "message_id").drop("turn")
     return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(None).cast("double")})
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
+def _distinct_messages(messages: DataFrame, *content: str) -> DataFrame:
+    """One row per message with its parent, its score and the ``content`` columns, which only break ties."""
     score = nan_to_null(F.col("score").cast("double")).alias("score")
-    named = messages.select(*_MESSAGE, "parent_id", "role", "text", score).dropna(subset=_MESSAGE)
-    order = [F.desc_nulls_last("score"), "parent_id", "role", "text"]
+    named = messages.select(*_MESSAGE, "parent_id", score, *content).dropna(subset=_MESSAGE)
+    order = [F.desc_nulls_last("score"), "parent_id", *content]
     return top_n_per_group(named, _MESSAGE, order, 1, "copy").drop("copy")
 
 
-def _first_jumps(messages: DataFrame) -> DataFrame:
+def _first_jumps(replies: DataFrame) -> DataFrame:
     """Each message as a path of one, and ``above``: its parent, if there is such a message."""
-    present = messages.select("conv_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("above"))
-    return lookup_stored(messages.drop("role", "text"), present, ["conv_id", "parent_id"], "left").select(
+    sized = lookup(replies, replies.groupBy("conv_id").agg(F.count("*").alias("tree_size")), ["conv_id"])
+    present = replies.select("conv_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("above"))
+    return lookup_stored(sized, present, ["conv_id", "parent_id"], "left").select(
         *_MESSAGE,
+        "tree_size",
         "above",
         F.lit(1).cast("long").alias("n_turns"),
         F.col("score").isNotNull().cast("long").alias("n_scores"),
@@ -49,55 +61,65 @@ def _first_jumps(messages: DataFrame) -> DataFrame:
     )
 
 
-def _doubled(jumps: DataFrame) -> DataFrame:
+def _rooted(tables: Sequence[DataFrame]) -> DataFrame:
+    """The paths that have reached a root. Each is in the table of the join that brought it there."""
+    return union_all(tables).where("above IS NULL")
+
+
+def _doubled(tables: Sequence[DataFrame]) -> DataFrame:
     """Each path that has not reached a root, continued by the path above it."""
+    open_paths, reach = tables[-1].where(_OPEN), 2 ** (len(tables) - 1)
+    paths = _rooted(tables).where(F.col("tree_size") > reach).unionByName(open_paths)
     renamed = [F.col(name).alias(f"next_{name}") for name in ("above", *_SUMS)]
-    further = jumps.select("conv_id", F.col("message_id").alias("above"), *renamed)
-    continued = lookup_stored(jumps.where("above IS NOT NULL"), further, ["conv_id", "above"]).select(
+    further = paths.select("conv_id", F.col("message_id").alias("above"), *renamed)
+    return lookup_stored(open_paths, further, ["conv_id", "above"]).select(
         *_MESSAGE,
+        "tree_size",
         F.col("next_above").alias("above"),
         *((F.col(name) + F.col(f"next_{name}")).alias(name) for name in _SUMS),
     )
-    return continued.unionByName(jumps.where("above IS NULL"))
 
 
-def _jump_tables(messages: DataFrame) -> list[DataFrame]:
-    """Jumps of 1, 2, 4, ... messages. If a join brings no path to a root, only loops are left."""
-    tables, open_before = [materialize(_first_jumps(messages))], None
-    while (still_open := tables[-1].where("above IS NOT NULL").count()) not in (0, open_before):
-        tables.append(materialize(_doubled(tables[-1])))
-        open_before = still_open
+def _jump_tables(replies: DataFrame) -> list[DataFrame]:
+    """Jumps of 1, 2, 4, ... messages, each from those messages that the jump before left short of a root."""
+    tables = [materialize(_first_jumps(replies))]
+    while tables[-1].where(_OPEN).count():
+        tables.append(materialize(_doubled(tables)))
     return tables
 
 
+def _members(leaves: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
+    """Each leaf's row once for every ``turn`` of its path, with that turn's ``message_id``."""
+    found = [materialize(leaves.withColumn("turn", F.col("n_turns")))]
+    for level in reversed(range(len(tables) - 1)):
+        jumps, reach = tables[level].where(_OPEN).select(*_MESSAGE, "above"), 2**level
+        landed = lookup_stored(union_all(found).where(F.col("turn") > reach), jumps, _MESSAGE)
+        earlier = landed.withColumns({"message_id": F.col("above"), "turn": F.col("turn") - reach})
+        found.append(materialize(earlier.drop("above")))
+    return union_all(found)
+
+
 def choose_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on each tree's best ``branches`` paths from a root to a leaf.
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``;
-    other columns are ignored. The result has ``conv_id``, ``branch`` from 1, ``branch_score``,
-    ``turn`` from 1, ``message_id``, ``role`` and ``text``.
+    other columns are ignored. It is read twice, first without roles and texts. The result has
+    ``conv_id``, ``branch`` from 1, ``branch_score``, the path's ``n_turns``, ``turn`` from 1,
+    ``message_id``, ``role`` and ``text``.
 
     A path's score is the mean of those of its messages that are not null or NaN. Paths without one
     come last, and ties go to the longer path and then the smaller leaf id. A message whose parent
     is null or absent is a root. Messages without both ids, and those in or under a loop of parents,
     are on no path. Of rows with the same ids, the best-scored counts.
     """
-    messages = materialize(_distinct_messages(messages))
-    tables = _jump_tables(messages)
+    tables = _jump_tables(materialize(_distinct_messages(messages)))
     answered = tables[0].select("conv_id", F.col("above").alias("message_id")).distinct()
-    paths = tables[-1].where("above IS NULL").join(answered, _MESSAGE, "left_anti")
+    paths = _rooted(tables).join(answered, _MESSAGE, "left_anti")
     scored = paths.withColumn("branch_score", F.try_divide("score_sum", "n_scores"))
     order = [F.desc_nulls_last("branch_score"), F.desc("n_turns"), "message_id"]
-    path = ("conv_id", "branch", "branch_score")
-    members = top_n_per_group(scored, ["conv_id"], order, branches, "branch")
-    members = materialize(members.select(*path, F.col("n_turns").alias("turn"), "message_id"))
-
-    for jumps in reversed(tables[:-1]):
-        here = F.struct("turn", "message_id")
-        there = F.struct((F.col("turn") - F.col("n_turns")).alias("turn"), F.col("above").alias("message_id"))
-        reached = lookup_stored(members, jumps.select(*_MESSAGE, "above", "n_turns"), _MESSAGE)
-        members = materialize(reached.select(*path, F.inline(F.array(here, there))).where("turn > 0"))
+    path = ("conv_id", "branch", "branch_score", "n_turns")
+    leaves = top_n_per_group(scored, ["conv_id"], order, branches, "branch").select(*path, "message_id")
 
     # A message is on at most `branches` paths, so no key of this join is hot.
-    spoken = members.join(messages.select(*_MESSAGE, "role", "text"), _MESSAGE)
+    spoken = _members(leaves, tables).join(_distinct_messages(messages, "role", "text"), _MESSAGE)
     return spoken.select(*path, "turn", "message_id", "role", "text")

@@ -3,12 +3,14 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from siftwell.llm import reply_trees
+from siftwell.llm.chat_digests import conversation_digests
 from siftwell.llm.chat_template import CONTROL_STRINGS, escape, format_conversations, unescape
-from siftwell.llm.queries import conversation_digests
-from siftwell.llm.reply_trees import choose_paths
-from siftwell.runtime import literal_table
+from siftwell.llm.reply_trees import chain_turns, choose_paths
+from siftwell.runtime import literal_table, materialize
 from tests.helpers import NAN, assert_rows
 from tests.llm.helpers import ODD_TEXTS, sha256, text_of
 
@@ -54,7 +56,9 @@ def test_the_format_and_its_mask_among_odd_messages(spark):
         *[(1, 2, 1, "user", "Say [INST]", NAN)] * 2,
         (1, 3, 2, "assistant", "No", 0.1),
         (1, 4, 2, "assistant", "🙂</s>", 0.9),
+        (1, 4, 1, "assistant", "a worse row with the same ids", 0.2),
         (1, 5, 4, "tool", None, None),
+        (1, 6, 6, "user", "its own parent", 1.0),
         (2, 1, 2, "user", "in a loop", 1.0),
         (2, 2, 1, "user", "in a loop", 1.0),
         (2, 3, 2, "user", "under a loop", 1.0),
@@ -63,7 +67,7 @@ def test_the_format_and_its_mask_among_odd_messages(spark):
     ]
     text = r"<s>[SYS]Be brief.[/SYS][INST]Say [\INST][/INST][REPLY]🙂<\/s></s>[ROLE]tool[TEXT][/ROLE]"
     span = (text.index("🙂"), text.index("</s>"))
-    assert_rows(format_conversations(literal_table(spark, messages, MESSAGES)), [(1, 1, 0.9, text, [span])])
+    assert_rows(format_conversations(literal_table(spark, messages, MESSAGES)), [(1, 1, 0.9, 1, 1, text, [span])])
 
 
 def test_escaping_removes_every_control_string_and_can_be_undone(spark):
@@ -72,7 +76,8 @@ def test_escaping_removes_every_control_string_and_can_be_undone(spark):
         assert restored == text and not any(mark in escaped for mark in CONTROL_STRINGS)
 
 
-def test_linear_conversations_are_read_back_whole(spark):
+@pytest.mark.parametrize("part_turns", [3, 8])
+def test_linear_conversations_are_read_back_whole(spark, part_turns):
     chance, roles = random.Random(8), ["user", "assistant", "assistant", "system", None, "[TEXT]"]
     texts = [*hostile_texts(60), *ODD_TEXTS, text_of("long", 100_000)]
     rows = [(n % 9, chance.choice([None, *range(6)]), chance.choice(roles), text) for n, text in enumerate(texts)]
@@ -84,7 +89,34 @@ def test_linear_conversations_are_read_back_whole(spark):
         listed = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in own)
         expected.append((conv_id, len(own), sha256(listed), len(loss), sha256(loss)))
     turns = literal_table(spark, [(*row, "x") for row in rows], TURNS)
-    assert_rows(conversation_digests(turns).drop("formatted_chars"), expected)
+    assert_rows(conversation_digests(turns, part_turns).drop("formatted_chars"), expected)
+
+
+def test_the_parts_of_a_long_conversation_add_up_to_it(spark):
+    rows = [(1, turn, "assistant" if turn % 2 else "user", f"t{turn}", None) for turn in range(8)]
+    parts = format_conversations(chain_turns(literal_table(spark, rows, TURNS)), part_turns=3).orderBy("part").collect()
+    assert [(row.part, row.n_parts) for row in parts] == [(1, 3), (2, 3), (3, 3)]
+    whole = "<s>" + "".join(f"[INST]t{turn}[/INST][REPLY]t{turn + 1}</s>" for turn in range(0, 8, 2))
+    assert "".join(row.formatted for row in parts) == whole
+    assert [row.formatted[start:end] for row in parts for start, end in row.loss_spans] == ["t1", "t3", "t5", "t7"]
+
+
+def test_a_long_thread_does_not_make_short_ones_be_stored_again(spark, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    def stored_rows_of_short_threads(longest):
+        stored.clear()
+        lengths = enumerate([longest, *[2] * 20])
+        messages = [(tree, turn, turn - 1, "user", "", None) for tree, length in lengths for turn in range(length)]
+        assert choose_paths(literal_table(spark, messages, MESSAGES)).count() == len(messages)
+        return sum(table.where("conv_id > 0").count() for table in stored)
+
+    monkeypatch.setattr(reply_trees, "materialize", recording)
+    assert stored_rows_of_short_threads(12) == stored_rows_of_short_threads(2)
 
 
 def test_no_conversations(spark):
