@@ -3,11 +3,17 @@
 Prose compresses to a share of its size that depends mostly on its length. Text far under that band
 repeats itself, and text far above it is noise, such as encoded data. The whole document is held to
 the band of its length, and its fixed-size chunks to theirs, so that junk cannot hide in an average.
+
+Bands that suit any prose are wide, so they are narrowed to the ratios of the corpus at hand. Under
+about a kilobyte the compressor finds too few matches to tell prose from junk. Noise is therefore also
+known by bytes that no entropy code shortens, and symbol spam by its count of symbols.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +29,7 @@ LEVEL = 3
 REPEAT_WINDOW = 3
 
 # From this many bytes on, the lowest and highest ratio of compressed to plain size that passes for prose
-# in an alphabetic script, at zstandard level 3.
+# in an alphabetic script, at zstandard level 3. These are outer limits; see QualityRules.fitted.
 PROSE_BANDS = (
     (0, 0.35, 10.0),
     (128, 0.33, 1.00),
@@ -36,6 +42,12 @@ PROSE_BANDS = (
     (65_536, 0.12, 0.60),
 )
 
+# Ratios are counted to a thousandth, in two classes of length for each doubling.
+_RATIO_STEPS = 1_000
+_CLASS_STARTS = tuple(round(2 ** (half / 2)) for half in range(14, 62))
+# The median absolute deviation of a normal distribution, in standard deviations.
+_NORMAL_MAD = 0.6745
+
 _MEASURES = {
     "n_words": "long",
     "word_chars": "long",
@@ -44,6 +56,8 @@ _MEASURES = {
     "n_repeat_words": "long",
     "ratio": "double",
     "chunk_ratios": "array<double>",
+    "evenness": "double",
+    "chunk_evenness": "array<double>",
 }
 
 
@@ -65,13 +79,26 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
+def _evenness(text: bytes) -> float:
+    """The size of the words in the best code for single bytes, over their size in a code of fixed width."""
+    counts = np.bincount(np.frombuffer(text.translate(None, b" \t\n\v\f\r"), np.uint8))
+    shares = counts[counts > 0] / counts.sum()
+    return -(shares * np.log2(shares)).sum() / np.log2(len(shares)) if len(shares) > 1 else 0.0
+
+
+def _median(values: np.ndarray, counts: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=counts, method="inverted_cdf"))
+
+
 @dataclass(frozen=True)
 class QualityRules:
     """Which documents to keep.
 
     A document fails the base rules with fewer than ``min_words`` words, or with more than
-    ``max_repeat_percent`` of them in repeated windows. Otherwise it must lie in its band, as must
-    all but ``max_odd_chunks`` of its chunks of ``chunk_bytes``.
+    ``max_repeat_percent`` of them in repeated windows. Otherwise it must lie in its band and be no
+    more even than ``max_evenness``, as must all but ``max_odd_chunks`` of its chunks of
+    ``chunk_bytes``. Their band is ``chunk_band``, or else that of their length. Lastly it may have
+    ``max_symbol_percent`` symbols to a hundred words.
     """
 
     bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
@@ -79,15 +106,50 @@ class QualityRules:
     max_odd_chunks: float = 0.25
     min_words: int = 50
     max_repeat_percent: int = 50
+    chunk_band: tuple[float, float] | None = None
+    max_evenness: float = 0.97
+    max_symbol_percent: int = 25
+
+    def fitted(
+        self, documents: DataFrame, deviations: float = 4.0, min_margin: float = 0.06, min_texts: int = 20
+    ) -> QualityRules:
+        """These rules with their bands narrowed to the ratios of all the distinct texts that they keep.
+
+        A band reaches ``deviations`` robust standard deviations to either side of the median, and
+        ``min_margin`` of the median at least, so that a family of near copies cannot close it. A
+        class of length with fewer than ``min_texts`` texts keeps the band that it has. It takes one
+        scan, of which only a histogram is collected.
+        """
+        bands = sorted(self.bands)
+        starts = sorted({band[0] for band in bands} | {start for start in _CLASS_STARTS if start > bands[0][0]})
+        histograms = self._histograms(documents, starts)
+
+        def narrowed(start: int | None, low: float, high: float) -> tuple[float, float]:
+            if sum(histograms[start].values()) < max(min_texts, 1):
+                return low, high
+            ratios, counts = np.array(list(histograms[start].items())).T
+            median = _median(ratios, counts)
+            margin = max(deviations * _median(abs(ratios - median), counts) / _NORMAL_MAD, min_margin * median)
+            return max(low, median - margin), min(high, median + margin)
+
+        def outer(size: int) -> tuple[float, float]:
+            return max((band for band in bands if band[0] <= size), default=(0, 0.0, np.inf))[1:]
+
+        return replace(
+            self,
+            bands=tuple((start, *narrowed(start, *outer(start))) for start in starts),
+            chunk_band=narrowed(None, *(self.chunk_band or outer(self.chunk_bytes))),
+        )
 
     def assess(self, documents: DataFrame) -> DataFrame:
         """Every row with its measures, ``base_failed``, ``kept`` and the first ``reason`` against it.
 
         The measures are ``n_words``; ``word_chars``, the code points in words; ``n_symbols``;
         ``n_dup_lines``, the lines with a word that equal an earlier line; ``n_repeat_words``;
-        ``ratio``; and ``chunk_ratios``. The last chunk ends with the text, and a text shorter than
-        a chunk has none. A null or empty text counts 0 everywhere and has no ratio. Each row is
-        judged by its own text alone, in one scan.
+        ``ratio`` and ``chunk_ratios``; and ``evenness`` and ``chunk_evenness``, which are 1 where
+        all the bytes in use are equally common. The last chunk ends with the text, and a text
+        shorter than a chunk has none. A null or empty text counts 0 everywhere and has no ratio.
+        Each row is judged by its own text alone, in one scan.
         """
         kind = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
         # The measures arrive as one value, which waits under a result's name so that it displaces no other column.
@@ -97,17 +159,45 @@ class QualityRules:
         short = F.col("n_words") < self.min_words
         wordy = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
         low, high = self._band(F.octet_length("text"))
-        chunk_low, chunk_high = self._band(F.lit(self.chunk_bytes))
-        odd_chunks = F.size(F.filter("chunk_ratios", lambda ratio: ~ratio.between(chunk_low, chunk_high)))
+        chunk_low, chunk_high = self.chunk_band or self._band(F.lit(self.chunk_bytes))
+        odd = F.zip_with(
+            "chunk_ratios",
+            "chunk_evenness",
+            lambda ratio, evenness: ~ratio.between(chunk_low, chunk_high) | (evenness > self.max_evenness),
+        )
+        odd_chunks = F.size(F.array_remove(odd, False))
         reason = (
             F.when(short, "too_short")
             .when(wordy, "repeated_words")
             .when(F.col("ratio") < low, "repetitive")
-            .when(F.col("ratio") > high, "incompressible")
+            .when((F.col("ratio") > high) | (F.col("evenness") > self.max_evenness), "incompressible")
             .when(odd_chunks > self.max_odd_chunks * F.size("chunk_ratios"), "odd_chunks")
+            .when(100 * F.col("n_symbols") > self.max_symbol_percent * F.col("n_words"), "symbols")
         )
         return measured.withColumns({"base_failed": short | wordy, "kept": reason.isNull(), "reason": reason})
 
+    def _histograms(self, documents: DataFrame, starts: list[int]) -> dict[int | None, dict[float, float]]:
+        """How many distinct kept texts have each ratio, by the start of their class of length.
+
+        The chunks are under None, where those of one text count as one together.
+        """
+        start = F.array_max(F.filter(F.lit(starts), lambda start: start <= F.octet_length("text")))
+        kept = self.assess(documents.select("text")).where("kept")
+        texts = kept.select(F.xxhash64("text"), start.alias("start"), "ratio", "chunk_ratios").distinct()
+        ratios = texts.select(
+            "start",
+            F.size("chunk_ratios").alias("chunks"),
+            F.posexplode(F.array_prepend("chunk_ratios", F.col("ratio"))).alias("place", "ratio"),
+        )
+        whole = F.col("place") == 0
+        # Decimals add up to the same in any order.
+        weight = (1 / F.when(whole, 1).otherwise(F.col("chunks"))).cast("decimal(13,12)")
+        counted = ratios.groupBy(F.when(whole, F.col("start")), F.round(F.col("ratio") * _RATIO_STEPS))
+        histograms = defaultdict(dict)
+        for first, step, count in counted.agg(F.sum(weight)).collect():
+            histograms[first][step / _RATIO_STEPS] = float(count)
+        return histograms
+
     def _band(self, size: Column) -> tuple[Column, Column]:
         longest_first = sorted(self.bands, reverse=True)
         low, high = (F.coalesce(*(F.when(size >= band[0], band[side]) for band in longest_first)) for side in (1, 2))
@@ -117,9 +207,12 @@ class QualityRules:
         compress = zstandard.ZstdCompressor(LEVEL, write_content_size=False).compress
         plain, words, size = texts.cast(pa.binary()).to_pylist(), Words.of(texts), self.chunk_bytes
 
-        def chunk_ratios(text: bytes) -> list[float]:
+        def ratio(text: bytes) -> float | None:
+            return len(compress(text)) / len(text) if text else None
+
+        def by_chunk(measure: Callable[[bytes], float | None], text: bytes) -> list[float | None]:
             starts = [*range(0, len(text) - size, size), len(text) - size]
-            return [len(compress(text[start : start + size])) / size for start in starts if start >= 0]
+            return [measure(text[start : start + size]) for start in starts if start >= 0]
 
         measures = [
             words.counts,
@@ -127,7 +220,9 @@ class QualityRules:
             pc.count_substring_regex(texts, SYMBOLS).cast(pa.int64()),
             pa.array(map(_duplicate_lines, plain), pa.int64()),
             _per_text(words, _in_repeated_windows(words)),
-            pa.array([len(compress(text)) / len(text) if text else None for text in plain], pa.float64()),
-            pa.array(map(chunk_ratios, plain), pa.list_(pa.float64())),
+            pa.array(map(ratio, plain), pa.float64()),
+            pa.array([by_chunk(ratio, text) for text in plain], pa.list_(pa.float64())),
+            pa.array(map(_evenness, plain), pa.float64()),
+            pa.array([by_chunk(_evenness, text) for text in plain], pa.list_(pa.float64())),
         ]
         return pa.StructArray.from_arrays(measures, list(_MEASURES))

@@ -103,7 +103,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, and whether it is kept."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    assessed = QualityRules().assess(read_corpus_table(spark, data_dir))
+    documents = read_corpus_table(spark, data_dir)
+    assessed = QualityRules().fitted(documents).assess(documents)
     return assessed.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 

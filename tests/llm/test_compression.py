@@ -1,7 +1,9 @@
 import base64
 import random
 import re
+import string
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 import zstandard
@@ -54,5 +56,42 @@ def test_each_rule_among_odd_rows(spark):
             assert row.ratio == pytest.approx(len(zstandard.compress(text.encode())) / len(text), abs=0.01)
 
 
+def test_the_query_rejects_labelled_junk_and_most_of_it_by_its_ratios(spark):
+    folder = sample_dir("sf0.1")
+    quality = {row["doc_id"]: row["quality"] for row in table_rows(folder, "labels")}
+    rows = queries.compression_quality(spark, folder).where("NOT base_failed").collect()
+    junk, clean = (Counter(row.reason for row in rows if quality.get(row.doc_id) == label) for label in (0, 1))
+    assert junk[None] <= 0.01 * junk.total() and clean[None] >= 0.99 * clean.total()
+    assert junk["repetitive"] + junk["odd_chunks"] > 0.5 * junk.total()
+
+
+def test_random_letters_and_hex_are_rejected_at_any_length_and_inside_prose(spark):
+    # Noise that is made up for the test.
+    chance = random.Random(3)
+
+    def noise(alphabet, count):
+        return " ".join("".join(chance.choices(alphabet, k=chance.randint(3, 9))) for _ in range(count))
+
+    alphabets = (string.ascii_lowercase, "0123456789abcdef")
+    cases = [(noise(alphabet, count), "incompressible") for alphabet in alphabets for count in (60, 200, 1_000, 5_000)]
+    cases += [(f"{text_of(4, 600)} {noise(alphabet, 600)}", "odd_chunks") for alphabet in alphabets]
+    result = QualityRules().assess(documents(spark, [(None, text) for text, _ in cases]))
+    assert [row.reason for row in result.collect()] == [reason for _, reason in cases]
+
+
+def test_bands_narrow_to_the_corpus_and_copies_count_once(spark):
+    # Made-up prose, and a text padded on purpose, which has no symbols to give it away.
+    texts = [text_of(number, 500) for number in range(40)]
+    padded = text_of("padded", 270).replace(" ", "-click ")
+    table = documents(spark, list(enumerate([*texts, text_of("lone", 9_000), *[padded] * 100])))
+    rules = QualityRules().fitted(table)
+    assert QualityRules().assess(table).where("NOT kept").isEmpty()
+    assert [row.reason for row in rules.assess(table).collect()] == [None] * 41 + ["repetitive"] * 100
+    chunks_only = replace(rules, bands=QualityRules().bands).assess(table)
+    assert [row.reason for row in chunks_only.collect()] == [None] * 41 + ["odd_chunks"] * 100
+    assert QualityRules().fitted(table.repartition(7)) == rules
+
+
 def test_no_documents(spark):
     assert QualityRules().assess(documents(spark, [])).collect() == []
+    assert QualityRules().fitted(documents(spark, [])).assess(documents(spark, [])).collect() == []
