@@ -30,13 +30,12 @@ _SHAPE = ("leaf", "shape")
 class TemplateTree:
     """How lines are grouped and generalised.
 
-    The first ``depth`` tokens choose the leaf. Of the others, at most half and at most
-    ``max_fields`` become variable fields. A template recurs if ``min_documents`` different texts
-    have it, so that the copies of one document do not wipe each other out.
+    The first ``depth`` tokens choose the leaf. Of the others, up to half become variable fields,
+    however long the line is. A template recurs if ``min_documents`` different texts have it, so
+    that the copies of one document do not wipe each other out.
     """
 
     depth: int = 2
-    max_fields: int = 3
     min_documents: int = 5
 
     def tokens(self, line: Column) -> Column:
@@ -51,17 +50,15 @@ class TemplateTree:
 
     def fields(self, tokens: Column) -> Column:
         """How many variable fields a line may have."""
-        return F.least(F.greatest(F.size(tokens) - self.depth, F.lit(0)) / 2, F.lit(self.max_fields)).cast("int")
+        return (F.greatest(F.size(tokens) - self.depth, F.lit(0)) / 2).cast("int")
 
-    def segments(self, tokens: Column) -> Column:
-        """Hashes of one more stretch of tokens than there are fields. A template leaves one of them whole."""
-        parts, rest = self.fields(tokens) + 1, F.greatest(F.size(tokens) - self.depth, F.lit(0))
+    def segments(self, tokens: Column, leaf: Column) -> Column:
+        """Hashes of one more pair of tokens than there are fields. A template leaves one of them whole.
 
-        def stretch(part: Column) -> Column:
-            start, end = ((rest.cast("long") * bound / parts).cast("int") for bound in (part, part + 1))
-            return F.xxhash64(self.leaf(tokens), part, F.slice(tokens, self.depth + start + 1, end - start))
-
-        return F.transform(F.sequence(F.lit(0), parts - 1), stretch)
+        The first pair starts with the last leading token, and the last pair may reach past the end.
+        """
+        ends = F.sequence(F.lit(self.depth), self.depth + 2 * self.fields(tokens), F.lit(2))
+        return F.transform(ends, lambda end: F.xxhash64(leaf, end, F.get(tokens, end - 1), F.get(tokens, end)))
 
 
 def _lines(texts: DataFrame, *carried: str) -> DataFrame:
@@ -75,9 +72,10 @@ def _parse(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines that share a segment with enough others. Ordinary prose ends here, as a few hashes a line."""
+    """The lines that share a segment with enough others. Most prose ends here, as a hash for every two tokens."""
     parsed = _parse(_lines(texts).where(F.col("line").rlike(WORD)), tree)
-    hashed = materialize(parsed.select(*_LINE, *_SHAPE, tree.segments(F.col("tokens")).alias("segments")))
+    hashes = tree.segments(F.col("tokens"), F.col("leaf"))
+    hashed = materialize(parsed.select(*_LINE, *_SHAPE, hashes.alias("segments")))
     segments = hashed.select(*_LINE, *_SHAPE, F.explode("segments").alias("segment"))
     common = segments.groupBy("segment").count().where(F.col("count") >= tree.min_documents).select("segment")
     return lookup(segments, common, ["segment"]).drop("segment").distinct()

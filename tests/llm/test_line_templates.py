@@ -27,6 +27,24 @@ def test_variable_fields_are_generalised(spark):
     assert_rows(found, [("Page <*> of <*>", 12), ("Posted by <*> in <*> today", 12), ("All rights reserved.", 12)])
 
 
+def test_longer_lines_have_more_fields(spark):
+    # Made-up bylines, whose fields are words that differ in every document.
+    templates = [
+        "Posted by <*> <*> in <*> <*> and filed under the weekly reader digest today",
+        "Photo by <*> for <*> at <*> near <*> with <*> and <*> today",
+        "Thanks to" + " <*> and" * 40,
+    ]
+
+    def filled(template, number):
+        return template.replace("<*>", "{}").format(*(NAMES[number] + word for word in prose(number, 40)))
+
+    contents = [f"Posted by {text_of(('content', number), 13)}" for number in range(8)]
+    texts = ["\n".join([*(filled(line, number) for line in templates), text]) for number, text in enumerate(contents)]
+    table = documents(spark, list(enumerate(texts)))
+    assert_rows(RecurringLines.of(table).templates.select("template", "n_texts"), [(line, 8) for line in templates])
+    assert_rows(drop_recurring_lines(table).select("doc_id", "text"), list(enumerate(contents)))
+
+
 def test_only_recurring_templates_go_among_odd_rows(spark, no_broadcasts):
     long_lines = [text_of(("long", number), 9) for number in range(5_000)]
     untouched = [
