@@ -1,7 +1,11 @@
 import random
+import tracemalloc
+from collections.abc import Iterator
 from datetime import datetime
+from functools import wraps
 from statistics import median
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -312,3 +316,59 @@ def test_a_page_that_a_third_of_all_links_lead_to_is_spread_over_tasks(spark, no
     for rows in (crawl.visited_pages(), crawl.records()):
         per_task = rows.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
         assert per_task.sum() == 9_000 and per_task.max() < 1_800
+
+
+LONG_PAGES, LONG_PAGE_BYTES = 400, 50_000
+
+
+@pytest.fixture
+def long_pages(spark):
+    """A shop made up for the test. One emoji makes each page four times as large as Python text."""
+    menu = '<div class="side_categories"><ul><li><ul><li><a href="1.html">Poetry</a>'
+    book = (
+        '<article class="product_pod"><h3><a title="Odes 🙂"></a></h3><p class="price_color">£5.00</p>'
+        '<p class="star-rating Two"></p><p class="instock availability">In stock</p></article>'
+    )
+    front = F.col("id") == 0
+    return spark.range(LONG_PAGES + 1).select(
+        F.col("id").alias("fetch_id"),
+        F.lit("shop.example").alias("site"),
+        F.format_string(f"{SHOP}%d.html", "id").alias("url"),
+        front.alias("is_start"),
+        F.lit(datetime(2025, 3, 1)).cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.rpad(F.when(front, menu).otherwise(book), LONG_PAGE_BYTES, ".").cast("binary").alias("body"),
+    )
+
+
+@pytest.fixture
+def parser_bytes(spark, monkeypatch):
+    """Adds up, over all tasks, the most memory that the page parser's Python objects take at once."""
+    total, arrow_udf = spark.sparkContext.accumulator(0), F.arrow_udf
+
+    def traced(read):
+        def drained(value):
+            return iter(list(value)) if isinstance(value, Iterator) else value
+
+        @wraps(read)
+        def measure(*inputs):
+            inputs = list(map(drained, inputs))
+            # Arrow imports modules on its first conversion, which is no part of parsing.
+            pa.array([0])
+            tracemalloc.start()
+            try:
+                return drained(read(*inputs))
+            finally:
+                total.add(tracemalloc.get_traced_memory()[1])
+                tracemalloc.stop()
+
+        return measure
+
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda read: arrow_udf(traced(read), kind))
+    return total
+
+
+def test_cards_are_extracted_without_holding_a_batch_of_pages_as_text(long_pages, parser_bytes):
+    cards = product_cards(long_pages).select("fetch_id", "title")
+    assert_rows(cards, [(number, "Odes 🙂") for number in range(1, LONG_PAGES + 1)])
+    assert 0 < parser_bytes.value < LONG_PAGES * LONG_PAGE_BYTES
