@@ -372,3 +372,8 @@ def test_cards_are_extracted_without_holding_a_batch_of_pages_as_text(long_pages
     cards = product_cards(long_pages).select("fetch_id", "title")
     assert_rows(cards, [(number, "Odes 🙂") for number in range(1, LONG_PAGES + 1)])
     assert 0 < parser_bytes.value < LONG_PAGES * LONG_PAGE_BYTES
+
+
+def test_a_crawl_is_reported_without_holding_a_batch_of_pages_as_text(long_pages, parser_bytes):
+    assert_rows(Crawl.retrace(long_pages).report(), [(f"{SHOP}0.html", 1, "Poetry", 1, 1, "last_page", None)])
+    assert 0 < parser_bytes.value < LONG_PAGES * LONG_PAGE_BYTES
