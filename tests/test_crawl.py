@@ -377,3 +377,9 @@ def test_cards_are_extracted_without_holding_a_batch_of_pages_as_text(long_pages
 def test_a_crawl_is_reported_without_holding_a_batch_of_pages_as_text(long_pages, parser_bytes):
     assert_rows(Crawl.retrace(long_pages).report(), [(f"{SHOP}0.html", 1, "Poetry", 1, 1, "last_page", None)])
     assert 0 < parser_bytes.value < LONG_PAGES * LONG_PAGE_BYTES
+
+
+def test_a_catalog_is_collected_without_holding_a_batch_of_pages_as_text(long_pages, parser_bytes):
+    records = Crawl.retrace(long_pages, categories_per_shop=5).records()
+    assert_rows(records, [(f"{SHOP}0.html", 1, 1, 1, "Poetry", "Odes 🙂", "£5.00", "Two", "In stock")])
+    assert 0 < parser_bytes.value < LONG_PAGES * LONG_PAGE_BYTES
