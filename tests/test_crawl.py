@@ -383,3 +383,9 @@ def test_a_catalog_is_collected_without_holding_a_batch_of_pages_as_text(long_pa
     records = Crawl.retrace(long_pages, categories_per_shop=5).records()
     assert_rows(records, [(f"{SHOP}0.html", 1, 1, 1, "Poetry", "Odes 🙂", "£5.00", "Two", "In stock")])
     assert 0 < parser_bytes.value < LONG_PAGES * LONG_PAGE_BYTES
+
+
+def test_the_catalog_job_runs_without_holding_a_batch_of_pages_as_text(long_pages, parser_bytes, tmp_path):
+    best = run_catalog_etl(long_pages, str(tmp_path)).reports.reports["q5"]
+    assert_rows(best.select("title"), [("Odes 🙂",)])
+    assert 0 < parser_bytes.value < LONG_PAGES * LONG_PAGE_BYTES
