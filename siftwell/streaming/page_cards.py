@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from siftwell.plans.crawl import CARD_FIELDS, RESPONSE_VERSION, parse_responses, unnest
+from siftwell.plans.crawl import CARD_FIELDS, PAGE_BATCH_BYTES, RESPONSE_VERSION, parse_responses, unnest
 from siftwell.runtime import spread
+from siftwell.session import arrow_batches_within
 from siftwell.sources.tables import SCHEMAS
 from siftwell.streaming.batches import Arrivals
 from siftwell.streaming.latest import LatestTable
@@ -29,7 +30,8 @@ class PageCards:
     def take_batch(self, responses: DataFrame, batch_id: int) -> None:
         """Parse one batch of responses and merge their cards in."""
         parsed = parse_responses(spread(responses), "cards")
-        self._pages.merge(parsed.select("url", *RESPONSE_VERSION, "cards"), batch_id)
+        with arrow_batches_within(responses.sparkSession, PAGE_BATCH_BYTES):
+            self._pages.merge(parsed.select("url", *RESPONSE_VERSION, "cards"), batch_id)
 
     def cards(self) -> DataFrame:
         """One row per url and card of its current response."""

@@ -9,14 +9,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from siftwell.functions import html
 from siftwell.functions.html import Field, RecordRule, extract_records
 from siftwell.operators.chains import walk_chains
 from siftwell.plans.catalog_cleaning import Cleaning
 from siftwell.plans.catalog_etl import run_catalog_etl
 from siftwell.plans.catalog_load import read_catalog
-from siftwell.plans.crawl import Crawl, category_links, decode_responses, product_cards
+from siftwell.plans.crawl import PAGE_BATCH_BYTES, Crawl, category_links, decode_responses, product_cards
 from siftwell.queries import crawl as queries
 from siftwell.sources.tables import SCHEMAS, read_table
+from siftwell.streaming.page_cards import PageCards
 from tests import brute_force
 from tests.helpers import assert_rows, sample_dir, table_rows
 
@@ -389,3 +391,42 @@ def test_the_catalog_job_runs_without_holding_a_batch_of_pages_as_text(long_page
     best = run_catalog_etl(long_pages, str(tmp_path)).reports.reports["q5"]
     assert_rows(best.select("title"), [("Odes 🙂",)])
     assert 0 < parser_bytes.value < LONG_PAGES * LONG_PAGE_BYTES
+
+
+@pytest.fixture
+def crowded_pages(spark, long_pages):
+    """All the long pages in one task, among too many tasks for them to be dealt out again."""
+    return long_pages.repartition(spark.sparkContext.defaultParallelism + 1, "site")
+
+
+@pytest.fixture
+def pages_in_small_batches(spark, monkeypatch):
+    """Counts the pages that reach the parser in a batch with under a quarter of the long pages' bytes."""
+    total, read_slices = spark.sparkContext.accumulator(0), html._read_slices
+
+    def counted(pages, *others):
+        if pages.nbytes < LONG_PAGES * LONG_PAGE_BYTES / 4:
+            total.add(len(pages))
+        return read_slices(pages, *others)
+
+    monkeypatch.setattr(html, "_read_slices", counted)
+    return total
+
+
+def test_a_crawl_is_reported_from_small_batches_of_pages(crowded_pages, pages_in_small_batches):
+    assert_rows(Crawl.retrace(crowded_pages).report(), [(f"{SHOP}0.html", 1, "Poetry", 1, 1, "last_page", None)])
+    assert pages_in_small_batches.value == LONG_PAGES + 1
+
+
+def test_a_page_larger_than_a_batch_is_read_to_its_end(spark):
+    body = listing("First") + "." * (2 * PAGE_BATCH_BYTES) + listing("Last", next_page="2")
+    pages = [response(1, "", menu("1"), is_start=True), response(2, "1", body), response(3, "2", listing("Next"))]
+    crawl = Crawl.retrace(spark.createDataFrame(pages, SCHEMAS["catalog_pages"]))
+    assert_rows(crawl.report().select("pages", "records", "ending"), [(2, 3, "last_page")])
+
+
+def test_arriving_pages_are_parsed_in_small_batches(spark, crowded_pages, pages_in_small_batches, tmp_path):
+    table = PageCards(spark, str(tmp_path))
+    table.take_batch(crowded_pages, 0)
+    assert_rows(table.cards().select("fetch_id", "title"), [(number, "Odes 🙂") for number in range(1, LONG_PAGES + 1)])
+    assert pages_in_small_batches.value == LONG_PAGES + 1

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siftwell.runtime import broadcast_if_small, map_concurrently, materialize, scratch_path, scratch_scope, spread
+from siftwell.session import ARROW_BATCH_BYTES, arrow_batches_within
 from tests.helpers import assert_rows, physical_plan
 
 
@@ -57,3 +58,13 @@ def test_concurrent_actions_keep_their_order_and_pass_failures_on(spark):
     assert map_concurrently(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         map_concurrently(spark, lambda size: 1 / size, [1, 0])
+
+
+@pytest.mark.parametrize(("chosen", "inside"), [(None, "4096"), ("1m", "4096"), ("1k", "1k")])
+def test_a_bound_on_batches_only_lowers_the_setting_and_ends_with_its_block(spark, configure, chosen, inside):
+    if chosen:
+        configure(ARROW_BATCH_BYTES, chosen)
+    with pytest.raises(RuntimeError, match="job failed"), arrow_batches_within(spark, 4096):
+        assert spark.conf.get(ARROW_BATCH_BYTES) == inside
+        raise RuntimeError("job failed")
+    assert spark.conf.get(ARROW_BATCH_BYTES, None) == chosen
