@@ -430,3 +430,9 @@ def test_arriving_pages_are_parsed_in_small_batches(spark, crowded_pages, pages_
     table.take_batch(crowded_pages, 0)
     assert_rows(table.cards().select("fetch_id", "title"), [(number, "Odes 🙂") for number in range(1, LONG_PAGES + 1)])
     assert pages_in_small_batches.value == LONG_PAGES + 1
+
+
+def test_a_catalog_is_collected_from_small_batches_of_pages(crowded_pages, pages_in_small_batches):
+    records = Crawl.retrace(crowded_pages, categories_per_shop=5).records()
+    assert_rows(records, [(f"{SHOP}0.html", 1, 1, 1, "Poetry", "Odes 🙂", "£5.00", "Two", "In stock")])
+    assert pages_in_small_batches.value == LONG_PAGES + 1
