@@ -436,3 +436,9 @@ def test_a_catalog_is_collected_from_small_batches_of_pages(crowded_pages, pages
     records = Crawl.retrace(crowded_pages, categories_per_shop=5).records()
     assert_rows(records, [(f"{SHOP}0.html", 1, 1, 1, "Poetry", "Odes 🙂", "£5.00", "Two", "In stock")])
     assert pages_in_small_batches.value == LONG_PAGES + 1
+
+
+def test_the_catalog_job_runs_on_small_batches_of_pages(crowded_pages, pages_in_small_batches, tmp_path):
+    best = run_catalog_etl(crowded_pages, str(tmp_path)).reports.reports["q5"]
+    assert_rows(best.select("title"), [("Odes 🙂",)])
+    assert pages_in_small_batches.value == LONG_PAGES + 1
