@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from siftwell.functions import html
 from siftwell.functions.html import Field, RecordRule, extract_records
+from siftwell.operators import chains
 from siftwell.operators.chains import walk_chains
 from siftwell.plans.catalog_cleaning import Cleaning
 from siftwell.plans.catalog_etl import run_catalog_etl
@@ -442,3 +443,39 @@ def test_the_catalog_job_runs_on_small_batches_of_pages(crowded_pages, pages_in_
     best = run_catalog_etl(crowded_pages, str(tmp_path)).reports.reports["q5"]
     assert_rows(best.select("title"), [("Odes 🙂",)])
     assert pages_in_small_batches.value == LONG_PAGES + 1
+
+
+LINKED_PAGES, ADDRESS_CHARS = 1_500, 4_000
+
+
+@pytest.fixture
+def long_addresses(spark):
+    """A shop made up for the test: one chain of pages, whose addresses all carry a long parameter."""
+    paths = [f"{number:04d}?state=".ljust(ADDRESS_CHARS, "x") for number in range(1, LINKED_PAGES + 1)]
+    pages = [response(0, "", menu(paths[0]), is_start=True)]
+    for number, (path, following) in enumerate(zip(paths, [*paths[1:], None]), start=1):
+        pages.append(response(number, path, listing(f"Book {number:04d}", next_page=following)))
+    return spark.createDataFrame(pages, SCHEMAS["catalog_pages"])
+
+
+@pytest.fixture
+def links_in_small_batches(spark, configure, monkeypatch):
+    """Puts all links in one task, and counts those that are fused in a batch with under half of their bytes."""
+    configure("spark.sql.shuffle.partitions", 1)
+    total, fuse_batches = spark.sparkContext.accumulator(0), chains._fuse_batches
+
+    def counted(batches):
+        for batch in batches:
+            if batch.nbytes < LINKED_PAGES * ADDRESS_CHARS:
+                total.add(len(batch))
+            yield from fuse_batches([batch])
+
+    monkeypatch.setattr(chains, "_fuse_batches", counted)
+    return total
+
+
+def test_a_catalog_is_collected_from_small_batches_of_long_addresses(long_addresses, links_in_small_batches):
+    records = Crawl.retrace(long_addresses, categories_per_shop=5).records()
+    expected = [(number, f"Book {number:04d}") for number in range(1, LINKED_PAGES + 1)]
+    assert_rows(records.select("page_no", "title"), expected)
+    assert links_in_small_batches.value == LINKED_PAGES
