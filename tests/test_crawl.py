@@ -479,3 +479,11 @@ def test_a_catalog_is_collected_from_small_batches_of_long_addresses(long_addres
     expected = [(number, f"Book {number:04d}") for number in range(1, LINKED_PAGES + 1)]
     assert_rows(records.select("page_no", "title"), expected)
     assert links_in_small_batches.value == LINKED_PAGES
+
+
+def test_the_catalog_job_runs_on_small_batches_of_long_addresses(long_addresses, links_in_small_batches, tmp_path):
+    run = run_catalog_etl(long_addresses, str(tmp_path))
+    best = run.reports.reports["q5"].select("rnk", "title")
+    assert_rows(best, [(number, f"Book {number:04d}") for number in range(1, 11)])
+    assert run.catalog.written == {"categories": 1, "books": LINKED_PAGES, "quarantine": 0}
+    assert links_in_small_batches.value == LINKED_PAGES
