compression_quality: measure each text once

Symptom: The query read, split and compressed every text twice, once to fit the bands and once to apply them.
Evidence: On 0.51 GB two Python stages took 106 and 94 task seconds over the same 256,410 texts; Python was 364 of 398 CPU seconds a GB.
Fix: The new QualityRules.measure gives the measures without the text; the query stores them for the run, and fitted and assess both read them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 459 -> 235 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.65 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2010 -> 1384 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.48 GB, longest task 31 -> 39 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 186 -> 196 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.20 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -110,19 +110,34 @@ class QualityRules:
     max_evenness: float = 0.97
     max_symbol_percent: int = 25
 
+    def measure(self, documents: DataFrame) -> DataFrame:
+        """Every row with its measures, and with the size ``n_bytes`` and the hash ``text_key`` in place of its text.
+
+        Measuring is nearly all the work. To do it only once, store this table and give it to
+        :meth:`fitted` and :meth:`assess` as ``measured``. It suits any rules with the same ``chunk_bytes``.
+        """
+        summary = {"n_bytes": F.octet_length("text"), "text_key": F.xxhash64("text")}
+        return self._with_measures(documents).withColumns(summary).drop("text")
+
     def fitted(
-        self, documents: DataFrame, deviations: float = 4.0, min_margin: float = 0.06, min_texts: int = 20
+        self,
+        documents: DataFrame,
+        deviations: float = 4.0,
+        min_margin: float = 0.06,
+        min_texts: int = 20,
+        *,
+        measured: bool = False,
     ) -> QualityRules:
         """These rules with their bands narrowed to the ratios of all the distinct texts that they keep.
 
         A band reaches ``deviations`` robust standard deviations to either side of the median, and
         ``min_margin`` of the median at least, so that a family of near copies cannot close it. A
         class of length with fewer than ``min_texts`` texts keeps the band that it has. It takes one
-        scan, of which only a histogram is collected.
+        scan, of which only a histogram is collected. If ``measured``, the rows come from :meth:`measure`.
         """
         bands = sorted(self.bands)
         starts = sorted({band[0] for band in bands} | {start for start in _CLASS_STARTS if start > bands[0][0]})
-        histograms = self._histograms(documents, starts)
+        histograms = self._histograms(documents if measured else self.measure(documents.select("text")), starts)
 
         def narrowed(start: int | None, low: float, high: float) -> tuple[float, float]:
             if sum(histograms[start].values()) < max(min_texts, 1):
@@ -141,7 +156,7 @@ class QualityRules:
             chunk_band=narrowed(None, *(self.chunk_band or outer(self.chunk_bytes))),
         )
 
-    def assess(self, documents: DataFrame) -> DataFrame:
+    def assess(self, documents: DataFrame, *, measured: bool = False) -> DataFrame:
         """Every row with its measures, ``base_failed``, ``kept`` and the first ``reason`` against it.
 
         The measures are ``n_words``; ``word_chars``, the code points in words; ``n_symbols``;
@@ -149,16 +164,13 @@ class QualityRules:
         ``ratio`` and ``chunk_ratios``; and ``evenness`` and ``chunk_evenness``, which are 1 where
         all the bytes in use are equally common. The last chunk ends with the text, and a text
         shorter than a chunk has none. A null or empty text counts 0 everywhere and has no ratio.
-        Each row is judged by its own text alone, in one scan.
+        Each row is judged by its own text alone, in one scan. If ``measured``, the rows come from
+        :meth:`measure`, and no text is read.
         """
-        kind = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
-        # The measures arrive as one value, which waits under a result's name so that it displaces no other column.
-        measured = documents.withColumn("ratio", map_texts(F.col("text"), self._measure, kind, 1 << 18))
-        measured = measured.withColumns({name: F.col("ratio")[name] for name in _MEASURES})
-
+        rows = documents if measured else self._with_measures(documents)
         short = F.col("n_words") < self.min_words
         wordy = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
-        low, high = self._band(F.octet_length("text"))
+        low, high = self._band(F.col("n_bytes") if measured else F.octet_length("text"))
         chunk_low, chunk_high = self.chunk_band or self._band(F.lit(self.chunk_bytes))
         odd = F.zip_with(
             "chunk_ratios",
@@ -174,16 +186,22 @@ class QualityRules:
             .when(odd_chunks > self.max_odd_chunks * F.size("chunk_ratios"), "odd_chunks")
             .when(100 * F.col("n_symbols") > self.max_symbol_percent * F.col("n_words"), "symbols")
         )
-        return measured.withColumns({"base_failed": short | wordy, "kept": reason.isNull(), "reason": reason})
+        return rows.withColumns({"base_failed": short | wordy, "kept": reason.isNull(), "reason": reason})
+
+    def _with_measures(self, documents: DataFrame) -> DataFrame:
+        kind = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
+        # The measures arrive as one value, which waits under a result's name so that it displaces no other column.
+        measured = documents.withColumn("ratio", map_texts(F.col("text"), self._measure, kind, 1 << 18))
+        return measured.withColumns({name: F.col("ratio")[name] for name in _MEASURES})
 
-    def _histograms(self, documents: DataFrame, starts: list[int]) -> dict[int | None, dict[float, float]]:
+    def _histograms(self, measures: DataFrame, starts: list[int]) -> dict[int | None, dict[float, float]]:
         """How many distinct kept texts have each ratio, by the start of their class of length.
 
         The chunks are under None, where those of one text count as one together.
         """
-        start = F.array_max(F.filter(F.lit(starts), lambda start: start <= F.octet_length("text")))
-        kept = self.assess(documents.select("text")).where("kept")
-        texts = kept.select(F.xxhash64("text"), start.alias("start"), "ratio", "chunk_ratios").distinct()
+        start = F.array_max(F.filter(F.lit(starts), lambda start: start <= F.col("n_bytes")))
+        kept = self.assess(measures, measured=True).where("kept")
+        texts = kept.select("text_key", start.alias("start"), "ratio", "chunk_ratios").distinct()
         ratios = texts.select(
             "start",
             F.size("chunk_ratios").alias("chunks"),

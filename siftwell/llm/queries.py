@@ -19,7 +19,7 @@ from siftwell.llm.permutation_index import nearest_neighbours
 from siftwell.llm.suffix_trees import remove_repeats
 from siftwell.llm.token_files import TokenWriter, read_documents
 from siftwell.llm.toxicity import NgramClassifier, fit_classifier, score_documents
-from siftwell.runtime import scratch_path
+from siftwell.runtime import materialize, scratch_path
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
@@ -104,7 +104,9 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, and whether it is kept."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     documents = read_corpus_table(spark, data_dir)
-    assessed = QualityRules().fitted(documents).assess(documents)
+    rules = QualityRules()
+    measures = materialize(rules.measure(documents.select("doc_id", "text")))
+    assessed = rules.fitted(measures, measured=True).assess(measures, measured=True)
     return assessed.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 

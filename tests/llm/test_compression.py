@@ -8,8 +8,10 @@ from dataclasses import replace
 import pytest
 import zstandard
 
-from siftwell.llm import queries
+from siftwell.llm import compression, queries
+from siftwell.llm.batches import map_texts
 from siftwell.llm.compression import QualityRules
+from siftwell.runtime import materialize
 from tests.helpers import assert_rows, physical_plan, sample_dir, table_rows
 from tests.llm.helpers import ODD_TEXTS, documents, text_of, words_of
 
@@ -92,6 +94,42 @@ def test_bands_narrow_to_the_corpus_and_copies_count_once(spark):
     assert QualityRules().fitted(table.repartition(7)) == rules
 
 
+def test_the_query_measures_each_text_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(text, compute, *settings):
+        def counted(texts):
+            seen.add(len(texts))
+            return compute(texts)
+
+        return map_texts(text, counted, *settings)
+
+    monkeypatch.setattr(compression, "map_texts", counting)
+    rows = queries.compression_quality(spark, sample_dir("sf0.001")).collect()
+    assert seen.value == len(rows) > 0
+
+
+def test_stored_measures_give_the_bands_and_verdicts_of_the_texts(spark):
+    # Made-up prose, and copies of a text padded on purpose. Ids are null or repeat, and so do whole rows.
+    padded = text_of("padded", 270).replace(" ", "-click ")
+    accented = text_of("accented", 500).replace("e", "é")
+    texts = [*(text_of(number, 500) for number in range(40)), accented, *[padded] * 100, *ODD_TEXTS * 2]
+    table = documents(spark, [(number % 7 or None, text) for number, text in enumerate(texts)])
+    measures = materialize(QualityRules().measure(table))
+    rules = QualityRules().fitted(measures, measured=True)
+    assert rules == QualityRules().fitted(table) and "text" not in measures.columns
+    expected = rules.assess(table).drop("text").collect()
+    assert_rows(rules.assess(measures, measured=True).drop("n_bytes", "text_key"), expected, tolerance=0)
+    assert {None, "repetitive", "too_short"} <= {row.reason for row in expected} and len(expected) == len(texts)
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None), (1, None), (1, None), (1, ""), (None, "")]])
+def test_the_query_without_any_text(spark, tmp_path, rows):
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(doc_id, 0, 0, 0, 0, 0, True, False, "too_short", None) for doc_id, _ in rows]
+    assert_rows(queries.compression_quality(spark, str(tmp_path)), expected)
+
+
 def test_no_documents(spark):
     assert QualityRules().assess(documents(spark, [])).collect() == []
     assert QualityRules().fitted(documents(spark, [])).assess(documents(spark, [])).collect() == []
