compression_quality: compare only word windows that may repeat

Symptom: Counting repeated words took longer than compressing the texts and their chunks.
Evidence: Every three-word window was dictionary-encoded three times, though few windows of prose repeat; on 0.51 GB the measuring stage took 92 task seconds.
Fix: One sort of the windows' hashes finds those that may repeat, and only they get exact codes, so a hash collision changes no count.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 459 -> 235 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.65 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2010 -> 1384 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.48 GB, longest task 31 -> 39 s, peak JVM execution memory of a task 76 -> 76 MB; with hot keys, at 0.6 GB of input CPU 186 -> 196 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.20 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftwell.llm.batches import Words, fold_windows, map_texts, offsets_of, pair_codes
+from siftwell.llm.batches import Words, fold_windows, map_texts, offsets_of, pair_codes, pair_hashes
 
 SYMBOLS = r"[#*$%&|<>]"
 LEVEL = 3
@@ -65,10 +65,30 @@ def _per_text(words: Words, per_word: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(per_word)[words.offsets])
 
 
+def _recurring(keys: np.ndarray) -> np.ndarray:
+    """For each key, whether another equals it."""
+    order = np.argsort(keys)
+    ties = np.flatnonzero(np.diff(keys[order]) == 0)
+    recurs = np.zeros(len(keys), bool)
+    recurs[order[ties]] = recurs[order[ties + 1]] = True
+    return recurs
+
+
+def _candidate_windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and start of each window whose hash recurs. All that repeat in their text are among them."""
+    rows, starts = words.windows(REPEAT_WINDOW)
+    hashes = fold_windows(words.codes.astype(np.uint64), REPEAT_WINDOW, pair_hashes)[starts]
+    hashes = pair_hashes(hashes, rows.astype(np.uint64))
+    recurs = _recurring(hashes)
+    return rows[recurs], starts[recurs]
+
+
 def _in_repeated_windows(words: Words) -> np.ndarray:
     """For each word, whether a window over it occurs more than once in its text."""
-    rows, starts = words.windows(REPEAT_WINDOW)
-    windows = pair_codes(rows, fold_windows(words.codes, REPEAT_WINDOW, pair_codes)[starts])
+    # Exact codes cost far more than hashes, so only the candidates get them: by their text, then word by word.
+    windows, starts = _candidate_windows(words)
+    for step in range(REPEAT_WINDOW):
+        windows = pair_codes(windows, words.codes[starts + step])
     covered = np.zeros(len(words.codes), bool)
     covered[starts[np.bincount(windows)[windows] > 1, None] + np.arange(REPEAT_WINDOW)] = True
     return covered

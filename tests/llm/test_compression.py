@@ -4,12 +4,15 @@ import re
 import string
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 
 from siftwell.llm import compression, queries
-from siftwell.llm.batches import map_texts
+from siftwell.llm.batches import map_texts, pair_codes, pair_hashes
 from siftwell.llm.compression import QualityRules
 from siftwell.runtime import materialize
 from tests.helpers import assert_rows, physical_plan, sample_dir, table_rows
@@ -130,6 +133,23 @@ def test_the_query_without_any_text(spark, tmp_path, rows):
     assert_rows(queries.compression_quality(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("hashes", [pair_hashes, lambda left, right: np.zeros_like(left)])
+def test_repeated_words_are_counted_exactly_even_if_all_hashes_collide(monkeypatch, hashes):
+    # Made-up texts of few different words, so that windows recur within texts, between them and across their ends.
+    chance = random.Random(4)
+    texts = [" ".join(chance.choices("abcd", k=chance.randint(0, 20))) for _ in range(200)] * 2
+    monkeypatch.setattr(compression, "pair_hashes", hashes)
+    found = QualityRules()._measure(pa.array(texts)).field("n_repeat_words")
+    assert found.to_pylist() == [brute_force(text)[COUNTS.index("n_repeat_words")] for text in texts]
+
+
+def test_only_windows_that_may_repeat_get_exact_codes(monkeypatch):
+    monkeypatch.setattr(compression, "pair_codes", coder := Mock(wraps=pair_codes))
+    text = f"one two three {text_of(5, 1_000)} one two three"
+    assert QualityRules()._measure(pa.array([text, text])).field("n_repeat_words").to_pylist() == [6, 6]
+    assert max(len(call.args[0]) for call in coder.call_args_list) == 4
+
+
 def test_no_documents(spark):
     assert QualityRules().assess(documents(spark, [])).collect() == []
     assert QualityRules().fitted(documents(spark, [])).assess(documents(spark, [])).collect() == []
